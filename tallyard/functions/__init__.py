@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and are safe in ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, without a copy of a long expression for each time the body mentions it.
+
+    The projection also leaves whole-stage code generation, whose single method would otherwise
+    grow past the size that the JVM is willing to compile.
+    """
+    return F.transform(F.array(value), lambda held: body(held))[0]
+
+
 def computed_once(value: Column) -> Column:
     """Shield a costly expression from being copied into the filters that follow it.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from tallyard.functions import ColumnOrName, as_column
+from tallyard.functions import ColumnOrName, as_column, bound
 from tallyard.functions.numbers import decimal_number
 from tallyard.schema import quoted
 
@@ -73,7 +73,7 @@ def text_to_serial(text: ColumnOrName) -> Column:
     iso = F.when(trimmed.rlike(_ISO_DATE), trimmed).when(
         trimmed.rlike(_MONTH_DAY_YEAR), F.regexp_replace(trimmed, _MONTH_DAY_YEAR, "$3-$1-$2")
     )
-    written_out = usable_serial(timestamp_to_serial(iso.try_cast("timestamp_ntz")))
+    written_out = bound(timestamp_to_serial(iso.try_cast("timestamp_ntz")), usable_serial)
     return F.coalesce(decimal_number(text), written_out)
 
 

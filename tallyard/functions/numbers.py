@@ -1,5 +1,7 @@
 """Strict number parsing, sums that skip NaN, and the percentages of the reports."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def whole_number(text: ColumnOrName) -> Column:
     )
 
 
-def plant_number(plant: ColumnOrName = "plant") -> Column:
+@cache
+def plant_number(column: str = "plant") -> Column:
     """The number by which plants are matched: '0101', '101.0' and '1.01E+02' all give 101."""
-    return whole_number(as_column(plant).cast("string"))
+    return whole_number(F.col(column).cast("string"))
 
 
 def total_of(quantity: ColumnOrName) -> Column:

@@ -5,11 +5,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.functions import ColumnOrName
+from tallyard.functions import ColumnOrName, as_column
 from tallyard.rules import LOCK_PHRASE
 
 # A run of letters that touches no digit.
-_WORD = "(?<![a-z0-9])[a-z]++(?![0-9])"
+_WORD = r"(?<!\p{Alnum})(?>[a-z]+)(?!\d)"
+
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
 
 # Unicode white space, the zero-width characters and the byte-order mark, for Java and RE2 alike.
 BLANK = (
@@ -28,7 +30,10 @@ def normalize_text(text: ColumnOrName) -> Column:
 
 def canonical_whitespace(text: ColumnOrName) -> Column:
     """The trimmed, lower-cased text with one space for each run of blank characters."""
-    return F.lower(F.trim(F.regexp_replace(text, f"{BLANK}++", " ")))
+    text = as_column(text)
+    is_even = text.rlike(_PRINTABLE_ASCII) & ~text.contains("  ")
+    evened = F.when(is_even, text).otherwise(F.regexp_replace(text, f"{BLANK}+", " "))
+    return F.lower(F.trim(evened))
 
 
 def mentions(text: ColumnOrName, token: str) -> Column:

@@ -74,16 +74,18 @@ def prediction_errors(training: DataFrame, scored: DataFrame) -> DataFrame:
     means = training.groupBy("category").agg(F.avg("days_spent").alias("category_mean"))
     overall = training.agg(F.avg("days_spent")).scalar()
     days, items = F.col("days_spent"), F.col("items")
+    model_error = F.sum((days - F.col("predicted_days")) ** 2)
+    baseline_error = F.sum(items * (days - F.col("baseline")) ** 2)
     outcomes = (
         scored.groupBy("category", days)
-        .agg(F.count("*").alias("items"), F.sum((days - F.col("predicted_days")) ** 2).alias("error"))
+        .agg(F.count("*").alias("items"), model_error.alias("error"))
         .join(means, "category", "left")
         .withColumn("baseline", F.coalesce("category_mean", overall))
     )
     return outcomes.agg(
         F.coalesce(F.sum(items), F.lit(0)).alias("test_items"),
         F.sqrt(F.sum("error") / F.sum(items)).alias("model_rmse"),
-        F.sqrt(F.sum(items * (days - F.col("baseline")) ** 2) / F.sum(items)).alias("baseline_rmse"),
+        F.sqrt(baseline_error / F.sum(items)).alias("baseline_rmse"),
     )
 
 

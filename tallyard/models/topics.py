@@ -1,8 +1,12 @@
-"""Discover themes in the messages with latent Dirichlet allocation, as ideas for new categories."""
+"""Discover themes in the messages, as ideas for new categories.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A message is a few words about one thing, so each gets a single topic: spherical k-means clusters
+the texts by the words that they share.
+"""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,45 +16,47 @@ from tallyard.rules import OTHER
 from tallyard.storage.scratch import materialize
 
 _LANGUAGES = ("english", "spanish", "french")
-_VOCABULARY = 20_000
+_WORD_FEATURES = 1 << 13
 
 
-def assign_topics(cleaned: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
+def assign_topics(cleaned: DataFrame, topics: int = 24, seed: int = 1) -> DataFrame:
     """Each category's distinct ``issue`` texts with their ``row_count``, ``words`` and ``topic``.
 
-    The model learns from distinct texts, so free notes are not drowned by system messages that
-    repeat all day. A text without any word that recurs elsewhere has no topic.
+    A text weighs as the square root of its rows, so that free notes are not drowned by system
+    messages that repeat all day. A text of nothing but stop words has no topic.
     """
-    stop_words = [word for name in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
-    texts = materialize(
-        StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words, locale="en")
-        .transform(issue_counts(cleaned, "category").withColumn("all_words", F.array_distinct(F.split("issue", " "))))
-        .drop("all_words")
-    )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=_VOCABULARY)
-    vocabulary = vectorizer.fit(texts)
-    if not vocabulary.vocabulary:
-        return texts.withColumn("topic", F.lit(None).cast("int"))
-    counted = vocabulary.transform(texts)
-    model = LDA(k=topics, seed=seed, maxIter=15, subsamplingRate=0.5, learningOffset=1.0).fit(counted)
-    mixture = vector_to_array(F.col("topicDistribution"))
-    strongest = F.array_max(mixture)
-    topic = F.when(strongest > 0, F.array_position(mixture, strongest).cast("int"))
-    return materialize(model.transform(counted).select(*texts.columns, topic.alias("topic")))
+    texts = materialize(_with_content_words(issue_counts(cleaned, "category")))
+    has_words = F.size("words") > 0
+    wordless = texts.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
+    worded = texts.where(has_words).withColumn("weight", F.sqrt("row_count"))
+    if worded.isEmpty():
+        return wordless
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES),
+        KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=10),
+    ]
+    clustered = Pipeline(stages=stages).fit(worded).transform(worded)
+    topic = (F.col("prediction") + 1).alias("topic")
+    return materialize(clustered.select(*texts.columns, topic).union(wordless))
 
 
-def describe_topics(assigned: DataFrame, top_words: int = 8) -> DataFrame:
+def describe_topics(assigned: DataFrame, top_words: int = 6) -> DataFrame:
     """One row per topic: its commonest words and text, its size, and how it is categorised now.
 
     A large ``other_share`` marks a theme that the taxonomy misses. Several topics with the same
     ``main_category`` suggest subcategories.
     """
     texts = assigned.where(F.col("topic").isNotNull())
-    word_counts = texts.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    word_rows = (
+        texts.withColumn("word", F.explode("words"))
+        .groupBy("topic", "word")
+        .agg(F.sum("row_count").alias("rows"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     words = (
-        top_rows(word_counts, ["topic"], [F.desc("count"), "word"], top_words)
+        top_rows(word_rows, ["topic"], [F.desc("rows"), "word"], top_words)
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+        .agg(F.array_join(in_order, " ").alias("top_words"))
     )
     categories = texts.groupBy("topic", "category").agg(
         F.sum("row_count").alias("rows"), most_frequent("issue", "row_count").alias("example")
@@ -64,4 +70,14 @@ def describe_topics(assigned: DataFrame, top_words: int = 8) -> DataFrame:
         (main["rows"] / rows).alias("main_share"),
         (unlisted / rows).alias("other_share"),
     )
-    return words.select("topic", F.array_join("words", " ").alias("top_words")).join(sizes, "topic")
+    return words.join(sizes, "topic")
+
+
+def _with_content_words(texts: DataFrame) -> DataFrame:
+    """Add the distinct ``words`` of each issue, without stop words in the branches' languages."""
+    stop_words = [
+        word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)
+    ]
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words)
+    split = texts.withColumn("all_words", F.array_distinct(F.split("issue", " ")))
+    return remover.setCaseSensitive(True).transform(split).drop("all_words")

@@ -33,9 +33,9 @@ def forecast_plant_volume(
     blocks = weekly.withColumn("offset", F.explode(F.lit([-horizon, 0]))).withColumn(
         "origin", first_unfinished + F.col("offset")
     )
-    history = [_items_before(recent_weeks), _items_before(share_weeks)]
-    own = blocks.groupBy("origin", "plant").agg(*history).toDF("origin", "plant", "recent", "longer")
-    overall = blocks.groupBy("origin").agg(*history).toDF("origin", "all_recent", "all_longer")
+    recent, longer = _items_before(recent_weeks), _items_before(share_weeks)
+    own = blocks.groupBy("origin", "plant").agg(recent.alias("recent"), longer.alias("longer"))
+    overall = blocks.groupBy("origin").agg(recent.alias("all_recent"), longer.alias("all_longer"))
     by_share = F.coalesce(F.try_divide("longer", "all_longer"), F.lit(0.0)) * F.col("all_recent")
     actual = F.when(F.col("week") < first_unfinished, F.coalesce("items", F.lit(0)))
     return (

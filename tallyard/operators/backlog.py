@@ -130,7 +130,7 @@ def resolution_percentiles(
 
 
 def item_starts(incidents: DataFrame) -> DataFrame:
-    """``id``, ``plant`` number and the serial of the start ``day``, for rows that have all three."""
+    """``id``, ``plant`` number and the serial of the start ``day``, for rows with all three."""
     return incidents.select(
         "id", plant_number().alias("plant"), serial_day("start_date").alias("day")
     ).where("id IS NOT NULL AND day IS NOT NULL AND plant IS NOT NULL")

@@ -1,8 +1,9 @@
 """Rank issue texts and tie rare spellings to common ones. Texts must be normalised already."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions import computed_once
 from tallyard.operators.ordering import with_running_total
 from tallyard.storage.scratch import materialize
 
@@ -41,37 +42,35 @@ def issue_variants(
     """Every pair of a rare text and a common one whose trigram sets are similar (Jaccard).
 
     A text is common if it stands on at least one row in ``common_one_in``, so there cannot be more
-    common texts than that. Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik,
-    2006), which misses no pair, and are then compared in full.
+    common texts than that. Rare texts look their trigrams up in an index of those few, and are
+    never compared with each other.
     """
-    counts = materialize(issue_counts(cleaned)).where(F.length("issue") >= 3)
-    is_common = F.col("row_count") * common_one_in >= counts.agg(F.sum("row_count")).scalar()
-    texts = counts.withColumn("grams", _trigrams("issue"))
-    common = texts.where(is_common).toDF("issue", "issue_rows", "issue_grams")
-    rare = texts.where(~is_common).toDF("variant", "variant_rows", "variant_grams")
+    numbered = issue_counts(cleaned).withColumn("text_no", F.monotonically_increasing_id())
+    texts = materialize(numbered).where(F.length("issue") >= 3)
+    is_common = F.col("row_count") * common_one_in >= texts.agg(F.sum("row_count")).scalar()
+    common, rare = materialize(texts.where(is_common)), texts.where(~is_common)
 
-    sizes = F.size("issue_grams"), F.size("variant_grams")
-    candidates = (
-        rare.withColumn("gram", F.explode(_probe_grams("variant_grams", min_similarity)))
-        .join(common.withColumn("gram", F.explode(_probe_grams("issue_grams", min_similarity))), "gram")
+    sizes, shared = (F.col("variant_size"), F.col("issue_size")), F.count("*")
+    pairs = (
+        _trigram_rows(rare, "variant")
+        .join(_trigram_rows(common, "issue"), "trigram")
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
+        .groupBy("variant_no", "issue_no", *sizes)
+        .agg((shared / (sizes[0] + sizes[1] - shared)).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
-    shared = F.size(F.array_intersect("issue_grams", "variant_grams"))
     return (
-        candidates.withColumn("similarity", shared / (sizes[0] + sizes[1] - shared))
-        .where(F.col("similarity") >= min_similarity)
+        pairs.join(rare.toDF("variant", "variant_rows", "variant_no"), "variant_no")
+        .join(common.toDF("issue", "issue_rows", "issue_no"), "issue_no")
         .select("variant", "issue", "similarity", "variant_rows", "issue_rows")
-        .distinct()
     )
 
 
-def _trigrams(text: str) -> Column:
-    """The distinct three-character substrings of a whole text, in one fixed order."""
-    grams = F.regexp_extract_all(text, F.lit("(?=(...))"), 1)
-    return F.sort_array(F.array_distinct(grams), asc=False)
-
-
-def _probe_grams(grams: str, min_similarity: float) -> Column:
-    """So many of the ordered trigrams that two similar texts are sure to have one in common."""
-    may_differ = F.ceil(F.size(grams) * (1 - min_similarity)).cast("int")
-    return F.slice(grams, 1, may_differ + 1)
+def _trigram_rows(texts: DataFrame, role: str) -> DataFrame:
+    """One row per distinct three-character substring of a text, with the text's number and size."""
+    trigrams = F.array_distinct(F.regexp_extract_all("issue", F.lit("(?=(...))"), 1))
+    return texts.withColumn("trigrams", computed_once(trigrams)).select(
+        F.col("text_no").alias(f"{role}_no"),
+        F.size("trigrams").alias(f"{role}_size"),
+        F.explode("trigrams").alias("trigram"),
+    )

@@ -37,8 +37,8 @@ def quality_profile(table: DataFrame) -> DataFrame:
 
 def null_counts(table: DataFrame) -> DataFrame:
     """One row per column with the number of its null or NaN values, from a single pass."""
-    counts = table.agg(*(F.count_if(_is_missing(field)).alias(field.name) for field in table.schema))
-    return counts.unpivot([], list(map(quoted, table.columns)), "column_name", "null_count")
+    counts = [F.count_if(_is_missing(field)).alias(field.name) for field in table.schema]
+    return table.agg(*counts).unpivot([], None, "column_name", "null_count")
 
 
 def id_conflicts(incidents: DataFrame) -> DataFrame:

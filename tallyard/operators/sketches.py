@@ -55,7 +55,9 @@ def approx_ticket_delay(
     estimates = F.percentile_approx(
         "delay", [percentile / 100 for percentile in percentiles], ceil(1 / rank_error)
     )
-    columns = [estimates[at].alias(f"p{percentile}_days") for at, percentile in enumerate(percentiles)]
+    columns = [
+        estimates[at].alias(f"p{percentile}_days") for at, percentile in enumerate(percentiles)
+    ]
     return (
         keyed_rows(detail, by, ["ticket_date", "end_date"])
         .withColumn("delay", usable_serial("end_date") - usable_serial("ticket_date"))
@@ -74,20 +76,21 @@ def approx_top_issues(cleaned: DataFrame, min_share: float = 0.005) -> DataFrame
     error = min_share / 10
     counters, cut = F.lit(ceil(3.5 / error)), min_share - error
     issue = F.when(F.col("work_item_text") != "", F.col("work_item_text"))
+    group = F.spark_partition_id() % _MERGE_GROUPS
     partial = (
-        cleaned.select(issue.alias("issue"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        cleaned.select(issue.alias("issue"), group.alias("group"))
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("issue"), counters).alias("sketch"),
             F.count("issue").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches is an error, so empty input has to give no group at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
-    return (
-        merged.select(F.inline(frequent).alias("issue", "approx_rows"), "total_rows")
-        .where(F.col("issue").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * cut))
+    return merged.select(F.inline(frequent).alias("issue", "approx_rows"), "total_rows").where(
+        F.col("issue").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * cut)
     )

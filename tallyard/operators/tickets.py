@@ -18,14 +18,17 @@ _TICKET = ("plant", "ticket")
 
 
 def ticket_rework(categorized: DataFrame) -> DataFrame:
-    """The tickets that needed several work items, with the categories, agents and time involved."""
+    """The tickets that needed several work items, with the categories, agents and time involved.
+
+    Ids are counted across tasks. Only categories and agent codes, which are few, are held as sets.
+    """
     return (
         keyed_rows(with_plant_number(categorized), ["id", *_TICKET])
         .groupBy(*_TICKET)
         .agg(
             F.count_distinct("id").alias("work_items"),
             F.array_join(F.sort_array(F.collect_set("category")), ",").alias("categories"),
-            F.count_distinct("agent").alias("agent_count"),
+            F.size(F.collect_set("agent")).cast("long").alias("agent_count"),
             F.min(usable_serial("start_date")).alias("first_start"),
             F.max(usable_serial("end_date")).alias("last_end"),
         )

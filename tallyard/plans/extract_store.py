@@ -36,13 +36,14 @@ class ExtractStore:
         self._log = BatchTable(spark, f"{path}/deliveries", _LOG)
 
     def load(self, files: DataFrame, records: DataFrame) -> None:
-        """Load the listed deliveries. Those already logged, or outdated on arrival, are not parsed."""
+        """Load the listed deliveries. Those logged before, or outdated already, are not read."""
         deliveries = materialize(self._judge(files))
         fresh = deliveries.where("is_fresh")
         if fresh.isEmpty():
             return
         winners = fresh.where(F.col("status") == LOADED)
-        added = scan_incidents(winners, records.join(winners, "file_id", "left_semi"), ["file_name", "report_month"])
+        their_records = records.join(winners, "file_id", "left_semi")
+        added = scan_incidents(winners, their_records, ["file_name", "report_month"])
         months = self._rows.partitions_of(self._rows.read().join(winners, "file_name", "left_semi"))
         kept = self._rows.read(months).join(winners, "file_name", "left_anti")
         self._rows.append(kept.unionByName(added.drop("extras")), replacing=months)

@@ -38,7 +38,7 @@ def load_incident_workbooks(workbooks: DataFrame, output: str) -> dict[str, Data
 
 
 def load_plant_workbooks(workbooks: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Store the ``rows`` of all accepted lookups, and in ``workbooks`` the outcome of every file."""
+    """Store the ``rows`` of accepted lookups, and in ``workbooks`` the outcome of every file."""
     return _store(decode_plant_workbooks(workbooks), output, partition_by=[])
 
 

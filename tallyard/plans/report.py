@@ -41,7 +41,8 @@ def run_report(
 ) -> DataFrame:
     """Check and read the inputs, run ``export_report`` with the options and return the manifest."""
     incidents = read_incidents(spark, incidents_path)
-    export_report(incidents, Scope(read_plants(spark, plants_path), agents, taxonomy), output, **options)
+    scope = Scope(read_plants(spark, plants_path), agents, taxonomy)
+    export_report(incidents, scope, output, **options)
     return read_manifest(spark, output)
 
 

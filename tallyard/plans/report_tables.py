@@ -17,7 +17,6 @@ SCORECARD = "Billing Coordinators"
 PLANTS = "Plants"
 ISSUES = "Issues"
 INVENTORY = "Inventory"
-TABLE_NAMES = (DETAIL, APEX, COMMAND, SCORECARD, PLANTS, ISSUES, INVENTORY)
 
 DETAIL_HEADERS = {
     **{column.name: column.header for column in (*PLANT_SHEET, *INCIDENT_SHEET)},

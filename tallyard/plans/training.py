@@ -19,7 +19,9 @@ TRAIN = "train"
 TEST = "test"
 
 
-def suggest_categories(incidents: DataFrame, output: str, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
+def suggest_categories(
+    incidents: DataFrame, output: str, taxonomy: Taxonomy = TAXONOMY
+) -> DataFrame:
     """Suggest a category for every current item. Those filed as 'Other' are 'unlabelled'."""
     split = _split_name(incidents, F.col("category") == OTHER, "unlabelled")
     items = materialize(
@@ -31,7 +33,9 @@ def suggest_categories(incidents: DataFrame, output: str, taxonomy: Taxonomy = T
     return scores
 
 
-def predict_days_spent(incidents: DataFrame, output: str, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
+def predict_days_spent(
+    incidents: DataFrame, output: str, taxonomy: Taxonomy = TAXONOMY
+) -> DataFrame:
     """Predict the days spent on every current item with a start. Unfinished ones are 'open'."""
     actual = F.when(~is_open(), days_spent()).alias("days_spent")
     items = materialize(

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.work_items import current_rows
+from tallyard.operators.work_items import current_rows, is_open
 from tallyard.runtime import run_together
 from tallyard.schema import INCIDENTS
 from tallyard.storage.batch_table import BatchTable
@@ -14,13 +14,15 @@ from tallyard.storage.batch_table import BatchTable
 class WorkItemStore:
     """Merges extracts by id. The result is the same for any batching, order or replay.
 
-    An item lies in the partition of the month that last reported it. A batch rewrites only the
-    months that hold one of its ids, so months whose items are all finished are left alone.
+    Finished items are stored by month, and open ones in a partition of their own. A batch rewrites
+    only the partitions that hold one of its ids. As it is the open items that extracts repeat, that
+    is usually just the small one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._items = BatchTable(spark, f"{path}/items", INCIDENTS, "report_month")
+        partition = F.when(is_open(), "open").otherwise(F.col("report_month"))
+        self._items = BatchTable(spark, f"{path}/items", INCIDENTS, partition)
         self._without_id = BatchTable(spark, f"{path}/without_id", INCIDENTS)
 
     def merge(self, incidents: DataFrame, batch: str) -> None:
@@ -44,6 +46,6 @@ class WorkItemStore:
         if self._items.has_batch(batch):
             return
         known = self._items.read().join(rows.select("id").distinct(), "id", "left_semi")
-        months = self._items.partitions_of(known)
-        merged = current_rows(self._items.read(months).unionByName(rows))
-        self._items.append(merged, batch, replacing=months)
+        touched = self._items.partitions_of(known)
+        merged = current_rows(self._items.read(touched).unionByName(rows))
+        self._items.append(merged, batch, replacing=touched)

@@ -42,11 +42,11 @@ def report_from_workbooks(
     Loaded rows and the reasons for rejected files are kept under ``intake`` in the output folder.
     The options are those of ``export_report``.
     """
-    spark = incident_workbooks.sparkSession
+    spark, intake = incident_workbooks.sparkSession, f"{output}/intake"
     withdraw_manifest(spark, output)
     loads = {
-        "incidents": lambda: load_incident_workbooks(incident_workbooks, f"{output}/intake/incidents"),
-        "plants": lambda: _latest_lookup(plant_workbooks, f"{output}/intake/plants"),
+        "incidents": lambda: load_incident_workbooks(incident_workbooks, f"{intake}/incidents"),
+        "plants": lambda: _latest_lookup(plant_workbooks, f"{intake}/plants"),
     }
     loaded = run_together(spark, loads)
     incidents = loaded["incidents"]["rows"].drop("workbook_id", "row_no")

@@ -2,10 +2,10 @@ UNPIVOT (
     SELECT count(*) - count(COLUMNS(*))
     FROM (
         SELECT * REPLACE (
-            nullif(start_date, 'NaN') AS start_date,
-            nullif(delivery_quantity, 'NaN') AS delivery_quantity,
-            nullif(ticket_date, 'NaN') AS ticket_date,
-            nullif(end_date, 'NaN') AS end_date)
+            nullif(isnan(start_date), true) AS start_date,
+            nullif(isnan(delivery_quantity), true) AS delivery_quantity,
+            nullif(isnan(ticket_date), true) AS ticket_date,
+            nullif(isnan(end_date), true) AS end_date)
         FROM incidents
     )
 ) ON COLUMNS(*) INTO NAME column_name VALUE null_count

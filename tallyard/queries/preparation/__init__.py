@@ -76,8 +76,8 @@ def enrich_with_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident with the coordinator and region that applied in its own month."""
     inputs = Inputs(spark, data_dir)
-    enriched = lookup_versions.enrich_as_of(inputs.read("incidents"), inputs.read("plant_snapshots"))
-    return enriched.select(
+    incidents, snapshots = inputs.read("incidents"), inputs.read("plant_snapshots")
+    return lookup_versions.enrich_as_of(incidents, snapshots).select(
         "id", "report_month", "plant", "agent", "saved_month", "is_matched", "coordinator", "region"
     )
 

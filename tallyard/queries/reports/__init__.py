@@ -111,7 +111,7 @@ def unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quantities in each source system's own units, summed, with shares of the overall total."""
+    """Quantities in each source system's own units, summed, with shares of the overall total."""
     return inventory.inventory_report(
         report_detail(spark, data_dir),
         source_units=SOURCE_UNITS,

@@ -5,21 +5,23 @@ with ``x`` in place of ``:value``.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+) ?([^{}]*)\}\}")
 
 
+@cache
 def statement_files() -> dict[str, Path]:
     """Every statement and fragment, by name."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def statement(name: str) -> str:
+def statement(name: str, value: str = "") -> str:
     """The named statement with all that it includes."""
-    return _expand(statement_files(), name, "")
+    return expand(statement_files()[name].read_text(encoding="utf-8").replace(":value", value))
 
 
-def _expand(files: dict[str, Path], name: str, value: str) -> str:
-    text = files[name].read_text(encoding="utf-8").replace(":value", value)
-    return _INCLUDE.sub(lambda match: f"({_expand(files, match[1], match[2])})", text)
+def expand(sql: str) -> str:
+    """The SQL with every statement that it names written out in parentheses."""
+    return _INCLUDE.sub(lambda match: f"({statement(match[1], match[2])})", sql)

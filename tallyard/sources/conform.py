@@ -22,9 +22,13 @@ _PARSERS = {
 }
 
 
-def parse_cell(column: SheetColumn, text: ColumnOrName) -> Column:
-    """The text of a cell as the column's declared type; null if it cannot be read as such."""
-    return _PARSERS[column.kind](text)
+def typed_cells(sheet: Sequence[SheetColumn]) -> dict[str, Column]:
+    """The sheet's number and date columns, read from text under the same names; null if bad."""
+    return {
+        column.name: _PARSERS[column.kind](column.name)
+        for column in sheet
+        if column.kind is not Kind.TEXT
+    }
 
 
 def absent_headers(header: ColumnOrName, sheet: Sequence[SheetColumn] = INCIDENT_SHEET) -> Column:
@@ -89,4 +93,4 @@ def _typed(table: DataFrame, name: str, column: SheetColumn) -> Column:
     lossless = IntegralType if column.kind is Kind.WHOLE_NUMBER else NumericType
     if isinstance(found, lossless):
         return F.col(name).cast(column.data_type)
-    return parse_cell(column, F.col(name).cast("string"))
+    return _PARSERS[column.kind](F.col(name).cast("string"))

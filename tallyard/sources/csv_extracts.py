@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import computed_once
 from tallyard.functions.csv_records import split_record
-from tallyard.functions.dates import serial_to_timestamp
+from tallyard.functions.dates import serial_to_timestamp, text_to_serial
 from tallyard.operators.cleaning import drop_phrase_rows, normalize_column
-from tallyard.schema import INCIDENT_SHEET, SHEET_HEADERS, SHEET_NAMES, TEXT_POSITION, Kind
-from tallyard.sources.conform import absent_headers, parse_cell
+from tallyard.schema import INCIDENT_SHEET, SHEET_HEADERS, SHEET_NAMES, TEXT_POSITION
+from tallyard.sources.conform import absent_headers, typed_cells
 
 _RECORD_KEY = ("file_id", "record_no")
 _TIMESTAMPS = {"start_ts": "start_date", "ticket_ts": "ticket_date", "end_ts": "end_date"}
@@ -26,40 +26,36 @@ def scan_incidents(
 ) -> DataFrame:
     """The accepted records as typed incidents with normalised text.
 
-    The ``file_columns`` come from ``files``, and are null for an unlisted file. ``extras`` keeps the
-    values under unexpected headers as ``header=value``.
+    The ``file_columns`` come from ``files``, and are null for an unlisted file. ``extras`` keeps
+    the values under unexpected headers as ``header=value``.
     """
     layouts = _layouts(records).join(files.select("file_id", *file_columns), "file_id", "left")
-    typed = [
-        parse_cell(column, _field(place)).alias(column.name)
-        for place, column in enumerate(INCIDENT_SHEET)
-    ]
     extras = F.transform(
         "extra_columns",
         lambda extra: F.concat(extra["name"], F.lit("="), _field_at(extra["position"])),
     )
-    rows = _accepted(records, layouts).select(
-        *_RECORD_KEY, *file_columns, *typed, F.array_compact(extras).alias("extras")
+    return (
+        _accepted(records, layouts)
+        .select(*_RECORD_KEY, *file_columns, *SHEET_NAMES, F.array_compact(extras).alias("extras"))
+        .withColumns(typed_cells(INCIDENT_SHEET))
+        .transform(normalize_column)
     )
-    return normalize_column(rows)
 
 
 def extract_faults(records: DataFrame) -> DataFrame:
     """One row per rejected record (``column_name`` '*') and per value that cannot be read."""
+    unread = {
+        name: F.when(value.isNull(), F.col(name))
+        for name, value in typed_cells(INCIDENT_SHEET).items()
+    }
+    bad_values = [_fault(F.lit(name), F.lit("bad_value"), F.col(name)) for name in unread]
     rejection = _fault(F.lit("*"), F.col("rejection"), F.col("record_text"))
-    bad_values = [
-        F.when(
-            _field(place).isNotNull() & parse_cell(column, _field(place)).isNull(),
-            _fault(F.lit(column.name), F.lit("bad_value"), _field(place)),
-        )
-        for place, column in enumerate(INCIDENT_SHEET)
-        if column.kind is not Kind.TEXT
-    ]
     faults = F.when(F.col("rejection").isNull(), F.array(*bad_values)).otherwise(F.array(rejection))
     return (
         _split(records, _layouts(records))
+        .withColumns(unread)
         .select(*_RECORD_KEY, F.inline(faults))
-        .where(F.col("reason").isNotNull())
+        .where(F.col("raw_value").isNotNull())
     )
 
 
@@ -95,14 +91,12 @@ def incomplete_headers(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def parse_dates(records: DataFrame) -> DataFrame:
     """The three dates of each accepted record as timestamps, from serials and text alike."""
-    serials = [
-        parse_cell(column, _field(place)).alias(column.name)
-        for place, column in enumerate(INCIDENT_SHEET)
-        if column.kind is Kind.DAY_SERIAL
-    ]
-    timestamps = [serial_to_timestamp(serial).alias(name) for name, serial in _TIMESTAMPS.items()]
-    accepted = _accepted(records, _layouts(records))
-    return accepted.select(*_RECORD_KEY, *serials).select(*_RECORD_KEY, *timestamps)
+    timestamps = [serial_to_timestamp(date).alias(name) for name, date in _TIMESTAMPS.items()]
+    return (
+        _accepted(records, _layouts(records))
+        .withColumns({date: text_to_serial(date) for date in _TIMESTAMPS.values()})
+        .select(*_RECORD_KEY, *timestamps)
+    )
 
 
 def unlocked_messages(records: DataFrame) -> DataFrame:
@@ -112,7 +106,7 @@ def unlocked_messages(records: DataFrame) -> DataFrame:
     """
     is_named = F.col("positions")[TEXT_POSITION] >= 0
     resolved_by = F.when(is_named, "name").when(F.col("width") > TEXT_POSITION, "position")
-    text = F.when(is_named, _field(TEXT_POSITION)).otherwise(_field_at(F.lit(TEXT_POSITION)))
+    text = F.when(is_named, F.col("work_item_text")).otherwise(_field_at(F.lit(TEXT_POSITION)))
     messages = _accepted(records, _layouts(records)).select(
         *_RECORD_KEY,
         resolved_by.otherwise("none").alias("resolved_by"),
@@ -123,8 +117,8 @@ def unlocked_messages(records: DataFrame) -> DataFrame:
 
 def _headers(records: DataFrame) -> DataFrame:
     """The names in each file's first record; null if that is badly quoted."""
-    text = F.regexp_replace("record_text", r"\A\x{FEFF}", "")
-    return records.where(F.col("record_no") == 1).select("file_id", split_record(text).alias("header"))
+    names = split_record(F.regexp_replace("record_text", r"\A\x{FEFF}", ""))
+    return records.where(F.col("record_no") == 1).select("file_id", names.alias("header"))
 
 
 def _listed_headers(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -137,7 +131,9 @@ def _listed_headers(files: DataFrame, records: DataFrame) -> DataFrame:
 def _layouts(records: DataFrame) -> DataFrame:
     """Per file: its ``width``, the ``positions`` of the sheet's columns, and any extra columns."""
     expected = F.lit(list(SHEET_HEADERS))
-    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("position")))
+    named = F.transform(
+        "header", lambda name, at: F.struct(name.alias("name"), at.alias("position"))
+    )
     extras = F.filter(named, lambda c: (c["name"] != "") & ~F.array_contains(expected, c["name"]))
     return _headers(records).select(
         "file_id",
@@ -148,18 +144,23 @@ def _layouts(records: DataFrame) -> DataFrame:
 
 
 def _split(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data records with their layout, their ``fields`` and the ``rejection``, if any."""
+    """The data records with their layout, the text of each sheet column and any ``rejection``."""
     rejection = (
         F.when(F.col("width").isNull(), "no_header")
         .when(F.col("record_text") == "", "blank")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") != F.col("width"), "field_count")
     )
+    texts = [
+        f"nullif(get(fields, positions[{place}]), '') AS {name}"
+        for place, name in enumerate(SHEET_NAMES)
+    ]
     return (
         records.where(F.col("record_no") > 1)
         .join(layouts, "file_id", "left")
         .withColumn("fields", computed_once(split_record("record_text")))
         .withColumn("rejection", rejection)
+        .selectExpr("*", *texts)
     )
 
 
@@ -172,11 +173,6 @@ def _position_of(name: Column) -> Column:
     return F.array_position("header", name).cast("int") - 1
 
 
-def _field(place: int) -> Column:
-    """The record's text for the sheet column at ``place``; null if it is empty or absent."""
-    return F.expr(f"nullif(get(fields, positions[{place}]), '')")
-
-
 def _field_at(position: Column) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 

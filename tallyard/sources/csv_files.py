@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.csv_records import is_validly_quoted
-from tallyard.sources.deliveries import delivered_files, file_id
+from tallyard.sources.deliveries import as_deliveries, file_id
 from tallyard.storage.scratch import materialize
 
-_PATTERN = "*.[cC][sS][vV]{,.gz,.bz2}"
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}", "recursiveFileLookup": True}
 
 # No spreadsheet cell has more lines. Quotes further apart are strays, whose lines stand alone.
 _MAX_RECORD_LINES = 32_768
@@ -26,12 +26,12 @@ def read_csv_files(
     ``record_no`` is the line on which a record starts. A quote that is never properly closed spoils
     only its own line.
     """
-    files = delivered_files(spark, paths, _PATTERN, report_month).drop("content")
+    files = as_deliveries(spark.read.load(paths, "binaryFile", **_CSV_FILES), report_month)
     lines = _numbered_lines(spark, paths)
     placed = lines.join(materialize(_spanned_lines(lines)), ["file_id", "line_no"], "left")
     single = placed.where(F.col("first_line").isNull()).select("file_id", "line_no", "text")
     records = single.union(_joined(placed.where(F.col("first_line").isNotNull())))
-    return files, records.select(
+    return files.drop("content"), records.select(
         "file_id",
         F.col("line_no").alias("record_no"),
         _without_return(F.col("text")).alias("record_text"),
@@ -40,7 +40,7 @@ def read_csv_files(
 
 def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_id``, ``line_no`` and ``text`` of every line, which keeps any carriage return."""
-    raw = spark.read.text(paths, lineSep="\n", pathGlobFilter=_PATTERN, recursiveFileLookup=True)
+    raw = spark.read.text(paths, lineSep="\n", **_CSV_FILES)
     lines = materialize(
         raw.select(
             file_id().alias("file_id"),

@@ -1,34 +1,27 @@
 """What a delivered file's path and modification time say about it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MONTH_IN_NAME = r"(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])"
 
 
 def file_id() -> Column:
-    """The id of the file from which a row is being read: a hash of its path."""
-    return F.xxhash64("_metadata.file_path")
+    """The id of the file from which a row is being read. A file saved anew gets another."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
 
 
-def delivered_files(
-    spark: SparkSession, paths: str | list[str], pattern: str, report_month: str | None = None
-) -> DataFrame:
-    """One row per file that matches the pattern. Fails if a path does not exist.
+def as_deliveries(binary_files: DataFrame, report_month: str | None = None) -> DataFrame:
+    """Describe the files of a ``binaryFile`` source, whose ``content`` is read only if it is used.
 
-    ``report_month`` is the one given, or else the ``yyyy-MM`` in the file's name. The ``content``
-    is read only if it is selected.
+    ``report_month`` is the one given, or else the ``yyyy-MM`` in the file's name.
     """
     name = F.substring_index("path", "/", -1)
     month = F.coalesce(F.lit(report_month), F.regexp_substr(name, F.lit(_MONTH_IN_NAME)))
-    return (
-        spark.read.format("binaryFile")
-        .load(paths, pathGlobFilter=pattern, recursiveFileLookup=True)
-        .select(
-            file_id().alias("file_id"),
-            name.alias("file_name"),
-            month.alias("report_month"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            "content",
-        )
+    return binary_files.select(
+        file_id().alias("file_id"),
+        name.alias("file_name"),
+        month.alias("report_month"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        "content",
     )

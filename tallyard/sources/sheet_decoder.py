@@ -56,11 +56,11 @@ class SheetDecoder:
 
         leftmost = {name: column for column, name in reversed(header.items())}
         places = {name: leftmost.get(label) for name, label in self._headers.items()}
-        others = {column: name for column, name in header.items() if name not in self._headers.values()}
+        others = {at: name for at, name in header.items() if name not in self._headers.values()}
         entries, data_rows = [], 0
         for data_rows, (row_no, cells) in enumerate(rows, 1):
             entry = {name: cells.get(column) for name, column in places.items()}
-            extras = [f"{name}={cells[column]}" for column, name in others.items() if column in cells]
+            extras = [f"{name}={cells[at]}" for at, name in others.items() if at in cells]
             entry.update(file, row_no=row_no, extras=extras)
             entries.append(entry)
             if len(entries) == _ROWS_PER_BATCH:

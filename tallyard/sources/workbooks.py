@@ -17,10 +17,13 @@ from pyspark.sql.types import StructType
 from tallyard.rules import INCIDENT_SHEET_NAME
 from tallyard.schema import INCIDENT_SHEET, PLANT_SHEET, SheetColumn
 from tallyard.sources import sheet_decoder, xlsx
-from tallyard.sources.conform import absent_headers, parse_cell
-from tallyard.sources.deliveries import delivered_files
-from tallyard.sources.sheet_decoder import ACCEPTED, SheetDecoder
+from tallyard.sources.conform import absent_headers, typed_cells
+from tallyard.sources.deliveries import as_deliveries
+from tallyard.sources.sheet_decoder import SheetDecoder
 
+WORKBOOK_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
+
+# The decoder travels with each task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sheet_decoder)
 
@@ -38,9 +41,11 @@ class DecodedWorkbooks:
 
     def rows(self, *file_columns: str) -> DataFrame:
         """The typed rows of the accepted workbooks, with their sheet ``row_no`` and ``extras``."""
-        typed = [parse_cell(column, column.name).alias(column.name) for column in self.sheet]
-        return self.entries.where(F.col("row_no").isNotNull()).select(
-            "workbook_id", "row_no", *file_columns, *typed, "extras"
+        cells = [column.name for column in self.sheet]
+        return (
+            self.entries.where(F.col("row_no").isNotNull())
+            .select("workbook_id", "row_no", *file_columns, *cells, "extras")
+            .withColumns(typed_cells(self.sheet))
         )
 
     def outcomes(self) -> DataFrame:
@@ -61,8 +66,12 @@ def read_workbook_files(
     spark: SparkSession, paths: str | list[str], report_month: str | None = None
 ) -> DataFrame:
     """The ``.xlsx`` files at the paths as a table of workbooks. Fails if a path does not exist."""
-    files = delivered_files(spark, paths, "*.[xX][lL][sS][xX]", report_month)
-    return files.withColumnRenamed("file_id", "workbook_id")
+    return as_workbooks(spark.read.load(paths, "binaryFile", **WORKBOOK_FILES), report_month)
+
+
+def as_workbooks(binary_files: DataFrame, report_month: str | None = None) -> DataFrame:
+    """The files of a ``binaryFile`` source as a table of workbooks."""
+    return as_deliveries(binary_files, report_month).withColumnRenamed("file_id", "workbook_id")
 
 
 def decode_incident_workbooks(
@@ -87,8 +96,8 @@ def decode_workbooks(
     files = workbooks.drop("content").schema
     decoder = SheetDecoder(sheet_name, {column.name: column.header for column in sheet}, required)
     schema = StructType([*files, *StructType.fromDDL(decoder.output_ddl())])
-    entries = _spread(workbooks).mapInArrow(partial(decoder.decode, to_arrow_schema(schema)), schema)
-    return DecodedWorkbooks(entries, sheet, files.names)
+    decode = partial(decoder.decode, to_arrow_schema(schema))
+    return DecodedWorkbooks(_spread(workbooks).mapInArrow(decode, schema), sheet, files.names)
 
 
 def _spread(workbooks: DataFrame) -> DataFrame:

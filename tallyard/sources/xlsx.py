@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
+_CHUNK_BYTES = 1 << 15
 _MAX_COLUMNS = 16_384
 
 # How a file spells characters that XML cannot hold, such as _x000D_. Surrogates are left alone.
@@ -34,10 +35,10 @@ def sheet_rows(content: bytes, sheet: str | None) -> Iterator[tuple[int, Cells]]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _locate_parts(archive, sheet)
-            items = _elements(archive, strings_part, "si") if strings_part else ()
+            items = _children(archive, strings_part, "{*}sst") if strings_part else ()
             shared = [_rich_text(item) for item in items]
             number = 0
-            for row in _elements(archive, sheet_part, "row"):
+            for row in _children(archive, sheet_part, "*/{*}sheetData"):
                 number = int(row.get("r", number + 1))
                 if cells := _cells(row, shared):
                     yield number, cells
@@ -54,7 +55,7 @@ def _locate_parts(archive: zipfile.ZipFile, sheet: str | None) -> tuple[str, str
     related = _relations(archive, book)
     sheets = {
         element.get("name"): next(value for key, value in element.items() if key.endswith("}id"))
-        for element in _elements(archive, book, "sheet")
+        for element in _children(archive, book, "*/{*}sheets")
     }
     name = next(iter(sheets), None) if sheet is None else sheet
     if name not in sheets:
@@ -66,20 +67,29 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The members that a part refers to, both by relation id and by kind of relation."""
     folder, name = posixpath.split(part)
     related = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "*"):
         member = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
         related[link.get("Id")] = related[posixpath.basename(link.get("Type"))] = member
     return related
 
 
-def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, in any namespace, releasing each after use."""
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, member: str, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element at a path, holding only a chunk of the XML at a time.
+
+    ``iterparse`` would do the same, but calls back into Python for every cell and value.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
@@ -102,12 +112,12 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> Cells:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The plain text or the joined runs of a string item, without its phonetic hints."""
-    text = "".join(
-        node.text or ""
-        for part in item
-        for node in (part if part.tag.endswith("}r") else (part,))
-        if node.tag.endswith("}t")
-    )
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext("{*}t", "")
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,14 @@ class Folder:
         listed = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in listed if not name.startswith("."))
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the files, as ``DataFrame.inputFiles`` lists them, lies in the folder."""
+        own = urlsplit(self._files.makeQualified(self._root).toUri().toString())
+        return any(
+            other[:2] == own[:2] and other.path.startswith(f"{own.path}/")
+            for other in map(urlsplit, uris)
+        )
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -18,6 +18,7 @@ FORMATS = ("parquet", "csv")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -64,14 +65,13 @@ def write_table(
 ) -> DataFrame:
     """Store a table in place of its earlier version and return it as read back.
 
-    ``headers`` gives columns other names in the files. A folder that holds anything but a table is
-    refused, so a mistyped path cannot cost other files.
+    ``headers`` gives columns other names in the files. A folder that holds anything but a table, or
+    holds this table's input, is refused, so that a mistyped path does not cost those files.
     """
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     spark, headers = table.sparkSession, headers or {}
-    if foreign := [name for name in Folder(spark, path).names() if not _TABLE_ENTRY.match(name)]:
-        raise FileExistsError(f"{path} is not a table: it holds {foreign[0]!r}")
+    _check_replaceable(Folder(spark, path), table)
 
     stored = table.withColumnsRenamed(dict(headers))
     writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -129,3 +129,11 @@ def partition_name(column: str, value: str) -> str:
     """The name of the folder in which Spark stores one partition."""
     encoded = _ENCODED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
     return f"{column}={encoded}"
+
+
+def _check_replaceable(folder: Folder, table: DataFrame) -> None:
+    names = folder.names()
+    if foreign := [name for name in names if not _TABLE_ENTRY.match(name)]:
+        raise FileExistsError(f"{folder.path} is not a table: it holds {foreign[0]!r}")
+    if names and folder.holds_any(table.inputFiles()):
+        raise ValueError(f"a table cannot be written over its own input in {folder.path}")

@@ -3,14 +3,17 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyard.schema import INCIDENTS
+from tallyard.sources.workbooks import WORKBOOK_FILES, as_workbooks
 from tallyard.storage.scratch import scratch_folder
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_COPIED_BATCH = 4
 
 
@@ -21,10 +24,15 @@ def arriving_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, now and as more are moved into it."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, schema, files_per_batch).parquet(folder)
+
+
+def arriving_workbooks(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``.xlsx`` files in a folder as workbooks, now and as more are moved into it."""
+    reader = _reader(spark, _BINARY_FILES, files_per_batch)
+    return as_workbooks(reader.load(folder, "binaryFile", **WORKBOOK_FILES))
 
 
 def backfill(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -40,3 +48,10 @@ def backfill(spark: SparkSession, path: str, schema: StructType, batches: int =
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return arriving_files(spark, path, schema, ceil(files / batches))
+
+
+def _reader(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

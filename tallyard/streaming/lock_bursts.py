@@ -26,14 +26,16 @@ class LockBurstStream(MergingStreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
         super().__init__(spark, path)
         self._gap = gap_seconds
-        self._locks = BatchTable(spark, f"{path}/locks", _LOCKS, _step("second", _PARTITION_SECONDS))
+        quarter = _step("second", _PARTITION_SECONDS)
+        self._locks = BatchTable(spark, f"{path}/locks", _LOCKS, quarter)
         self._bursts = BatchTable(spark, f"{path}/bursts", _BURSTS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_lock_message("work_item_text"))
-            .select(plant_number().alias("plant"), serial_second("start_date").alias("second"), "id")
+            .withColumns({"plant": plant_number(), "second": serial_second("start_date")})
             .where("plant IS NOT NULL AND second IS NOT NULL")
+            .select("plant", "second", "id")
         )
 
     def apply(self, changes: DataFrame, batch: str) -> None:

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyard.queries.statements import statement
+from tallyard.queries.statements import expand, statement
 from tallyard.sources.tables import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -35,12 +35,18 @@ def duckdb_result(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of DuckDB SQL that may include the library's statements."""
+    return duckdb_result(expand(sql), data_dir)[1]
+
+
 def assert_matches_statement(table: DataFrame, name: str, data_dir: str) -> None:
     """The table has the columns, types and rows of the named DuckDB statement."""
     columns, expected = duckdb_result(statement(name), data_dir)
