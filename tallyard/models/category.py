@@ -37,9 +37,8 @@ class CategoryModel:
         if categories := distinct_labels(wordings, "category"):
             label = F.array_position(F.lit(categories), F.col("category")) - 1.0
             examples = _with_features(wordings).withColumn("label", label)
-            NaiveBayes(weightCol="items", smoothing=0.1).fit(examples).write().overwrite().save(
-                f"{path}/word_model"
-            )
+            word_model = NaiveBayes(weightCol="items", smoothing=0.1).fit(examples)
+            word_model.write().overwrite().save(f"{path}/word_model")
         return cls.load(labelled.sparkSession, path)
 
     @classmethod
@@ -72,7 +71,9 @@ class CategoryModel:
             .groupBy("wording")
             .agg(F.array(*seen).alias("seen"), F.coalesce(F.sum("items"), F.lit(0)).alias("items"))
         )
-        votes = F.zip_with("seen", vector_to_array(F.col("probability")), lambda n, p: n + p)
+        # Rounding keeps noise in the last digits from breaking a tie differently in another run.
+        chances = vector_to_array(F.col("probability"))
+        votes = F.zip_with("seen", chances, lambda items, chance: items + F.round(chance, 9))
         best = F.array_max("votes")
         winner = F.element_at(F.lit(self.categories), F.array_position("votes", best).cast("int"))
         return (

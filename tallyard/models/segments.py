@@ -65,9 +65,11 @@ def _clustered(plants: DataFrame, clusters: int, seed: int) -> DataFrame:
         .sortWithinPartitions("profile")
         .withColumn("features", features)
     )
+    kmeans = KMeans(k=clusters, weightCol="count", tol=0, maxIter=_MAX_ITERATIONS)
     for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed + start, tol=0, maxIter=_MAX_ITERATIONS)
-        model = kmeans.setWeightCol("count").fit(points)
+        kmeans.setSeed(seed + start)
+        # The default way to start is better, but can find fewer centres than were asked for.
+        model = kmeans.setInitMode("random" if start else "k-means||").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             labelled = model.transform(plants.withColumn("features", features))
             return labelled.withColumnRenamed("prediction", "cluster").drop("features")

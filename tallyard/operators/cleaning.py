@@ -1,6 +1,7 @@
 """Normalise message texts and remove lock messages."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ log = logging.getLogger(__name__)
 def counted_filter(rows: DataFrame, keep: Column, counts: Observation | str) -> DataFrame:
     """Filter, and report ``rows_before``, ``rows_kept`` and ``rows_removed`` in the same pass.
 
-    Once the result has been computed, the figures are in the ``Observation``. Under a name they
-    go to Spark's query listeners instead.
+    Once the result has been computed, the figures are in the ``Observation``. Given a text, they
+    go to Spark's query listeners instead, under a name that starts with it.
     """
     observed = rows.withColumn("_keep", F.coalesce(keep, F.lit(False))).observe(
-        counts,
+        f"{counts}-{uuid4().hex}" if isinstance(counts, str) else counts,
         F.count("*").alias("rows_before"),
         F.count_if("_keep").alias("rows_kept"),
         F.count_if(~F.col("_keep")).alias("rows_removed"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyard.storage.scratch import materialize
 
-# A remainder of this many edges takes a few megabytes, and is not worth further shuffles.
-REMAINDER_EDGES = 100_000
+# A remainder of this many edges fits any task, and is not worth further shuffles.
+REMAINDER_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:

@@ -21,6 +21,8 @@ from tallyard.rules import LOCK_PHRASE, OTHER, TAXONOMY
 from tallyard.runtime import distinct_labels
 from tallyard.schema import require_columns
 
+DETAIL_INPUTS = ("task_text", "plant", "work_item_text", "agent")
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -37,6 +39,7 @@ def report_detail(incidents: DataFrame, scope: Scope) -> DataFrame:
 
     Text is normalised last, so only for rows that remain and for reports that use it.
     """
+    require_columns(incidents, DETAIL_INPUTS, "incidents")
     return (
         incidents.transform(without_lock_messages, scope.lock_phrase)
         .transform(filter_agents, scope.agents)
@@ -78,6 +81,7 @@ def subset_sizes(detail: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
         .groupBy("category")
         .agg(F.min("entry_no").alias("entry_no"))
     )
+    # The window holds one row per category.
     listing = Window.orderBy(F.col("category") == OTHER, F.asc_nulls_last("entry_no"), "category")
     return (
         detail.groupBy("category")

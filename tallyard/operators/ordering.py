@@ -47,7 +47,8 @@ def with_running_total(
         "place": F.col("place") + F.row_number().over(rows_so_far),
         "running_total": F.col("running_total") + F.sum(amount).over(rows_so_far),
     }
-    return sliced.join(offsets, [_SLICE, *by]).withColumns(running).drop(_SLICE)
+    with_offsets = sliced.join(materialize(offsets), [_SLICE, *by])
+    return _one_task_per_slice(with_offsets).withColumns(running).drop(_SLICE)
 
 
 def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
         .withColumn("_borrowed", F.lit(True))
     )
     return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
+        _one_task_per_slice(sliced.unionByName(borrowed, allowMissingColumns=True))
         .withColumn("next", F.lead(whole_row).over(Window.partitionBy(_SLICE, *by).orderBy(*order)))
         .where(F.col("_borrowed").isNull())
         .drop(_SLICE, "_borrowed")
@@ -78,3 +79,9 @@ def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     with cached(rows):
         ranges = rows.repartitionByRange(*order)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing the slice numbers would give some tasks several slices and others none."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, _SLICE)

@@ -18,6 +18,7 @@ def category_coverage(incidents: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> Da
 
 def category_distribution(incidents: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
     """Rows per category, largest first, with the overall coverage beside each."""
+    # The window holds one row per category.
     largest_first = Window.orderBy(F.desc("row_count"), "category")
     overall = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _category_counts(incidents, taxonomy).select(

@@ -69,7 +69,7 @@ def extract_changes(incidents: DataFrame) -> DataFrame:
         F.sum("open").alias("open_items"),
         F.max(F.struct("seen_in", "carried", "resolved")).alias("latest"),
     )
-    # An item that skipped the previous extract has returned; it was not carried over.
+    # One row per month is left. An item that skipped the previous extract was not carried over.
     calendar = Window.orderBy("report_month")
     from_previous = F.when(
         F.col("latest.seen_in") == F.lag("report_month").over(calendar), F.col("latest")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES
+from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES, narrowed
 from tallyard.sources.csv_extracts import scan_incidents
 from tallyard.storage.batch_table import BatchTable
 from tallyard.storage.scratch import materialize
@@ -14,11 +14,9 @@ REPLACED = "replaced"
 
 _ROWS = StructType(
     [
-        EXTRACT_RECORDS["file_id"],
-        EXTRACT_RECORDS["record_no"],
-        EXTRACT_FILES["file_name"],
-        EXTRACT_FILES["report_month"],
-        *(INCIDENTS[name] for name in SHEET_NAMES),
+        *narrowed(EXTRACT_RECORDS, "file_id", "record_no"),
+        *narrowed(EXTRACT_FILES, "file_name", "report_month"),
+        *narrowed(INCIDENTS, *SHEET_NAMES),
     ]
 )
 _LOG = StructType([*EXTRACT_FILES, StructField("status", StringType())])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import quality, reconciliation, taxonomy
+from tallyard.operators import quality, reconciliation, stewardship, taxonomy
 from tallyard.queries.inputs import Inputs
 
 
@@ -85,6 +85,27 @@ def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_conflicts(Inputs(spark, data_dir).read("incidents"))
 
 
+def misspelt_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent codes whose rows the report loses only because of their case or spacing."""
+    inputs = Inputs(spark, data_dir)
+    return stewardship.misspelt_agents(inputs.cleaned(), inputs.read("team_agents"))
+
+
+def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail rows whose quantity is over a hundred times the usual one for their product."""
+    return stewardship.quantity_outliers(Inputs(spark, data_dir).detail())
+
+
+def stronghold_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose detail rows name another trading area than the lookup does."""
+    return stewardship.stronghold_conflicts(Inputs(spark, data_dir).detail())
+
+
+def late_reported_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many work items of each month first appeared in the extract of a later one."""
+    return stewardship.late_reported_items(Inputs(spark, data_dir).read("incidents"))
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return reconciliation.plant_traffic(inputs.read("incidents"), inputs.scope())

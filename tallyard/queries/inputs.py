@@ -10,8 +10,7 @@ from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.enrichment import categorize
 from tallyard.operators.work_items import current_items
 from tallyard.runtime import distinct_labels
-from tallyard.sources.tables import TABLE_SCHEMAS, DataFolder
-from tallyard.streaming.arrivals import backfill
+from tallyard.sources.tables import DataFolder
 
 
 class Inputs(DataFolder):
@@ -41,10 +40,6 @@ class Inputs(DataFolder):
         """The current version of each work item that is no lock message."""
         return current_items(self.read("incidents"), self.taxonomy())
 
-    def stream(self, name: str) -> DataFrame:
-        """The named table as a stream of several batches."""
-        return backfill(self.spark, self.path(name), TABLE_SCHEMAS[name])
-
     def month_batches(self, name: str, batches: int) -> dict[str, DataFrame]:
         """The whole named table as runs of consecutive months, oldest first, by their range."""
         table = self.read(name)

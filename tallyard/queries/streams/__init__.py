@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.queries.inputs import Inputs
 from tallyard.storage.scratch import scratch_folder
+from tallyard.streaming.arrivals import backfill
 from tallyard.streaming.lock_bursts import LockBurstStream
 from tallyard.streaming.open_items import OpenItemStream
 from tallyard.streaming.rows import DetailStream, DistinctRowStream
@@ -15,50 +16,50 @@ def stream_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table, appended to as incidents arrive."""
     inputs = Inputs(spark, data_dir)
     job = DetailStream(spark, scratch_folder(spark, "detail"), inputs.scope())
-    return job.catch_up(inputs.stream("incidents"))
+    return backfill(job, inputs.path("incidents"))
 
 
 def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct incident row, passed on the first time it arrives."""
     job = DistinctRowStream(spark, scratch_folder(spark, "distinct-rows"))
-    return job.catch_up(Inputs(spark, data_dir).stream("incidents"))
+    return backfill(job, Inputs(spark, data_dir).path("incidents"))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per start day and category, corrected whenever late rows come."""
     inputs = Inputs(spark, data_dir)
     job = DailyCountStream(spark, scratch_folder(spark, "daily-counts"), inputs.taxonomy())
-    return job.catch_up(inputs.stream("incidents"))
+    return backfill(job, inputs.path("incidents"))
 
 
 def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the quantity not goods-issued."""
     inputs = Inputs(spark, data_dir)
     job = InventoryStream(spark, scratch_folder(spark, "inventory-totals"), inputs.scope())
-    return job.catch_up(inputs.stream("incidents"))
+    return backfill(job, inputs.path("incidents"))
 
 
 def stream_issue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's category percentages, published after every batch."""
     inputs = Inputs(spark, data_dir)
     job = IssueMixStream(spark, scratch_folder(spark, "issue-mix"), inputs.scope())
-    return job.catch_up(inputs.stream("incidents"))
+    return backfill(job, inputs.path("incidents"))
 
 
 def stream_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's open work items, as later extracts close or reassign them."""
     inputs = Inputs(spark, data_dir)
     job = OpenItemStream(spark, scratch_folder(spark, "open-items"), inputs.taxonomy())
-    return job.catch_up(inputs.stream("incidents"))
+    return backfill(job, inputs.path("incidents"))
 
 
 def stream_lock_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of lock messages per plant, merged as late messages close the gaps between them."""
     job = LockBurstStream(spark, scratch_folder(spark, "lock-bursts"))
-    return job.catch_up(Inputs(spark, data_dir).stream("incidents"))
+    return backfill(job, Inputs(spark, data_dir).path("incidents"))
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly tally of workbooks, each loaded exactly once as it arrives."""
     job = WorkbookStream(spark, scratch_folder(spark, "workbook-intake"))
-    return job.catch_up(Inputs(spark, data_dir).stream("incident_workbooks"))
+    return backfill(job, Inputs(spark, data_dir).path("incident_workbooks"))

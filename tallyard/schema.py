@@ -119,6 +119,11 @@ PLANT_WORKBOOKS = _table(
 )
 
 
+def narrowed(schema: StructType, *names: str) -> StructType:
+    """The named columns of a schema."""
+    return StructType([schema[name] for name in names])
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """The schema itself, or the one that a DDL string declares."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -51,6 +51,8 @@ def conform(
     unless it is ``required``: then a ``ValueError`` names it.
     """
     headers = table.columns
+    if table.dtypes[: len(sheet)] == [(c.name, c.data_type.simpleString()) for c in sheet]:
+        return table
     places = dict(zip(sheet, range(len(headers)))) if by_position else _places(headers, sheet)
     absent = [column for column in sheet if column not in places]
     if lacking := [column.name for column in absent if column.name in set(required)]:

@@ -17,6 +17,9 @@ from tallyard.operators.cleaning import drop_phrase_rows, normalize_column
 from tallyard.schema import INCIDENT_SHEET, SHEET_HEADERS, SHEET_NAMES, TEXT_POSITION
 from tallyard.sources.conform import absent_headers, typed_cells
 
+# A layout takes about 200 bytes. Beyond this many, records are shuffled to meet theirs.
+MAX_BROADCAST_LAYOUTS = 200_000
+
 _RECORD_KEY = ("file_id", "record_no")
 _TIMESTAMPS = {"start_ts": "start_date", "ticket_ts": "ticket_date", "end_ts": "end_date"}
 
@@ -157,13 +160,18 @@ def _split(records: DataFrame, layouts: DataFrame) -> DataFrame:
     ]
     return (
         records.where(F.col("record_no") > 1)
-        .join(layouts, "file_id", "left")
+        .join(F.broadcast(layouts) if _has_few_files(records) else layouts, "file_id", "left")
         .withColumn("fields", computed_once(split_record("record_text")))
         .withColumn("rejection", rejection)
         .selectExpr("*", *texts)
     )
 
 
+def _has_few_files(records: DataFrame) -> bool:
+    """Count the headers. The planner cannot tell how few they are, and would shuffle all text."""
+    return records.where(F.col("record_no") == 1).count() <= MAX_BROADCAST_LAYOUTS
+
+
 def _accepted(records: DataFrame, layouts: DataFrame) -> DataFrame:
     return _split(records, layouts).where(F.col("rejection").isNull())
 

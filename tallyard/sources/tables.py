@@ -1,4 +1,4 @@
-"""Parquet inputs: a folder in the library's own layout, or single tables from elsewhere."""
+"""Stored inputs: a folder in the library's own layout, or single tables from elsewhere."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -60,8 +60,11 @@ def read_incidents(
 
 
 def read_plants(spark: SparkSession, path: str) -> DataFrame:
-    """The plant lookup, checked likewise. Only the plant itself is required."""
-    table = spark.read.parquet(path)
+    """The plant lookup, from Parquet or a ``.csv`` file. Only the plant itself is required."""
+    if path.lower().endswith(".csv"):
+        table = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    else:
+        table = spark.read.parquet(path)
     return conform(table, schema.PLANT_SHEET, required=["plant"], role=f"plants at {path}")
 
 

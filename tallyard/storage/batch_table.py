@@ -38,7 +38,7 @@ class BatchTable:
         partition: ColumnOrName | None = None,
     ):
         self._spark = spark
-        self._schema = as_schema(schema)
+        self._schema = as_schema(schema).toNullable()
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
         self._label = F.lit(_UNLABELLED)
@@ -79,7 +79,7 @@ class BatchTable:
             if label not in replacing
         }
         update = uuid4().hex
-        labelled = rows.select(*self._schema.names, self._label.alias(_PARTITION))
+        labelled = rows.to(self._schema).withColumn(_PARTITION, self._label)
         labelled.write.parquet(f"{self._data.path}/{update}", partitionBy=_PARTITION)
         for name in self._partition_folders(update):
             folders[f"{update}/{name}"] = unquote(name.partition("=")[2])

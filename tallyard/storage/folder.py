@@ -12,7 +12,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -25,8 +27,11 @@ class Folder:
         if not self.exists(subfolder):
             return []
         entries = self._files.listStatus(self._entry(subfolder))
-        listed = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in listed if not name.startswith("."))
+        # Fetched as one text, because a call into the JVM per entry is slow for a large folder.
+        paths = self._hadoop.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        listed = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in listed if name and not name.startswith("."))
 
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the files, as ``DataFrame.inputFiles`` lists them, lies in the folder."""

@@ -30,6 +30,7 @@ _CSV_ROWS_PER_FILE = 1_000_000
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # What Spark leaves in a table's folder: data files, markers and partition folders.
 _TABLE_ENTRY = re.compile(r"part-|_|[^=]+=")
@@ -62,6 +63,7 @@ def write_table(
     file_format: str = "parquet",
     headers: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Store a table in place of its earlier version and return it as read back.
 
@@ -77,6 +79,8 @@ def write_table(
     writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     partitions = [headers.get(name, name) for name in partition_by]
     writer.format(file_format).partitionBy(*partitions).save(path)
     return read_table(spark, path, stored.schema, file_format).toDF(*table.columns)
@@ -122,13 +126,14 @@ def write_periods(
     if untouched:
         no_rows = small_table(spark, [], table.drop(column).schema)
         write_tables(dict.fromkeys(untouched, no_rows), path)
-    return read_table(spark, path, table.schema).where(listed)
+    stored = read_table(spark, path, table.schema)
+    return (stored.fillna({column: ""}) if "" in periods else stored).where(listed)
 
 
 def partition_name(column: str, value: str) -> str:
     """The name of the folder in which Spark stores one partition."""
     encoded = _ENCODED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
-    return f"{column}={encoded}"
+    return f"{column}={encoded or _EMPTY_PARTITION_VALUE}"
 
 
 def _check_replaceable(folder: Folder, table: DataFrame) -> None:

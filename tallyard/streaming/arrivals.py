@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 from tallyard.schema import INCIDENTS
 from tallyard.sources.workbooks import WORKBOOK_FILES, as_workbooks
-from tallyard.storage.scratch import scratch_folder
+from tallyard.storage.folder import Folder
+from tallyard.storage.tables import read_table, write_table
+from tallyard.streaming.job import StreamJob
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_COPIED_BATCH = 4
+_COPIED = "_copied"
 
 
 def arriving_files(
@@ -35,19 +38,24 @@ def arriving_workbooks(
     return as_workbooks(reader.load(folder, "binaryFile", **WORKBOOK_FILES))
 
 
-def backfill(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about so many batches, each of which is a point to resume from.
+def backfill(job: StreamJob, path: str, batches: int = 3) -> DataFrame:
+    """Feed a stored table to a job in about so many batches, and return the job's result.
 
-    Streams advance by whole files. A table with too few is first copied into smaller ones.
+    Called again after a stop, it goes on from the last finished batch. Streams advance by whole
+    files, so a table with too few is first copied into smaller ones, once, in the job's folder.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path = f"{scratch_folder(spark, 'backfill')}/files"
-        rows_per_file = ceil(table.count() / (batches * _FILES_PER_COPIED_BATCH))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return arriving_files(spark, path, schema, ceil(files / batches))
+    spark, schema = job.spark, job.input_schema
+    table = read_table(spark, path, schema)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = f"{job.path}/backfill"
+        copy = Folder(spark, path)
+        if not copy.exists(_COPIED):
+            rows_per_file = ceil(table.count() / (batches * _FILES_PER_COPIED_BATCH))
+            write_table(table, path, rows_per_file=rows_per_file)
+            copy.create_text(_COPIED)
+        table = read_table(spark, path, schema)
+    files_per_batch = ceil(len(table.inputFiles()) / batches)
+    return job.catch_up(arriving_files(spark, path, schema, files_per_batch))
 
 
 def _reader(

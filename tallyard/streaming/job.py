@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyard.runtime import cached
+from tallyard.runtime import cached, small_table
+from tallyard.schema import INCIDENTS
 from tallyard.storage.scratch import is_local
+from tallyard.storage.tables import read_if_present
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
@@ -23,6 +25,9 @@ _STATE_ON_DISK = {
 class StreamJob(ABC):
     """A job that resumes where it stopped whenever it is started again on the same folder."""
 
+    # The columns that the job needs of its input.
+    input_schema = INCIDENTS
+
     # Whether the state grows with the input, and so belongs on disk instead of on the heap.
     large_state = False
 
@@ -58,6 +63,24 @@ class StreamJob(ABC):
         return settings
 
 
+class AppendingStreamJob(StreamJob):
+    """A job that only adds rows, to the table ``rows``. The file sink's log prevents doubles."""
+
+    partition_by: tuple[str, ...] = ()
+
+    @abstractmethod
+    def new_rows(self, stream: DataFrame) -> DataFrame:
+        """The stream of rows to append."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.new_rows(stream).writeStream.format("parquet")
+        return writer.partitionBy(*self.partition_by).option("path", f"{self.path}/rows")
+
+    def read(self) -> DataFrame:
+        schema = self.new_rows(small_table(self.spark, [], self.input_schema)).schema
+        return read_if_present(self.spark, f"{self.path}/rows", schema)
+
+
 class MergingStreamJob(StreamJob):
     """A job that applies each micro-batch to stored tables.
 

@@ -7,6 +7,7 @@ from tallyard.functions.dates import SECONDS_PER_DAY, second_to_timestamp, seria
 from tallyard.functions.numbers import plant_number
 from tallyard.functions.text import is_lock_message
 from tallyard.runtime import cached
+from tallyard.schema import INCIDENTS, narrowed
 from tallyard.storage.batch_table import BatchTable
 from tallyard.streaming.job import MergingStreamJob
 
@@ -23,6 +24,8 @@ class LockBurstStream(MergingStreamJob):
     one span per slot, and only those that a batch touches are counted again.
     """
 
+    input_schema = narrowed(INCIDENTS, "plant", "work_item_text", "id", "start_date")
+
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
         super().__init__(spark, path)
         self._gap = gap_seconds

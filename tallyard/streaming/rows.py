@@ -1,57 +1,50 @@
 """Streams that pass rows on: the detail table, and incidents without their repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType
 
+from tallyard.operators.batches import map_batches
 from tallyard.operators.detail import Scope, report_detail
-from tallyard.runtime import small_table
-from tallyard.schema import INCIDENTS, SHEET_NAMES
-from tallyard.storage.batch_table import BatchTable
-from tallyard.storage.tables import read_if_present
-from tallyard.streaming.job import MergingStreamJob, StreamJob
+from tallyard.schema import INCIDENTS, SHEET_NAMES, narrowed
+from tallyard.streaming.job import AppendingStreamJob
 
 
-class DetailStream(StreamJob):
-    """Appends detail rows to a table by month. The file sink's own log prevents doubled rows."""
+class DetailStream(AppendingStreamJob):
+    """Cleans, enriches and categorises incidents, and appends them to the detail table by month."""
+
+    partition_by = ("report_month",)
 
     def __init__(self, spark: SparkSession, path: str, scope: Scope):
         super().__init__(spark, path)
         self._scope = scope
-        self._table = f"{path}/detail"
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = report_detail(stream, self._scope).writeStream
-        return writer.format("parquet").partitionBy("report_month").option("path", self._table)
 
-    def read(self) -> DataFrame:
-        schema = report_detail(small_table(self.spark, [], INCIDENTS), self._scope).schema
-        return read_if_present(self.spark, self._table, schema)
+    def new_rows(self, stream: DataFrame) -> DataFrame:
+        return report_detail(stream, self._scope)
 
 
-class DistinctRowStream(MergingStreamJob):
+class DistinctRowStream(AppendingStreamJob):
     """Appends each distinct sheet row once, however much later extracts repeat it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds the copies
-    before the shuffle, and a row is new while the first batch that held it is also the last.
+    The state keeps a SHA-256 digest per row instead of the row. ``dropDuplicates`` alone would send
+    every copy of a row to one task, so neighbouring copies are folded before the shuffle.
     """
 
+    input_schema = narrowed(INCIDENTS, *SHEET_NAMES)
     large_state = True
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        schema = StructType([INCIDENTS[name] for name in SHEET_NAMES])
-        self._rows = BatchTable(spark, f"{path}/rows", schema)
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the batch's own timestamp, which is logged and kept on a restart.
-        stamped = stream.withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return stamped.groupBy(*SHEET_NAMES).agg(is_new.alias("is_new")).where("is_new")
-
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        self._rows.append(changes, batch)
-
-    def read(self) -> DataFrame:
-        return self._rows.read()
+    def new_rows(self, stream: DataFrame) -> DataFrame:
+        digested = stream.select(*SHEET_NAMES, self._digest().alias("digest"))
+        folded = map_batches(digested, lambda batch: batch.drop_duplicates("digest"))
+        return folded.dropDuplicates(["digest"]).drop("digest")
+
+    def _digest(self) -> Column:
+        # JSON names and quotes every value, so no two rows share a text. Adding 0.0 evens out -0.0.
+        values = [
+            (F.col(field.name) + 0.0).alias(field.name)
+            if isinstance(field.dataType, DoubleType)
+            else field.name
+            for field in self.input_schema
+        ]
+        text = F.to_json(F.struct(*values), {"ignoreNullFields": "true"})
+        return F.unhex(F.sha2(text, 256))

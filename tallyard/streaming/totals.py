@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import serial_to_date
 from tallyard.operators.cleaning import without_lock_messages
-from tallyard.operators.detail import Scope, report_detail
+from tallyard.operators.detail import DETAIL_INPUTS, Scope, report_detail
 from tallyard.operators.enrichment import Taxonomy, categorize, is_completed
 from tallyard.operators.inventory import inventory_rows, unit_totals
 from tallyard.operators.summaries import incident_counts, mix_from_counts
 from tallyard.rules import MIX_CATEGORIES, TAXONOMY
+from tallyard.schema import INCIDENTS, narrowed
 from tallyard.storage.batch_table import BatchTable
 from tallyard.streaming.job import MergingStreamJob
 
@@ -26,6 +27,10 @@ _ISSUE_MIX = ", ".join(f"{name.lower()} string" for name in ("agent", *MIX_CATEG
 class DailyCountStream(MergingStreamJob):
     """Counts incidents per start day and category, correcting past days when late rows come."""
 
+    input_schema = narrowed(
+        INCIDENTS, "task_text", "work_item_text", "start_date", "object_type", "extracted_at"
+    )
+
     def __init__(
         self, spark: SparkSession, path: str, taxonomy: Taxonomy = TAXONOMY, late_days: int = 45
     ):
@@ -58,6 +63,8 @@ class DailyCountStream(MergingStreamJob):
 class InventoryStream(MergingStreamJob):
     """Sums the quantity not goods-issued per region, plant, unit, task and agent."""
 
+    input_schema = narrowed(INCIDENTS, *DETAIL_INPUTS, "delivery_quantity", "unit")
+
     def __init__(self, spark: SparkSession, path: str, scope: Scope):
         super().__init__(spark, path)
         self._scope = scope
@@ -76,6 +83,8 @@ class InventoryStream(MergingStreamJob):
 class IssueMixStream(MergingStreamJob):
     """Publishes each agent's category percentages after every batch."""
 
+    input_schema = narrowed(INCIDENTS, *DETAIL_INPUTS, "id")
+
     # One new incident shifts all of an agent's shares, so unchanged counts are needed too.
     output_mode = "complete"
 

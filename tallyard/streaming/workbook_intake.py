@@ -20,6 +20,8 @@ _COUNTS = ("workbooks", "rejected_workbooks", "loaded_rows", "lock_rows")
 class WorkbookStream(StreamJob):
     """Appends the typed rows, logs every file's outcome and adds each batch to the tally."""
 
+    input_schema = INCIDENT_WORKBOOKS
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         nothing = decode_incident_workbooks(small_table(spark, [], INCIDENT_WORKBOOKS))

@@ -1,6 +1,8 @@
 """Compare Spark results with DuckDB's and with expected rows, in any row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,13 @@ def assert_matches_statement(table: DataFrame, name: str, data_dir: str) -> None
     assert_rows(table, expected)
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     """Exact values decide first, so that rounding noise cannot change the order."""
     exact = [(0, "") if v is None or isinstance(v, float) else (1, v) for v in row]

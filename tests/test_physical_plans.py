@@ -1,25 +1,17 @@
 """The properties of the plans on which scaling depends."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from tallyard.operators.enrichment import enrich_with_plants
 from tallyard.queries import lifecycle, reports
 from tallyard.queries.catalog import all_queries
-from tests.support.compare import assert_matches_statement
+from tests.support.compare import assert_matches_statement, plan_of
 
 REPORTS = [query for query in all_queries().values() if query.__module__ == reports.__name__]
 
 
-def plan_of(table) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("query", REPORTS)
 def test_a_report_is_one_lazy_scan_inside_the_jvm(spark, sample_dir, query):
     context = spark.sparkContext

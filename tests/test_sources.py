@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyard.plans.intake import load_csv_extracts
+from tallyard.queries import extracts
 from tallyard.runtime import small_table
 from tallyard.schema import INCIDENTS, SHEET_HEADERS, SHEET_NAMES, TEAM_AGENTS
 from tallyard.sources.conform import conform
 from tallyard.sources.csv_extracts import scan_incidents
 from tallyard.sources.csv_files import read_csv_files
 from tallyard.sources.tables import read_checked, read_incidents, read_plants
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import assert_matches_statement, assert_rows, plan_of, rows
 from tests.support.example import INCIDENT_ROWS
 from tests.support.tables import table
 
@@ -97,6 +98,14 @@ def test_csv_files_load_with_their_rejects_set_aside(spark, tmp_path, output):
     assert rows(scan_incidents(files, records), "extras") == [([],), ([],), (["Note=n"],)]
 
 
+def test_many_files_are_parsed_without_any_broadcast(spark, configure, monkeypatch, odd_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("tallyard.sources.csv_extracts.MAX_BROADCAST_LAYOUTS", 3)
+    dates = extracts.parse_dates(spark, odd_dir)
+    assert "Broadcast" not in plan_of(dates)
+    assert_matches_statement(dates, "parse_dates", odd_dir)
+
+
 def records_read_in_order(lines):
     """Brute force: from each line take the fewest lines that make a record, else the line alone."""
     valid = re.compile(r'(,("([^"]|"")*"|[^",\n]*))+')

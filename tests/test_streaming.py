@@ -2,12 +2,14 @@
 
 import os
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tallyard.queries.inputs import Inputs
 from tallyard.storage.folder import Folder
-from tallyard.streaming.arrivals import arriving_files, arriving_workbooks
+from tallyard.streaming.arrivals import arriving_files, arriving_workbooks, backfill
+from tallyard.streaming.job import AppendingStreamJob
 from tallyard.streaming.lock_bursts import LockBurstStream
 from tallyard.streaming.open_items import OpenItemStream
 from tallyard.streaming.rows import DetailStream, DistinctRowStream
@@ -43,22 +45,42 @@ def test_a_restarted_job_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_path
     run()
     long_ago = (0, 0)
     os.utime(write_file(inbox / "second.parquet", incidents[1::2]), long_ago)
-    if kind is not DetailStream:
-        # One table has taken the batch, but Spark does not know and will deliver it again.
+    # A table takes the batch, but Spark has no record of that and will deliver it again.
+    if issubclass(kind, AppendingStreamJob):
+        run()
+        for name in ("1", ".1.crc"):
+            Path(output, "checkpoint/commits", name).unlink(missing_ok=True)
+    else:
         with stopping_after(Folder, "create_text"):
             run()
     run()
     assert_matches_statement(run(), name, odd_dir)
 
 
-def test_a_backfill_runs_in_several_batches_and_leaves_the_session_alone(spark, odd_dir, output):
-    settings = spark.conf.getAll
-    query = DistinctRowStream(spark, output).start(Inputs(spark, odd_dir).stream("incidents"))
-    query.awaitTermination()
-    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+def test_a_backfill_resumes_by_batch_and_leaves_the_session_alone(spark, odd_dir, output):
+    settings, inputs = spark.conf.getAll, Inputs(spark, odd_dir)
+    job = OpenItemStream(spark, output, inputs.taxonomy())
+    with stopping_at(OpenItemStream, "apply", lambda _job, _changes, batch: batch == "1"):
+        backfill(job, inputs.path("incidents"))
+    assert not job.read().isEmpty()
+    assert_matches_statement(backfill(job, inputs.path("incidents")), "stream_open_items", odd_dir)
+    assert Folder(spark, output).names("checkpoint/commits") == ["0", "1", "2"]
     assert spark.conf.getAll == settings
 
 
+def test_rows_are_the_same_only_if_every_column_is(spark, tmp_path, output):
+    distinct = [
+        incident(ticket="a", unit=None),
+        incident(ticket=None, unit="a"),
+        incident(ticket="a", unit=""),
+        incident(ticket='a","unit":"'),
+        incident(delivery_quantity=0.0),
+    ]
+    write_file(tmp_path / "inbox" / "rows.parquet", [*distinct, incident(delivery_quantity=-0.0)])
+    kept = DistinctRowStream(spark, output).catch_up(arriving_files(spark, str(tmp_path / "inbox")))
+    assert kept.count() == len(distinct)
+
+
 def test_a_late_lock_message_joins_two_bursts(spark, tmp_path, output):
     job, numbers = LockBurstStream(spark, output), count()
 
