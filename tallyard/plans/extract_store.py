@@ -27,10 +27,15 @@ class ExtractStore:
 
     Rows are committed before the log. If a run stops in between, the next one loads the same
     deliveries again, and they replace their own rows.
+
+    A correction rewrites the one folder that holds its earlier version. Each load makes a folder
+    per month and bucket of file names, so more ``buckets`` make corrections of large loads cheaper.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rows = BatchTable(spark, f"{path}/rows", _ROWS, "report_month")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets))
+        partition = F.concat_ws(".", "report_month", bucket)
+        self._rows = BatchTable(spark, f"{path}/rows", _ROWS, partition)
         self._log = BatchTable(spark, f"{path}/deliveries", _LOG)
 
     def load(self, files: DataFrame, records: DataFrame) -> None:
@@ -42,9 +47,11 @@ class ExtractStore:
         winners = fresh.where(F.col("status") == LOADED)
         their_records = records.join(winners, "file_id", "left_semi")
         added = scan_incidents(winners, their_records, ["file_name", "report_month"])
-        months = self._rows.partitions_of(self._rows.read().join(winners, "file_name", "left_semi"))
-        kept = self._rows.read(months).join(winners, "file_name", "left_anti")
-        self._rows.append(kept.unionByName(added.drop("extras")), replacing=months)
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return stored.join(winners, "file_name", "left_anti").unionByName(added.drop("extras"))
+
+        self._rows.merge(winners.select("file_name"), corrected)
         self._log.replace(deliveries)
 
     def read(self) -> DataFrame:

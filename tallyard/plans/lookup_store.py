@@ -21,7 +21,7 @@ class LookupStore:
 
         A copy takes the place of any that was saved in the same month.
         """
-        self._copies.append(snapshots, replacing=self._copies.partitions_of(snapshots))
+        self._copies.replace(snapshots, partitions=self._copies.partitions_of(snapshots))
         self._history.replace(assignment_history(self._copies.read()))
 
     def read(self) -> DataFrame:

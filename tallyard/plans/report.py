@@ -47,34 +47,40 @@ def run_report(
 
 
 def export_report(
-    incidents: DataFrame,
-    scope: Scope,
-    output: str,
-    *,
-    file_format: str = "parquet",
-    display_headers: bool = False,
+    incidents: DataFrame, scope: Scope, output: str, **options
 ) -> dict[str, DataFrame]:
-    """Write the report in place of any earlier one, and return its tables as read back."""
-    spark = incidents.sparkSession
-    detail = report_detail(incidents, scope)
-    headers = DISPLAY_HEADERS if display_headers else None
-    write = partial(write_tables, folder=output, file_format=file_format, headers=headers)
-
-    def write_report() -> dict[str, DataFrame]:
-        # The other tables read the stored detail: it is computed once and survives lost executors.
-        if file_format == "parquet":
-            stored = write({DETAIL: detail})
-            return stored | write(derived_tables(stored[DETAIL]))
-        columnar = materialize(detail)
-        return write({DETAIL: columnar, **derived_tables(columnar)})
+    """Write the report in place of any earlier one, and return its tables as read back.
 
+    The options are those of ``write_report_tables``.
+    """
+    spark, detail = incidents.sparkSession, report_detail(incidents, scope)
     withdraw_manifest(spark, output)
-    audit = partial(_write_audit, incidents, scope, f"{output}/{AUDIT}")
-    tables = run_together(spark, {"report": write_report, "audit": audit})["report"]
+    steps = {
+        "tables": partial(write_report_tables, detail, output, **options),
+        "audit": partial(_write_audit, incidents, scope, f"{output}/{AUDIT}"),
+    }
+    tables = run_together(spark, steps)["tables"]
     write_table(count_rows(tables), f"{output}/{MANIFEST}")
     return tables
 
 
+def write_report_tables(
+    detail: DataFrame, output: str, *, file_format: str = "parquet", display_headers: bool = False
+) -> dict[str, DataFrame]:
+    """Write the seven tables of a prepared detail, and return them as read back.
+
+    The detail is stored first and the others read it from there, so it is computed only once, even
+    if executors are lost.
+    """
+    headers = DISPLAY_HEADERS if display_headers else None
+    write = partial(write_tables, folder=output, file_format=file_format, headers=headers)
+    if file_format == "parquet":
+        stored = write({DETAIL: detail})
+        return stored | write(derived_tables(stored[DETAIL]))
+    columnar = materialize(detail)
+    return write({DETAIL: columnar, **derived_tables(columnar)})
+
+
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The tables of a report with their row counts; no rows unless the report is finished."""
     return read_if_present(spark, f"{output}/{MANIFEST}", MANIFEST_SCHEMA)

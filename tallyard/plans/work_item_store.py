@@ -15,8 +15,8 @@ class WorkItemStore:
     """Merges extracts by id. The result is the same for any batching, order or replay.
 
     Finished items are stored by month, and open ones in a partition of their own. A batch rewrites
-    only the partitions that hold one of its ids. As it is the open items that extracts repeat, that
-    is usually just the small one.
+    only the folders that hold one of its ids. As it is the open items that extracts repeat, that is
+    usually just the small one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,8 +28,12 @@ class WorkItemStore:
     def merge(self, incidents: DataFrame, batch: str) -> None:
         """Insert new ids, update known ones and set rows without an id aside, once per batch."""
         rows = incidents.select(*INCIDENTS.names)
+
+        def latest(stored: DataFrame) -> DataFrame:
+            return current_rows(stored.unionByName(rows))
+
         steps = {
-            "items": partial(self._merge_items, rows, batch),
+            "items": partial(self._items.merge, rows.select("id").distinct(), latest, batch),
             "without_id": partial(self._without_id.append, rows.where(F.col("id").isNull()), batch),
         }
         run_together(self._spark, steps)
@@ -41,11 +45,3 @@ class WorkItemStore:
     def rows_without_id(self) -> DataFrame:
         """The rows that could not enter the table."""
         return self._without_id.read()
-
-    def _merge_items(self, rows: DataFrame, batch: str) -> None:
-        if self._items.has_batch(batch):
-            return
-        known = self._items.read().join(rows.select("id").distinct(), "id", "left_semi")
-        touched = self._items.partitions_of(known)
-        merged = current_rows(self._items.read(touched).unionByName(rows))
-        self._items.append(merged, batch, replacing=touched)

@@ -1,12 +1,12 @@
 """A Parquet table that batches update all at once or not at all.
 
 Spark cannot overwrite a folder that it is reading, and a write that stops halfway must not damage
-the table. So each update goes to a new folder, and takes effect when a small commit file lists the
+the table. So each update goes to new folders, and takes effect when a small commit file lists the
 folders that now make up the table. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.functions import ColumnOrName, as_column
 from tallyard.runtime import distinct_labels, small_table
-from tallyard.schema import as_schema
+from tallyard.schema import as_schema, require_columns
 from tallyard.storage.folder import Folder
 
 _PARTITION = "partition"
@@ -24,7 +24,7 @@ _UNLABELLED = "all"
 
 
 class BatchTable:
-    """A stored table, split by the value of ``partition`` so that updates rewrite only a part.
+    """A stored table with one folder per update and value of ``partition``.
 
     Updates may carry a batch name. One whose name is already committed is skipped, which makes
     replays and restarts harmless.
@@ -48,70 +48,84 @@ class BatchTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of those listed."""
-        paths = [
-            f"{self._data.path}/{folder}"
-            for folder, label in self._current_folders().items()
-            if partitions is None or label in partitions
-        ]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read(self._folders(partitions))
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether an update of that name has been committed."""
-        committed = (unquote(name.partition("-")[2]) for name in self._commits.names())
-        return bool(batch) and batch in committed
+        if not batch:
+            return False
+        return any(unquote(name.partition("-")[2]) == batch for name in self._commits.names())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the rows belong."""
         return distinct_labels(rows, self._label)
 
-    def append(
-        self, rows: DataFrame, batch: str | None = None, *, replacing: Collection[str] = ()
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows."""
+        if not self.has_batch(batch):
+            self._commit(rows, [], batch)
+
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Put rows in the place of all partitions or of those listed, from which they may stem."""
+        if not self.has_batch(batch):
+            self._commit(rows, self._folders(partitions), batch)
+
+    def merge(
+        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
-        """Add rows and, in the same step, drop the earlier rows of the partitions ``replacing``."""
-        if self.has_batch(batch):
-            return
-        number = len(self._commits.names())
-        folders = {
-            folder: label
-            for folder, label in self._current_folders().items()
-            if label not in replacing
-        }
+        """Replace the rows of just the folders that hold any of the keys by ``rewrite(rows)``."""
+        if not self.has_batch(batch):
+            touched = self._folders_holding(keys)
+            self._commit(rewrite(self._read(touched)), touched, batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+        """Insert or replace rows by their non-null keys."""
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(keys), "left_anti").unionByName(rows).hint("rebalance")
+
+        self.merge(rows.select(*keys), rewrite, batch)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or unfinished updates, which a retention job may clear when idle."""
+        written = {folder for update in self._data.names() for folder in self._folders_of(update)}
+        return [f"{self._data.path}/{folder}" for folder in sorted(written - set(self._folders()))]
+
+    def _commit(self, rows: DataFrame, dropped: Collection[str], batch: str | None) -> None:
+        require_columns(rows, self._schema.names, f"rows for {self._data.path}")
+        number, kept = len(self._commits.names()), set(self._folders()) - set(dropped)
         update = uuid4().hex
         labelled = rows.to(self._schema).withColumn(_PARTITION, self._label)
         labelled.write.parquet(f"{self._data.path}/{update}", partitionBy=_PARTITION)
-        for name in self._partition_folders(update):
-            folders[f"{update}/{name}"] = unquote(name.partition("=")[2])
+        folders = sorted(kept.union(self._folders_of(update)))
         if len(self._commits.names()) != number:
             raise RuntimeError(f"{self._commits.path} was changed by another run")
         self._commits.create_text(f"{number:010d}-{quote(batch or '', '')}", json.dumps(folders))
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole content. They may be derived from the present content."""
-        self.append(rows, batch, replacing=set(self._current_folders().values()))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-        """Insert or replace rows by their non-null keys, on which the partition must depend."""
-        touched = self.partitions_of(rows)
-        kept = self.read(touched).join(rows, list(keys), "left_anti")
-        merged = kept.unionByName(rows).withColumn(_PARTITION, self._label)
-        self.append(merged.hint("rebalance", _PARTITION), batch, replacing=touched)
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished updates, which a retention job may clear when idle."""
-        written = (
-            f"{update}/{name}"
-            for update in self._data.names()
-            for name in self._partition_folders(update)
-        )
-        current = self._current_folders()
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in current]
-
-    def _current_folders(self) -> dict[str, str]:
-        """The partition label of every folder in the latest commit."""
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders in the latest commit, of all partitions or of those listed."""
         commits = self._commits.names()
-        return json.loads(self._commits.read_text(commits[-1])) if commits else {}
-
-    def _partition_folders(self, update: str) -> list[str]:
-        return [name for name in self._data.names(update) if name.startswith(f"{_PARTITION}=")]
+        folders = json.loads(self._commits.read_text(commits[-1])) if commits else []
+        if partitions is None:
+            return folders
+        return [folder for folder in folders if unquote(folder.partition("=")[2]) in partitions]
+
+    def _folders_holding(self, keys: DataFrame) -> list[str]:
+        if not (folders := self._folders()):
+            return []
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        stored = self._read(folders).select(*keys.columns, folder.alias("_folder"))
+        matches = stored.join(keys, keys.columns, "left_semi")
+        return [unquote(uri) for uri in distinct_labels(matches, "_folder", bound=len(folders))]
+
+    def _folders_of(self, update: str) -> list[str]:
+        names = self._data.names(update)
+        return [f"{update}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]

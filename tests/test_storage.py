@@ -83,10 +83,10 @@ def test_batches_are_applied_once_and_touch_only_their_partitions(spark, output)
     stored = BatchTable(spark, output, MONTHLY, "report_month")
     assert rows(stored.read()) == []
     for _ in range(2):
-        stored.append(monthly(spark, ("a", 1), ("b/%", 2), (None, 3), ("", 4)), "first batch/1")
+        stored.append(monthly(spark, ("a", 1), ("b/% é+", 2), (None, 3), ("", 4)), "first batch/1")
     files_of_a = stored.read(["a"]).inputFiles()
-    stored.upsert(monthly(spark, ("b/%", 5), ("c", 6)), ["report_month"], "second")
-    assert_rows(stored.read(), [("a", 1), ("b/%", 5), (None, 3), ("", 4), ("c", 6)])
+    stored.upsert(monthly(spark, ("b/% é+", 5), ("c", 6)), ["report_month"], "second")
+    assert_rows(stored.read(), [("a", 1), ("b/% é+", 5), (None, 3), ("", 4), ("c", 6)])
     assert stored.read(["a"]).inputFiles() == files_of_a
     assert len(stored.unused_folders()) == 1
 

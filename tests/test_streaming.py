@@ -48,8 +48,8 @@ def test_a_restarted_job_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_path
     # A table takes the batch, but Spark has no record of that and will deliver it again.
     if issubclass(kind, AppendingStreamJob):
         run()
-        for name in ("1", ".1.crc"):
-            Path(output, "checkpoint/commits", name).unlink(missing_ok=True)
+        for record in ("1", ".1.crc"):
+            Path(output, "checkpoint/commits", record).unlink(missing_ok=True)
     else:
         with stopping_after(Folder, "create_text"):
             run()

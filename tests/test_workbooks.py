@@ -2,8 +2,11 @@
 
 import io
 import random
+import re
 import zipfile
+from collections import defaultdict
 from datetime import datetime
+from html import unescape
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -144,6 +147,43 @@ def test_the_sample_audit_agrees_with_the_raw_files(spark, sample_dir):
     assert not audit
 
 
+def cells_by_search(content, sheet_name):
+    """Brute force: the cells of a simply written workbook, by row number and column letters."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    xml = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text(fragment, tag):
+        return unescape("".join(re.findall(f"<{tag}(?: [^>]*)?>(.*?)</{tag}>", fragment, re.S)))
+
+    relation = re.search(f'name="{sheet_name}"[^>]* r:id="(.*?)"', xml["xl/workbook.xml"])[1]
+    part = re.search(f'Id="{relation}"[^>]* Target="(.*?)"', xml["xl/_rels/workbook.xml.rels"])[1]
+    shared = xml.get("xl/sharedStrings.xml", "").split("<si>")[1:]
+    cells = defaultdict(dict)
+    pattern = r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")? ?>(.*?)</c>'
+    for letters, number, kind, body in re.findall(pattern, xml[f"xl/{part}"], re.S):
+        value = text(shared[int(text(body, "v"))] if kind == "s" else body, "[tv]")
+        if value and kind != "e":
+            cells[int(number)][letters] = value
+    return cells
+
+
+def test_every_sample_cell_lands_under_its_header(spark, sample_dir):
+    workbooks = Inputs(spark, sample_dir).read("incident_workbooks")
+    decoded = decode_incident_workbooks(workbooks)
+    accepted = workbooks.join(decoded.outcomes().where("status = 'ok'"), "workbook_id", "left_semi")
+    expected = []
+    for delivery in accepted.collect():
+        cells = cells_by_search(delivery.content, "DB")
+        header = cells.pop(1).items()
+        for number, row in cells.items():
+            named = {name: row.get(letters) for letters, name in reversed(header)}
+            others = [(name, row.get(at)) for at, name in header if name not in SHEET_HEADERS]
+            extras = [f"{name}={value}" for name, value in others if value]
+            expected.append((delivery.workbook_id, number, *map(named.get, SHEET_HEADERS), extras))
+    texts = decoded.entries.where("row_no IS NOT NULL")
+    assert_rows(texts.select("workbook_id", "row_no", *SHEET_NAMES, "extras"), expected)
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def ingested(request, spark):
     data_dir = request.getfixturevalue(request.param)
