@@ -48,7 +48,7 @@ def with_running_total(
         "running_total": F.col("running_total") + F.sum(amount).over(rows_so_far),
     }
     with_offsets = sliced.join(materialize(offsets), [_SLICE, *by])
-    return _one_task_per_slice(with_offsets).withColumns(running).drop(_SLICE)
+    return _one_task_per_slice(with_offsets, sliced).withColumns(running).drop(_SLICE)
 
 
 def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def with_next_row(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
         .withColumn("_borrowed", F.lit(True))
     )
     return (
-        _one_task_per_slice(sliced.unionByName(borrowed, allowMissingColumns=True))
+        _one_task_per_slice(sliced.unionByName(borrowed, allowMissingColumns=True), sliced)
         .withColumn("next", F.lead(whole_row).over(Window.partitionBy(_SLICE, *by).orderBy(*order)))
         .where(F.col("_borrowed").isNull())
         .drop(_SLICE, "_borrowed")
@@ -81,7 +81,6 @@ def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Hashing the slice numbers would give some tasks several slices and others none."""
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(tasks, _SLICE)
+def _one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Each slice is one stored file. Hashing their numbers would load the tasks unevenly."""
+    return rows.repartitionById(len(sliced.inputFiles()), _SLICE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES, narrowed
-from tallyard.sources.csv_extracts import scan_incidents
+from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.storage.batch_table import BatchTable
 from tallyard.storage.scratch import materialize
 
@@ -45,8 +45,8 @@ class ExtractStore:
         if fresh.isEmpty():
             return
         winners = fresh.where(F.col("status") == LOADED)
-        their_records = records.join(winners, "file_id", "left_semi")
-        added = scan_incidents(winners, their_records, ["file_name", "report_month"])
+        extracts = CsvExtracts(records.join(winners, "file_id", "left_semi"))
+        added = extracts.incidents(winners, ["file_name", "report_month"])
 
         def corrected(stored: DataFrame) -> DataFrame:
             return stored.join(winners, "file_name", "left_anti").unionByName(added.drop("extras"))

@@ -1,15 +1,14 @@
 """Load delivered CSV extracts and workbooks into typed tables, setting aside what is unusable."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.batches import append_by_name
 from tallyard.operators.cleaning import normalize_column
-from tallyard.runtime import cached, run_together
-from tallyard.sources import csv_extracts
+from tallyard.runtime import cached
+from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.sources.sheet_decoder import ACCEPTED
 from tallyard.sources.workbooks import (
     DecodedWorkbooks,
@@ -23,10 +22,11 @@ log = logging.getLogger(__name__)
 
 def load_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the accepted ``incidents``, the ``quarantine`` and the files' ``missing_headers``."""
+    extracts = CsvExtracts(records)
     tables = {
-        "incidents": csv_extracts.scan_incidents(files, records).drop("extras"),
-        "quarantine": csv_extracts.extract_faults(records),
-        "missing_headers": csv_extracts.incomplete_headers(files, records),
+        "incidents": extracts.incidents(files).drop("extras"),
+        "quarantine": extracts.faults(),
+        "missing_headers": extracts.incomplete_headers(files),
     }
     return write_tables(tables, output)
 
@@ -47,7 +47,7 @@ def union_extracts(
 ) -> DataFrame:
     """Store all CSV and workbook rows as one history by month, with repeats and extra columns."""
     sheets = decode_incident_workbooks(workbooks).rows("report_month")
-    sources = {"csv": csv_extracts.scan_incidents(files, records), "xlsx": normalize_column(sheets)}
+    sources = {"csv": CsvExtracts(records).incidents(files), "xlsx": normalize_column(sheets)}
     common_names = {"file_id": "source_id", "workbook_id": "source_id", "record_no": "row_no"}
     history = append_by_name(
         rows.withColumnsRenamed(common_names).select(F.lit(kind).alias("source_kind"), "*")
@@ -58,19 +58,12 @@ def union_extracts(
 
 def _store(decoded: DecodedWorkbooks, output: str, partition_by: list[str]) -> dict[str, DataFrame]:
     rows = decoded.rows(*partition_by).drop("extras")
-    writes = {
-        "rows": partial(write_table, rows, f"{output}/rows", partition_by=partition_by),
-        "workbooks": partial(_store_outcomes, decoded.outcomes(), f"{output}/workbooks"),
-    }
     with cached(decoded.entries):
-        return run_together(rows.sparkSession, writes)
-
-
-def _store_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
-    stored = write_table(outcomes, path)
-    rejected, incomplete = stored.agg(
+        stored_rows = write_table(rows, f"{output}/rows", partition_by=partition_by)
+        outcomes = write_table(decoded.outcomes(), f"{output}/workbooks")
+    rejected, incomplete = outcomes.agg(
         F.count_if(F.col("status") != ACCEPTED), F.count_if(F.size("missing_headers") > 0)
     ).first()
     if rejected or incomplete:
-        log.warning("%d workbooks rejected, %d lack headers; see %s", rejected, incomplete, path)
-    return stored
+        log.warning("%d workbooks rejected, %d lack headers; see %s", rejected, incomplete, output)
+    return {"rows": stored_rows, "workbooks": outcomes}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.plans import intake
 from tallyard.queries.inputs import Inputs
-from tallyard.sources import csv_extracts
+from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.sources.workbooks import decode_incident_workbooks
 from tallyard.storage.scratch import scratch_folder
 from tallyard.storage.tables import write_table
@@ -19,24 +19,25 @@ def scan_incidents(spark: SparkSession, data_dir: str, output: str | None = None
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every CSV extract, which headers are found, missing or extra."""
-    return csv_extracts.header_report(*_deliveries(spark, data_dir))
+    files, records = _deliveries(spark, data_dir)
+    return CsvExtracts(records).header_report(files)
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every rejected CSV record and unreadable value, stored so that branches can correct them."""
     output = output or scratch_folder(spark, "csv-intake")
-    faults = csv_extracts.extract_faults(Inputs(spark, data_dir).read("extract_records"))
+    faults = CsvExtracts(Inputs(spark, data_dir).read("extract_records")).faults()
     return write_table(faults, f"{output}/quarantine")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date fields of the CSV extracts as timestamps, from serials and text alike."""
-    return csv_extracts.parse_dates(Inputs(spark, data_dir).read("extract_records"))
+    return CsvExtracts(Inputs(spark, data_dir).read("extract_records")).dates()
 
 
 def resolve_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV messages that report no lock, found by position where their header was changed."""
-    return csv_extracts.unlocked_messages(Inputs(spark, data_dir).read("extract_records"))
+    return CsvExtracts(Inputs(spark, data_dir).read("extract_records")).unlocked_messages()
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ _PARSERS = {
 }
 
 
-def typed_cells(sheet: Sequence[SheetColumn]) -> dict[str, Column]:
+@cache
+def typed_cells(sheet: tuple[SheetColumn, ...]) -> dict[str, Column]:
     """The sheet's number and date columns, read from text under the same names; null if bad."""
     return {
         column.name: _PARSERS[column.kind](column.name)

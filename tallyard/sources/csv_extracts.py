@@ -1,11 +1,7 @@
-"""Read CSV extracts whose columns vary from file to file.
-
-The input is a table of records: ``file_id``, ``record_no`` from 1 and ``record_text``. Each file's
-header is reduced to a short layout that is joined to its records, so a large file is parsed by many
-tasks. Every data record is either accepted or rejected with a reason.
-"""
+"""Read CSV extracts whose columns vary from file to file."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,176 +12,182 @@ from tallyard.functions.dates import serial_to_timestamp, text_to_serial
 from tallyard.operators.cleaning import drop_phrase_rows, normalize_column
 from tallyard.schema import INCIDENT_SHEET, SHEET_HEADERS, SHEET_NAMES, TEXT_POSITION
 from tallyard.sources.conform import absent_headers, typed_cells
+from tallyard.storage.scratch import materialize
 
-# A layout takes about 200 bytes. Beyond this many, records are shuffled to meet theirs.
-MAX_BROADCAST_LAYOUTS = 200_000
+# Beyond this size of all layouts together, records are shuffled to meet theirs.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_LAYOUT = 250
 
 _RECORD_KEY = ("file_id", "record_no")
 _TIMESTAMPS = {"start_ts": "start_date", "ticket_ts": "ticket_date", "end_ts": "end_date"}
 
 
-def scan_incidents(
-    files: DataFrame, records: DataFrame, file_columns: Sequence[str] = ("report_month",)
-) -> DataFrame:
-    """The accepted records as typed incidents with normalised text.
+class CsvExtracts:
+    """Views of a table of records: ``file_id``, ``record_no`` from 1 and ``record_text``.
 
-    The ``file_columns`` come from ``files``, and are null for an unlisted file. ``extras`` keeps
-    the values under unexpected headers as ``header=value``.
+    The headers are picked out once. Each is reduced to a short layout that is joined to its file's
+    records, so a large file is parsed by many tasks. Every data record is either accepted or
+    rejected with a reason.
     """
-    layouts = _layouts(records).join(files.select("file_id", *file_columns), "file_id", "left")
-    extras = F.transform(
-        "extra_columns",
-        lambda extra: F.concat(extra["name"], F.lit("="), _field_at(extra["position"])),
-    )
-    return (
-        _accepted(records, layouts)
-        .select(*_RECORD_KEY, *file_columns, *SHEET_NAMES, F.array_compact(extras).alias("extras"))
-        .withColumns(typed_cells(INCIDENT_SHEET))
-        .transform(normalize_column)
-    )
-
-
-def extract_faults(records: DataFrame) -> DataFrame:
-    """One row per rejected record (``column_name`` '*') and per value that cannot be read."""
-    unread = {
-        name: F.when(value.isNull(), F.col(name))
-        for name, value in typed_cells(INCIDENT_SHEET).items()
-    }
-    bad_values = [_fault(F.lit(name), F.lit("bad_value"), F.col(name)) for name in unread]
-    rejection = _fault(F.lit("*"), F.col("rejection"), F.col("record_text"))
-    faults = F.when(F.col("rejection").isNull(), F.array(*bad_values)).otherwise(F.array(rejection))
-    return (
-        _split(records, _layouts(records))
-        .withColumns(unread)
-        .select(*_RECORD_KEY, F.inline(faults))
-        .where(F.col("raw_value").isNotNull())
-    )
-
 
-def header_report(files: DataFrame, records: DataFrame) -> DataFrame:
-    """For each file, every header that is expected or present: 'found', 'missing' or 'extra'."""
-    expected = F.lit(list(SHEET_HEADERS))
-    name, names = F.col("name"), F.col("header")
-    column_name = F.get(F.lit(list(SHEET_NAMES)), F.array_position(expected, name).cast("int") - 1)
-    occurrences = F.size(names) - F.size(F.array_remove(names, name))
-    status = F.when(column_name.isNull(), "extra").when(occurrences > 0, "found")
-    return (
-        _listed_headers(files, records)
-        .withColumn("name", F.explode(F.array_union(expected, names)))
-        .select(
-            "file_id",
-            name.alias("header"),
-            status.otherwise("missing").alias("status"),
-            column_name.alias("column_name"),
-            F.when(occurrences > 0, _position_of(name)).alias("header_position"),
-            occurrences.alias("occurrences"),
+    def __init__(self, records: DataFrame):
+        self._records = records
+        self._expected = F.lit(list(SHEET_HEADERS))
+        names = split_record(F.regexp_replace("record_text", r"\A\x{FEFF}", ""))
+        first_records = records.where(F.col("record_no") == 1)
+        self._headers = materialize(first_records.select("file_id", names.alias("header")))
+
+    def incidents(
+        self, files: DataFrame, file_columns: Sequence[str] = ("report_month",)
+    ) -> DataFrame:
+        """The accepted records as typed incidents with normalised text.
+
+        The ``file_columns`` come from ``files``, and are null for an unlisted file. ``extras``
+        keeps the values under unexpected headers as ``header=value``.
+        """
+        layouts = self._layouts.join(files.select("file_id", *file_columns), "file_id", "left")
+        labelled = F.transform(
+            "extra_columns",
+            lambda extra: F.concat(extra["name"], F.lit("="), _field_at(extra["position"])),
+        )
+        return (
+            self._accepted(layouts)
+            .withColumn("extras", F.array_compact(labelled))
+            .select(*_RECORD_KEY, *file_columns, *SHEET_NAMES, "extras")
+            .withColumns(typed_cells(INCIDENT_SHEET))
+            .transform(normalize_column)
         )
-    )
-
-
-def incomplete_headers(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The files that lack expected columns, with the list of their ``missing_headers``."""
-    return (
-        _listed_headers(files, records)
-        .select("file_id", "file_name", absent_headers("header").alias("missing_headers"))
-        .where(F.size("missing_headers") > 0)
-    )
-
-
-def parse_dates(records: DataFrame) -> DataFrame:
-    """The three dates of each accepted record as timestamps, from serials and text alike."""
-    timestamps = [serial_to_timestamp(date).alias(name) for name, date in _TIMESTAMPS.items()]
-    return (
-        _accepted(records, _layouts(records))
-        .withColumns({date: text_to_serial(date) for date in _TIMESTAMPS.values()})
-        .select(*_RECORD_KEY, *timestamps)
-    )
-
-
-def unlocked_messages(records: DataFrame) -> DataFrame:
-    """The raw text of each accepted record that is no lock message, even under a changed header.
-
-    ``resolved_by`` says how the text was found: by 'name', by its usual 'position', or 'none'.
-    """
-    is_named = F.col("positions")[TEXT_POSITION] >= 0
-    resolved_by = F.when(is_named, "name").when(F.col("width") > TEXT_POSITION, "position")
-    text = F.when(is_named, F.col("work_item_text")).otherwise(_field_at(F.lit(TEXT_POSITION)))
-    messages = _accepted(records, _layouts(records)).select(
-        *_RECORD_KEY,
-        resolved_by.otherwise("none").alias("resolved_by"),
-        text.alias("work_item_text"),
-    )
-    return drop_phrase_rows(messages)
-
-
-def _headers(records: DataFrame) -> DataFrame:
-    """The names in each file's first record; null if that is badly quoted."""
-    names = split_record(F.regexp_replace("record_text", r"\A\x{FEFF}", ""))
-    return records.where(F.col("record_no") == 1).select("file_id", names.alias("header"))
-
-
-def _listed_headers(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Every listed file with its header names, of which a file without a valid header has none."""
-    return files.join(_headers(records), "file_id", "left").withColumn(
-        "header", F.coalesce("header", F.array())
-    )
 
+    def faults(self) -> DataFrame:
+        """One row per rejected record (``column_name`` '*') and per value that cannot be read."""
+        unread = {
+            name: F.when(value.isNull(), F.col(name))
+            for name, value in typed_cells(INCIDENT_SHEET).items()
+        }
+        bad_values = F.array(*(_fault(name, F.lit("bad_value"), name) for name in unread))
+        whole_record = F.array(_fault("*", F.col("rejection"), "record_text"))
+        faults = F.when(F.col("rejection").isNull(), bad_values).otherwise(whole_record)
+        return (
+            self._split(self._layouts)
+            .withColumns(unread)
+            .select(*_RECORD_KEY, F.inline(faults))
+            .where(F.col("raw_value").isNotNull())
+        )
 
-def _layouts(records: DataFrame) -> DataFrame:
-    """Per file: its ``width``, the ``positions`` of the sheet's columns, and any extra columns."""
-    expected = F.lit(list(SHEET_HEADERS))
-    named = F.transform(
-        "header", lambda name, at: F.struct(name.alias("name"), at.alias("position"))
-    )
-    extras = F.filter(named, lambda c: (c["name"] != "") & ~F.array_contains(expected, c["name"]))
-    return _headers(records).select(
-        "file_id",
-        F.array_size("header").alias("width"),
-        F.transform(expected, _position_of).alias("positions"),
-        extras.alias("extra_columns"),
-    )
+    def dates(self) -> DataFrame:
+        """The three dates of each accepted record as timestamps, from serials and text alike."""
+        timestamps = [serial_to_timestamp(date).alias(name) for name, date in _TIMESTAMPS.items()]
+        return (
+            self._accepted(self._layouts)
+            .withColumns({date: text_to_serial(date) for date in _TIMESTAMPS.values()})
+            .select(*_RECORD_KEY, *timestamps)
+        )
 
+    def unlocked_messages(self) -> DataFrame:
+        """The raw text of each accepted record that is no lock message, under whatever header.
+
+        ``resolved_by`` says how the text was found: by 'name', by its usual 'position', or 'none'.
+        """
+        is_named = F.col("positions")[TEXT_POSITION] >= 0
+        resolved_by = F.when(is_named, "name").when(F.col("width") > TEXT_POSITION, "position")
+        text = F.when(is_named, F.col("work_item_text")).otherwise(_field_at(F.lit(TEXT_POSITION)))
+        messages = self._accepted(self._layouts).select(
+            *_RECORD_KEY,
+            resolved_by.otherwise("none").alias("resolved_by"),
+            text.alias("work_item_text"),
+        )
+        return drop_phrase_rows(messages)
+
+    def header_report(self, files: DataFrame) -> DataFrame:
+        """For each file, every expected or present header: 'found', 'missing' or 'extra'."""
+        name, names = F.col("name"), F.col("header")
+        column_name = F.get(F.lit(list(SHEET_NAMES)), _position(self._expected, name))
+        occurrences = F.size(names) - F.size(F.array_remove(names, name))
+        status = F.when(column_name.isNull(), "extra").when(occurrences > 0, "found")
+        return (
+            self._headers_of(files)
+            .withColumn("name", F.explode(F.array_union(self._expected, names)))
+            .select(
+                "file_id",
+                name.alias("header"),
+                status.otherwise("missing").alias("status"),
+                column_name.alias("column_name"),
+                F.when(occurrences > 0, _position(names, name)).alias("header_position"),
+                occurrences.alias("occurrences"),
+            )
+        )
 
-def _split(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data records with their layout, the text of each sheet column and any ``rejection``."""
-    rejection = (
-        F.when(F.col("width").isNull(), "no_header")
-        .when(F.col("record_text") == "", "blank")
-        .when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.size("fields") != F.col("width"), "field_count")
-    )
-    texts = [
-        f"nullif(get(fields, positions[{place}]), '') AS {name}"
-        for place, name in enumerate(SHEET_NAMES)
-    ]
-    return (
-        records.where(F.col("record_no") > 1)
-        .join(F.broadcast(layouts) if _has_few_files(records) else layouts, "file_id", "left")
-        .withColumn("fields", computed_once(split_record("record_text")))
-        .withColumn("rejection", rejection)
-        .selectExpr("*", *texts)
-    )
+    def incomplete_headers(self, files: DataFrame) -> DataFrame:
+        """The files that lack expected columns, with the list of their ``missing_headers``."""
+        return (
+            self._headers_of(files)
+            .select("file_id", "file_name", absent_headers("header").alias("missing_headers"))
+            .where(F.size("missing_headers") > 0)
+        )
 
+    def _headers_of(self, files: DataFrame) -> DataFrame:
+        """Every listed file with its header names; none if its header is absent or badly quoted."""
+        listed = files.join(self._headers.hint(self._join_strategy), "file_id", "left")
+        return listed.withColumn("header", F.coalesce("header", F.array()))
 
-def _has_few_files(records: DataFrame) -> bool:
-    """Count the headers. The planner cannot tell how few they are, and would shuffle all text."""
-    return records.where(F.col("record_no") == 1).count() <= MAX_BROADCAST_LAYOUTS
+    @cached_property
+    def _layouts(self) -> DataFrame:
+        """Per file: its ``width``, the ``positions`` of the sheet's columns, and any others."""
+        named = F.transform(
+            "header", lambda name, at: F.struct(name.alias("name"), at.alias("position"))
+        )
+        extras = F.filter(named, lambda column: ~column["name"].isin("", *SHEET_HEADERS))
+        positions = F.transform(self._expected, lambda name: _position(F.col("header"), name))
+        return self._headers.select(
+            "file_id",
+            F.array_size("header").alias("width"),
+            positions.alias("positions"),
+            extras.alias("extra_columns"),
+        )
 
+    @cached_property
+    def _join_strategy(self) -> str:
+        """Measure the headers, which compress too well for their file size to tell."""
+        size = F.sum(F.octet_length(F.concat_ws(",", "header")) + _BYTES_PER_LAYOUT)
+        (total,) = self._headers.agg(size).first()
+        return "broadcast" if (total or 0) <= MAX_BROADCAST_BYTES else "merge"
+
+    def _split(self, layouts: DataFrame) -> DataFrame:
+        """The data records with their layout, each sheet column's text and any ``rejection``."""
+        rejection = (
+            F.when(F.col("width").isNull(), "no_header")
+            .when(F.col("record_text") == "", "blank")
+            .when(F.col("fields").isNull(), "bad_quoting")
+            .when(F.size("fields") != F.col("width"), "field_count")
+        )
+        texts = [
+            f"nullif(get(fields, positions[{place}]), '') AS {name}"
+            for place, name in enumerate(SHEET_NAMES)
+        ]
+        return (
+            self._records.where(F.col("record_no") > 1)
+            .join(layouts.hint(self._join_strategy), "file_id", "left")
+            .withColumn("fields", computed_once(split_record("record_text")))
+            .withColumn("rejection", rejection)
+            .selectExpr("*", *texts)
+        )
 
-def _accepted(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    return _split(records, layouts).where(F.col("rejection").isNull())
+    def _accepted(self, layouts: DataFrame) -> DataFrame:
+        return self._split(layouts).where(F.col("rejection").isNull())
 
 
-def _position_of(name: Column) -> Column:
-    """Where the header first holds the name, counting from 0; -1 if nowhere."""
-    return F.array_position("header", name).cast("int") - 1
+def _position(names: Column, name: Column) -> Column:
+    """Where an array first holds the name, counting from 0; -1 if nowhere."""
+    return F.array_position(names, name).cast("int") - 1
 
 
 def _field_at(position: Column) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
-def _fault(column_name: Column, reason: Column, raw_value: Column) -> Column:
+def _fault(column_name: str, reason: Column, raw_value: str) -> Column:
     return F.struct(
-        column_name.alias("column_name"), reason.alias("reason"), raw_value.alias("raw_value")
+        F.lit(column_name).alias("column_name"),
+        reason.alias("reason"),
+        F.col(raw_value).alias("raw_value"),
     )

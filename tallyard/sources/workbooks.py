@@ -45,7 +45,7 @@ class DecodedWorkbooks:
         return (
             self.entries.where(F.col("row_no").isNotNull())
             .select("workbook_id", "row_no", *file_columns, *cells, "extras")
-            .withColumns(typed_cells(self.sheet))
+            .withColumns(typed_cells(tuple(self.sheet)))
         )
 
     def outcomes(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -47,7 +49,7 @@ class StreamJob(ABC):
         """Poll at an interval such as '1 minute', or else stop after what has already arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with _defaults(self.spark, self._settings()):
+        with _STARTING, _configured(self.spark, self._settings()):
             return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -56,10 +58,13 @@ class StreamJob(ABC):
         return self.read()
 
     def _settings(self) -> dict[str, str]:
-        settings = dict(_STATE_ON_DISK) if self.large_state else {}
+        conf, settings = self.spark.conf, {}
+        if self.large_state:
+            settings = {key: conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         if is_local(self.spark):
-            # State partitions are never coalesced, and Spark's default of 200 is for clusters.
-            settings[_SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+            # State partitions are never coalesced, and one machine has no use for more than cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings[_SHUFFLE_PARTITIONS] = str(min(cores, int(conf.get(_SHUFFLE_PARTITIONS))))
         return settings
 
 
@@ -110,13 +115,16 @@ class MergingStreamJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts, which is when it copies the session's."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings only while a stream starts, which is when it copies the session's."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

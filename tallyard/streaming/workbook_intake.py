@@ -61,6 +61,8 @@ class WorkbookStream(StreamJob):
             "tally": partial(self._tally.replace, tally, batch),
         }
         with cached(decoded.entries):
+            # Decode first: jobs that start together would each find the cache empty.
+            decoded.entries.count()
             run_together(self.spark, updates)
 
 

@@ -13,7 +13,7 @@ from tallyard.queries import extracts
 from tallyard.runtime import small_table
 from tallyard.schema import INCIDENTS, SHEET_HEADERS, SHEET_NAMES, TEAM_AGENTS
 from tallyard.sources.conform import conform
-from tallyard.sources.csv_extracts import scan_incidents
+from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.sources.csv_files import read_csv_files
 from tallyard.sources.tables import read_checked, read_incidents, read_plants
 from tests.support.compare import assert_matches_statement, assert_rows, plan_of, rows
@@ -70,6 +70,12 @@ def test_readers_name_a_missing_path_or_column(spark, sheet, output):
         read_checked(spark, output, TEAM_AGENTS)
 
 
+def test_the_lookup_may_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "plants.csv").write_text('REGION,Plant\n"WEST, upper",0101\n')
+    plants = read_plants(spark, str(tmp_path / "plants.csv"))
+    assert rows(plants) == [("0101", None, "WEST, upper", None, None)]
+
+
 def test_csv_files_load_with_their_rejects_set_aside(spark, tmp_path, output):
     # The damaged records are made up for the test.
     lines = ["\ufeffID,Work item text,Note", '1,"Two', 'lines",n', '2,"cut', "9D,Price 5 missing,"]
@@ -95,12 +101,11 @@ def test_csv_files_load_with_their_rejects_set_aside(spark, tmp_path, output):
         "2025-03 west.csv": 21,
         "east.csv.gz": 21,
     }
-    assert rows(scan_incidents(files, records), "extras") == [([],), ([],), (["Note=n"],)]
+    assert rows(CsvExtracts(records).incidents(files), "extras") == [([],), ([],), (["Note=n"],)]
 
 
-def test_many_files_are_parsed_without_any_broadcast(spark, configure, monkeypatch, odd_dir):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("tallyard.sources.csv_extracts.MAX_BROADCAST_LAYOUTS", 3)
+def test_many_files_are_parsed_without_any_broadcast(spark, monkeypatch, odd_dir):
+    monkeypatch.setattr("tallyard.sources.csv_extracts.MAX_BROADCAST_BYTES", 1000)
     dates = extracts.parse_dates(spark, odd_dir)
     assert "Broadcast" not in plan_of(dates)
     assert_matches_statement(dates, "parse_dates", odd_dir)
