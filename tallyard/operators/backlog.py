@@ -1,6 +1,7 @@
 """Open work over time, its age, and how long finished work took.
 
-``items`` is the result of ``current_items``. Windows over a plant hold one row per calendar day.
+``items`` comes from ``current_items``, or from ``as_items`` on the rows of a ``WorkItemStore``.
+Windows over a plant hold one row per calendar day.
 """
 
 from collections.abc import Sequence

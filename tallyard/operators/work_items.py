@@ -30,12 +30,12 @@ def current_rows(incidents: DataFrame) -> DataFrame:
 
 def current_items(incidents: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
     """The current rows that are no lock messages, with normalised text and a category."""
-    return (
-        current_rows(incidents)
-        .transform(without_lock_messages)
-        .transform(categorize, taxonomy)
-        .transform(normalize_column)
-    )
+    return as_items(current_rows(incidents), taxonomy)
+
+
+def as_items(current: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:
+    """``current_items`` for rows that are current already, which spares the shuffle."""
+    return normalize_column(categorize(without_lock_messages(current), taxonomy))
 
 
 def is_open() -> Column:

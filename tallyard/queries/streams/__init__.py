@@ -12,54 +12,60 @@ from tallyard.streaming.totals import DailyCountStream, InventoryStream, IssueMi
 from tallyard.streaming.workbook_intake import WorkbookStream
 
 
-def stream_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_detail(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The detail table, appended to as incidents arrive."""
     inputs = Inputs(spark, data_dir)
-    job = DetailStream(spark, scratch_folder(spark, "detail"), inputs.scope())
+    job = DetailStream(spark, output or scratch_folder(spark, "detail"), inputs.scope())
     return backfill(job, inputs.path("incidents"))
 
 
-def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each distinct incident row, passed on the first time it arrives."""
-    job = DistinctRowStream(spark, scratch_folder(spark, "distinct-rows"))
+    job = DistinctRowStream(spark, output or scratch_folder(spark, "distinct-rows"))
     return backfill(job, Inputs(spark, data_dir).path("incidents"))
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Incidents per start day and category, corrected whenever late rows come."""
     inputs = Inputs(spark, data_dir)
-    job = DailyCountStream(spark, scratch_folder(spark, "daily-counts"), inputs.taxonomy())
+    job = DailyCountStream(spark, output or scratch_folder(spark, "daily"), inputs.taxonomy())
     return backfill(job, inputs.path("incidents"))
 
 
-def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inventory_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Running totals of the quantity not goods-issued."""
     inputs = Inputs(spark, data_dir)
-    job = InventoryStream(spark, scratch_folder(spark, "inventory-totals"), inputs.scope())
+    job = InventoryStream(spark, output or scratch_folder(spark, "inventory"), inputs.scope())
     return backfill(job, inputs.path("incidents"))
 
 
-def stream_issue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_issue_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each agent's category percentages, published after every batch."""
     inputs = Inputs(spark, data_dir)
-    job = IssueMixStream(spark, scratch_folder(spark, "issue-mix"), inputs.scope())
+    job = IssueMixStream(spark, output or scratch_folder(spark, "issue-mix"), inputs.scope())
     return backfill(job, inputs.path("incidents"))
 
 
-def stream_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each agent's open work items, as later extracts close or reassign them."""
     inputs = Inputs(spark, data_dir)
-    job = OpenItemStream(spark, scratch_folder(spark, "open-items"), inputs.taxonomy())
+    job = OpenItemStream(spark, output or scratch_folder(spark, "open-items"), inputs.taxonomy())
     return backfill(job, inputs.path("incidents"))
 
 
-def stream_lock_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lock_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bursts of lock messages per plant, merged as late messages close the gaps between them."""
-    job = LockBurstStream(spark, scratch_folder(spark, "lock-bursts"))
+    job = LockBurstStream(spark, output or scratch_folder(spark, "lock-bursts"))
     return backfill(job, Inputs(spark, data_dir).path("incidents"))
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The monthly tally of workbooks, each loaded exactly once as it arrives."""
-    job = WorkbookStream(spark, scratch_folder(spark, "workbook-intake"))
+    job = WorkbookStream(spark, output or scratch_folder(spark, "workbook-intake"))
     return backfill(job, Inputs(spark, data_dir).path("incident_workbooks"))

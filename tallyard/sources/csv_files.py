@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.csv_records import is_validly_quoted
+from tallyard.operators.ordering import with_next_row
 from tallyard.sources.deliveries import as_deliveries, file_id
 from tallyard.storage.scratch import materialize
 
@@ -69,21 +70,22 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
         is_validly_quoted(F.concat(text, quote)).alias("opens"),
         is_validly_quoted(F.concat(quote, text)).alias("closes"),
     )
-    in_file = Window.partitionBy("file_id").orderBy("first_line")
-    last_line = F.lead("first_line").over(in_file)
-    is_near = last_line - F.col("first_line") < _MAX_RECORD_LINES
-    pairs = odd_lines.withColumns(
-        {
-            "turn": F.row_number().over(in_file),
-            "last_line": last_line,
-            "fits": F.col("opens") & F.lead("closes", 1, False).over(in_file) & is_near,
-        }
+    pairs = (
+        with_next_row(odd_lines, ["file_id"], ["first_line"])
+        .withColumn("last_line", F.col("next.first_line"))
+        .where(F.col("opens") & F.col("next.closes"))
+        .where(F.col("last_line") - F.col("first_line") < _MAX_RECORD_LINES)
     )
-    # A line that ends one record cannot begin another, so of adjacent fits every other one holds.
-    last_misfit = F.max(F.when(F.col("fits"), 0).otherwise(F.col("turn"))).over(in_file)
+    # A rare line could both end a record and begin one. Of pairs chained so, every other one holds.
+    stands_alone = ~F.col("closes") & ~F.col("next.opens")
+    chain = Window.partitionBy("file_id", F.when(stands_alone, F.col("first_line")))
+    chain = chain.orderBy("first_line")
+    overlaps = F.lag("last_line").over(chain).eqNullSafe(F.col("first_line"))
+    chain_start = F.max(F.when(~F.col("overlaps"), F.col("turn"))).over(chain)
     return (
-        pairs.withColumn("streak", F.col("turn") - last_misfit)
-        .where(F.col("streak") % 2 == 1)
+        pairs.withColumns({"turn": F.row_number().over(chain), "overlaps": overlaps})
+        .withColumn("place_in_chain", F.col("turn") - chain_start)
+        .where(F.col("place_in_chain") % 2 == 0)
         .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
         .select("file_id", "line_no", "first_line")
     )
