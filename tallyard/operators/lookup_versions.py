@@ -21,9 +21,9 @@ def enrich_as_of(
     The copy in force is the latest one not after the ``report_month``; a plant missing from it does
     not fall back on an older one. Naming that copy first makes this a plain equi-join.
     """
-    in_force = F.when(F.lit(False), F.lit(None).cast("string"))
-    for month in reversed(distinct_labels(snapshots, "saved_month")):
-        in_force = in_force.when(F.col("report_month") >= month, month)
+    latest_first = reversed(distinct_labels(snapshots, "saved_month"))
+    saved_by_then = [F.when(F.col("report_month") >= month, month) for month in latest_first]
+    in_force = F.coalesce(*saved_by_then, F.lit(None).cast("string"))
     lookup = with_plant_number(snapshots, "plant snapshots").select(
         "saved_month", "plant", F.lit(True).alias("is_matched"), *attributes
     )

@@ -28,7 +28,11 @@ def load_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict
         "quarantine": extracts.faults(),
         "missing_headers": extracts.incomplete_headers(files),
     }
-    return write_tables(tables, output)
+    stored = write_tables(tables, output)
+    faults, incomplete = stored["quarantine"].count(), stored["missing_headers"].count()
+    if faults or incomplete:
+        log.warning("%d faults found, %d files lack headers; see %s", faults, incomplete, output)
+    return stored
 
 
 def load_incident_workbooks(workbooks: DataFrame, output: str) -> dict[str, DataFrame]:
