@@ -14,9 +14,10 @@ from tallyard.operators.enrichment import (
     categorize,
     enrich_with_plants,
     filter_agents,
-    is_team_agent,
+    flag_team,
     taxonomy_entries,
 )
+from tallyard.operators.lookups import flag_listed
 from tallyard.rules import LOCK_PHRASE, OTHER, TAXONOMY
 from tallyard.runtime import distinct_labels
 from tallyard.schema import require_columns
@@ -58,19 +59,21 @@ def source_rows(detail: DataFrame, source: str) -> DataFrame:
 def dropped_rows(incidents: DataFrame, scope: Scope) -> DataFrame:
     """The raw incidents that give no detail row, each with the first ``reason`` that applies."""
     require_columns(incidents, ["work_item_text", "plant", "agent"], "incidents")
-    listed = scope.plants.select(plant_number().alias("_listed_plant")).distinct()
+    number = plant_number().alias("_plant")
+    listed = scope.plants.select(number)
     reason = (
         F.when(is_lock_message("work_item_text", scope.lock_phrase), "lock_message")
         .when(F.col("_plant").isNull(), "bad_plant")
-        .when(F.col("_listed_plant").isNull(), "unknown_plant")
+        .when(~F.col("_is_listed"), "unknown_plant")
         .when(~F.col("_in_team"), "agent_not_listed")
     )
     return (
-        incidents.withColumns({"_plant": plant_number(), "_in_team": is_team_agent(scope.agents)})
-        .join(listed, F.col("_plant") == F.col("_listed_plant"), "left")
+        incidents.select("*", number)
+        .transform(flag_listed, "_plant", listed, "_is_listed")
+        .transform(flag_team, scope.agents, flag="_in_team")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .drop("_plant", "_listed_plant", "_in_team")
+        .drop("_plant", "_is_listed", "_in_team")
     )
 
 

@@ -5,7 +5,7 @@ No join here carries a broadcast hint. Spark compares each lookup's size with
 it adaptive execution splits the hot plants, agents and tasks of a sort-merge join.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import calendar_parts, days_between, serial_of, serial_to_timestamp
 from tallyard.functions.numbers import plant_number
 from tallyard.operators.cleaning import counted_filter
+from tallyard.operators.lookups import flag_listed, only_listed, same_key
 from tallyard.rules import COMPLETED, OTHER, TAXONOMY
 from tallyard.runtime import small_table
 from tallyard.schema import TASK_CATEGORIES, require_columns
 
-Agents = DataFrame | Iterable[str]
-Taxonomy = DataFrame | Mapping[str, Iterable[str]]
+Agents = DataFrame | Collection[str]
+Taxonomy = DataFrame | Mapping[str, Collection[str]]
 
 LOOKUP_SUFFIX = "_coord"
 
@@ -42,15 +43,17 @@ def enrich_with_plants(
     taken = {name.lower() for name in facts.columns}
     renamed = {name: name + LOOKUP_SUFFIX for name in lookup.columns if name.lower() in taken}
     lookup = lookup.withColumnsRenamed({**renamed, "plant": "_listed_plant"})
-    own, listed = F.col("plant"), F.col("_listed_plant")
-    same_plant = own.eqNullSafe(listed) if match_null_keys else own == listed
-    return facts.join(lookup, same_plant).drop("_listed_plant")
+    same = F.equal_null if match_null_keys else same_key
+    return facts.join(lookup, same("plant", "_listed_plant")).drop("_listed_plant")
 
 
-def is_team_agent(agents: Agents, column: str = "agent") -> Column:
-    """Whether the column exactly equals a listed agent; false for null."""
-    listed = agents.select("agent") if isinstance(agents, DataFrame) else list(agents)
-    return F.coalesce(F.col(column).isin(listed), F.lit(False))
+def flag_team(
+    rows: DataFrame, agents: Agents, column: str = "agent", flag: str = "in_team"
+) -> DataFrame:
+    """Add a ``flag`` that says whether the column exactly equals a listed agent; false for null."""
+    if isinstance(agents, DataFrame):
+        return flag_listed(rows, column, agents.select(F.col("agent").alias(column)), flag)
+    return rows.withColumn(flag, F.coalesce(F.col(column).isin(list(agents)), F.lit(False)))
 
 
 def filter_agents(
@@ -63,10 +66,10 @@ def filter_agents(
     """
     require_columns(incidents, ["agent"], "incidents")
     if counts is not None:
-        return counted_filter(incidents, is_team_agent(agents), counts)
+        flagged = flag_team(incidents, agents, flag="_in_team")
+        return counted_filter(flagged, F.col("_in_team"), counts).drop("_in_team")
     if isinstance(agents, DataFrame):
-        listed = agents.select(F.col("agent").alias("_listed_agent"))
-        return incidents.join(listed, F.col("agent") == F.col("_listed_agent"), "left_semi")
+        return only_listed(incidents, "agent", agents)
     return incidents.where(F.col("agent").isin(list(agents)))
 
 
@@ -90,7 +93,7 @@ def categorize(
         .agg(F.max_by("category", "entry_no").alias("_listed_category"))
     )
     return (
-        incidents.join(listed, F.col("task_text") == F.col("_listed_task"), "left")
+        incidents.join(listed, same_key("task_text", "_listed_task"), "left")
         .withColumn("category", F.coalesce("_listed_category", F.lit(default)))
         .drop("_listed_task", "_listed_category")
     )

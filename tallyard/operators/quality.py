@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from tallyard.functions.dates import days_spent, usable_serial
 from tallyard.functions.text import mentions
 from tallyard.operators.grouped import BY_AGENT, keyed_rows
+from tallyard.operators.lookups import same_key
 from tallyard.rules import APEX, COMMAND
 from tallyard.schema import SHEET_NAMES, missing_columns, quoted
 from tallyard.storage.scratch import materialize
@@ -49,8 +50,10 @@ def id_conflicts(incidents: DataFrame) -> DataFrame:
     keys = ["report_month", "id"]
     compared = [name for name in SHEET_NAMES if name != "id"]
     rows = keyed_rows(incidents, keys, compared)
-    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
-    variants = rows.join(repeated, keys, "left_semi").groupBy(*keys, *compared).count()
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys).toDF("_month", "_id")
+    is_repeated = same_key("id", "_id") & (F.col("report_month") == F.col("_month"))
+    suspects = rows.join(materialize(repeated), is_repeated, "left_semi")
+    variants = suspects.groupBy(*keys, *compared).count()
     differing = [F.when(_has_several_values(name), name) for name in compared]
     return variants.groupBy(*keys).agg(
         F.sum("count").alias("row_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import ColumnOrName
 from tallyard.functions.text import is_lock_message
 from tallyard.operators.detail import Scope
-from tallyard.operators.enrichment import is_team_agent, with_plant_number
+from tallyard.operators.enrichment import flag_team, with_plant_number
 from tallyard.schema import require_columns
 
 
@@ -25,7 +25,8 @@ def plant_traffic(incidents: DataFrame, scope: Scope) -> DataFrame:
     seen = (
         incidents.groupBy("plant", "agent")
         .agg(F.count("*").alias("loaded_rows"), F.count_if(is_clean).alias("cleaned_rows"))
-        .withColumn("team_rows", F.when(is_team_agent(scope.agents), F.col("cleaned_rows")))
+        .transform(flag_team, scope.agents)
+        .withColumn("team_rows", F.when(F.col("in_team"), F.col("cleaned_rows")))
     )
     listed = _listed_plants(scope.plants).select("plant", F.lit(1).alias("lookup_rows"))
     counts = ("loaded_rows", "cleaned_rows", "team_rows", "lookup_rows")

@@ -16,9 +16,9 @@ def misspelt_agents(incidents: DataFrame, agents: DataFrame) -> DataFrame:
     """
     team = agents.select(F.col("agent").alias("team_agent")).distinct()
     return (
-        incidents.join(agents, "agent", "left_anti")
-        .groupBy("agent")
+        incidents.groupBy("agent")
         .agg(F.count("*").alias("row_count"))
+        .join(agents, "agent", "left_anti")
         .join(team, canonical_whitespace("agent") == canonical_whitespace("team_agent"))
         .select("agent", "team_agent", "row_count")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import usable_serial
 from tallyard.operators.cleaning import normalize_column, without_lock_messages
-from tallyard.operators.enrichment import Agents, Taxonomy, categorize, is_team_agent
+from tallyard.operators.enrichment import Agents, Taxonomy, categorize, flag_team
 from tallyard.operators.grouped import keyed_rows, top_rows
 from tallyard.rules import TAXONOMY
 from tallyard.schema import quoted
@@ -99,7 +99,8 @@ def agent_handoffs(incidents: DataFrame, agents: Agents) -> DataFrame:
         .where(F.col("from_agent") != F.col("agent"))
         .groupBy("from_agent", F.col("agent").alias("to_agent"))
         .agg(F.count("*").alias("handoffs"), F.count_distinct("id").alias("work_items"))
-        .withColumn(
-            "leaves_team", is_team_agent(agents, "from_agent") & ~is_team_agent(agents, "to_agent")
-        )
+        .transform(flag_team, agents, "from_agent", "from_team")
+        .transform(flag_team, agents, "to_agent", "to_team")
+        .withColumn("leaves_team", F.col("from_team") & ~F.col("to_team"))
+        .drop("from_team", "to_team")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyard.operators.lookups import only_listed
 from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES, narrowed
 from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.storage.batch_table import BatchTable
@@ -45,7 +46,7 @@ class ExtractStore:
         if fresh.isEmpty():
             return
         winners = fresh.where(F.col("status") == LOADED)
-        extracts = CsvExtracts(records.join(winners, "file_id", "left_semi"))
+        extracts = CsvExtracts(only_listed(records, "file_id", winners))
         added = extracts.incidents(winners, ["file_name", "report_month"])
 
         def corrected(stored: DataFrame) -> DataFrame:

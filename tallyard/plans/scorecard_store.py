@@ -1,7 +1,7 @@
 """The cumulative agent scorecard, kept up to date without reading earlier extracts again."""
 
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.scorecard import cumulative_scorecard, scorecard_tallies
 from tallyard.runtime import distinct_labels
 from tallyard.storage.folder import Folder
-from tallyard.storage.tables import read_if_present, read_table, write_periods
+from tallyard.storage.tables import partition_name, read_if_present, read_table, write_periods
 
 _SCORECARDS = (
     "through_month string, agent string, avg_days_spent double, tickets_processed bigint, "
@@ -54,11 +54,11 @@ class ScorecardStore:
         scorecards = cumulative_scorecard(stored.where(F.col("report_month").isin(known)), affected)
         write_periods(scorecards, self._scorecards, affected, "through_month")
         for month in due:
-            self._finished.create_text(quote(month, safe=""))
+            self._finished.create_text(partition_name("report_month", month))
 
     def finished_months(self) -> list[str]:
         """The months that have been added completely."""
-        return [unquote(name) for name in self._finished.names()]
+        return [unquote(name.partition("=")[2]) for name in self._finished.names()]
 
     def read(self) -> DataFrame:
         """The scorecard through each finished month."""

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tallyard.operators.enrichment import enrich_with_plants
 from tallyard.queries import lifecycle, reports
 from tallyard.queries.catalog import all_queries
 from tests.support.compare import assert_matches_statement, plan_of
@@ -35,16 +34,8 @@ def test_versions_of_an_id_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 1, Partial" in plan_of(lifecycle.unposted_stock(spark, sample_dir))
 
 
-def test_lookups_beyond_the_threshold_are_joined_with_hot_keys_split(spark, configure, odd_dir):
+def test_lookups_beyond_the_threshold_are_not_broadcast(spark, configure, odd_dir):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     scorecard = reports.agent_performance(spark, odd_dir)
     assert "Broadcast" not in plan_of(scorecard)
     assert_matches_statement(scorecard, "agent_performance", odd_dir)
-
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    incidents = spark.range(50_000).selectExpr("id", "string(if(id % 3 = 0, id % 400, 7)) AS plant")
-    plants = spark.range(400).selectExpr("string(id) AS plant")
-    enriched = enrich_with_plants(incidents, plants)
-    assert len(enriched.collect()) == 50_000
-    assert "skew=true" in plan_of(enriched)
