@@ -160,15 +160,12 @@ class CsvExtracts:
             .when(F.col("fields").isNull(), "bad_quoting")
             .when(F.size("fields") != F.col("width"), "field_count")
         )
-        texts = [
-            f"nullif(get(fields, positions[{place}]), '') AS {name}"
-            for place, name in enumerate(SHEET_NAMES)
-        ]
+        texts = [f"get(aligned, {place}) AS {name}" for place, name in enumerate(SHEET_NAMES)]
         return (
             self._records.where(F.col("record_no") > 1)
             .join(layouts.hint(self._join_strategy), "file_id", "left")
             .withColumn("fields", computed_once(split_record("record_text")))
-            .withColumn("rejection", rejection)
+            .withColumns({"rejection": rejection, "aligned": F.transform("positions", _field_at)})
             .selectExpr("*", *texts)
         )
 
