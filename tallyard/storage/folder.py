@@ -60,12 +60,19 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    def new_temporary_subfolder(self, label: str) -> str:
-        """Make a subfolder under a fresh name, which is removed when this application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder made here under a fresh name. It is removed when the application ends, at latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

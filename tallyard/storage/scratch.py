@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.storage.folder import Folder
+from tallyard.storage.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,14 +19,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root).new_temporary_subfolder(label)
+    return _new_folder(spark, label).path
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -36,7 +29,48 @@ def materialize(table: DataFrame) -> DataFrame:
     it only while that is under the session's threshold. Beyond it both sides are shuffled afresh,
     which is the one shape of join in which adaptive execution splits hot keys.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _stored(table, _new_folder(table.sparkSession, "step"))
+
+
+class Workspace:
+    """The intermediate tables of one computation, which are removed when the block ends.
+
+    Whatever outlives the block must not read them: pass it through ``materialize`` first.
+    """
+
+    def __init__(self):
+        self._held: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(table for table, _ in self._held))
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like ``materialize``, but only until the table is released or the block ends."""
+        folder = _new_folder(table.sparkSession, "step")
+        stored = _stored(table, folder)
+        self._held.append((stored, folder))
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        released = {id(table) for table in tables}
+        for table, folder in self._held:
+            if id(table) in released:
+                folder.remove()
+        self._held = [held for held in self._held if id(held[0]) not in released]
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return TemporaryFolder(spark, root or tempfile.gettempdir(), f"tallyard-{label}")
+
+
+def _stored(table: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Stop a job at a chosen step, to test how it resumes."""
+"""Stop a job at a chosen step, or take away its executors' data, to test how it recovers."""
 
 from contextlib import contextmanager
 
@@ -7,6 +7,15 @@ import pytest
 _MESSAGE = "stopped on purpose"
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as happens when their executor dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def stopping_at(owner, name: str, when=lambda *args: True):
     """Expect a block to fail instead of making a call of ``owner.name`` whose arguments fit."""
     original = getattr(owner, name)

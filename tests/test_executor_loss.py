@@ -4,15 +4,7 @@ import pytest
 
 from tallyard.queries import insights, jobs, lifecycle
 from tests.support.compare import assert_rows, rows
-
-
-def lose_executor_data(spark):
-    """Forget all shuffle output and cached blocks, as happens when their executor dies."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support.faults import lose_executor_data
 
 
 @pytest.mark.parametrize(
