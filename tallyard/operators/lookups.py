@@ -10,7 +10,8 @@ def same_key(own: str, listed: str) -> Column:
     Spark splits none if a neighbouring join or aggregate shares the join's partitioning. Comparing
     the hashes as well changes no result, but gives the join a partitioning of its own.
     """
-    return (F.col(own) == F.col(listed)) & (F.hash(own) == F.hash(listed))
+    left, right = F.col(own), F.col(listed)
+    return (left == right) & (F.hash(_widened(left, right)) == F.hash(_widened(right, left)))
 
 
 def only_listed(rows: DataFrame, column: str, lookup: DataFrame) -> DataFrame:
@@ -24,3 +25,11 @@ def flag_listed(rows: DataFrame, column: str, lookup: DataFrame, flag: str) -> D
     listed = lookup.select(F.col(column).alias("_listed")).distinct()
     joined = rows.join(listed, same_key(column, "_listed"), "left")
     return joined.withColumn(flag, F.col("_listed").isNotNull()).drop("_listed")
+
+
+def _widened(value: Column, other: Column) -> Column:
+    """The value in the type that it has in common with the other, as hashes depend on the type.
+
+    Spark casts both branches to that type and then discards the one that cannot be reached.
+    """
+    return F.when(F.lit(True), value).otherwise(other)
