@@ -2,6 +2,8 @@
 
 import os
 import re
+import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tallyard.llm.common.words import Words, text_chunks
 
@@ -22,8 +25,8 @@ _PIECES = pa.schema(
     + [("ids", pa.binary())]
 )
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 750_000
+_SMALL_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _PROBE = "The  OLD façade's \t2 doors,\nÉtage 10.5; (wait)!! I'LL Go... e.g.\r\nDone?"
 
@@ -46,7 +49,7 @@ def cut_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder_type = WordEncoder if by_word else TextEncoder
-    ending, probe = np.array(end_id, ID_TYPE).tobytes(), pa.array([_PROBE])
+    ending, probe = _as_bytes([end_id]), pa.array([_PROBE])
     if by_word and WordEncoder(definition).encode(probe) != TextEncoder(definition).encode(probe):
         raise ValueError(f"{tokenizer_path} does not encode texts word by word")
 
@@ -73,46 +76,64 @@ class TextEncoder:
     """Encodes whole texts with any tokenizer."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load(definition)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        return self._ids(texts.to_pylist())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [_as_bytes(encoding.ids) for encoding in encodings]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-
-class WordEncoder(TextEncoder):
+class WordEncoder:
     """Puts texts together from the remembered ids of their words."""
 
     def __init__(self, definition: str):
-        super().__init__(definition)
-        self._known: dict[str, bytes] = {}
+        self._ids_of = _WordIds(_load(definition))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        if len(self._ids_of) > _REMEMBERED_WORDS:
+            self._ids_of.clear()
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unseen = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        ids = pa.array([self._ids_of[word] for word in vocabulary], pa.binary()).take(words.codes)
         bounds = np.append(0, np.cumsum(words.count())).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"").to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
-        """``Word,`` is ``word`` and ``,``, which have often been met before."""
-        matches = zip(words, map(_LATIN_WORD.fullmatch, words))
-        parts = [(match[1].lower(), match[2]) if match else (word, "") for word, match in matches]
-        new = list({part for pair in parts for part in pair if part not in self._known})
-        self._known.update(zip(new, self._ids(new)))
-        for word, (stem, marks) in zip(words, parts):
-            self._known[word] = self._known[stem] + self._known[marks]
+
+class _WordIds(dict):
+    """The ids of words, worked out when first asked for.
+
+    ``Word,`` is ``word`` and ``,``, which have often been met before. A word of lower-case Latin
+    letters needs no normalising or splitting, so it goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        splitter = tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _SMALL_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        match = _LATIN_WORD.fullmatch(word)
+        if not match:
+            ids = _as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif (letters := match[1].lower()) != word:
+            ids = self[letters] + self[match[2]]
+        else:
+            ids = _as_bytes([token.id for token in self._tokenize(word.translate(self._spelling))])
+        self[word] = ids
+        return ids
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut(ids: bytes, window: int) -> Iterator[tuple[int, int, int, bytes]]:
