@@ -9,29 +9,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.csv_records import is_validly_quoted
-from tallyard.operators.ordering import with_next_row
-from tallyard.sources.deliveries import as_deliveries, file_id
+from tallyard.operators.ordering import with_next_row, with_running_total
+from tallyard.sources.deliveries import as_deliveries, check_named_files, file_id
 from tallyard.storage.scratch import materialize
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}", "recursiveFileLookup": True}
-
-# No spreadsheet cell has more lines. Quotes further apart are strays, whose lines stand alone.
-_MAX_RECORD_LINES = 32_768
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}", "recursiveFileLookup": True}
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
 def read_csv_files(
     spark: SparkSession, paths: str | list[str], report_month: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The CSV files at the paths as tables of files and records. Fails if a path does not exist.
+    """The CSV files at the paths as tables of files and records.
 
-    ``record_no`` is the line on which a record starts. A quote that is never properly closed spoils
-    only its own line.
+    ``record_no`` is the line on which a record starts. A record may have any number of lines, and a
+    quote that is never properly closed spoils only its own line. A path that does not exist, or
+    that names a file of another kind, is an error.
     """
+    check_named_files(spark, paths, _CSV_ENDINGS)
     files = as_deliveries(spark.read.load(paths, "binaryFile", **_CSV_FILES), report_month)
     lines = _numbered_lines(spark, paths)
-    placed = lines.join(materialize(_spanned_lines(lines)), ["file_id", "line_no"], "left")
+    placed = lines.join(materialize(_record_lines(lines)), ["file_id", "line_no"], "left")
     single = placed.where(F.col("first_line").isNull()).select("file_id", "line_no", "text")
-    records = single.union(_joined(placed.where(F.col("first_line").isNotNull())))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    spans = placed.dropna(subset="first_line").groupBy("file_id", "first_line")
+    records = single.union(spans.agg(F.array_join(in_order, "\n")))
     return files.drop("content"), records.select(
         "file_id",
         F.col("line_no").alias("record_no"),
@@ -61,45 +63,52 @@ def _numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _spanned_lines(lines: DataFrame) -> DataFrame:
-    """The lines from one that opens a quote to the next that closes it, with the ``first_line``."""
+def _record_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each validly quoted record of several lines, with its ``first_line``.
+
+    Validity is settled line by line, so the text between two stray quotes is never gathered.
+    """
     text, quote = _without_return(F.col("text")), F.lit('"')
-    odd_lines = lines.where(F.regexp_count("text", quote) % 2 == 1).select(
+    is_odd = F.regexp_count("text", quote) % 2 == 1
+    odd_lines = lines.where(is_odd).select(
         "file_id",
         F.col("line_no").alias("first_line"),
         is_validly_quoted(F.concat(text, quote)).alias("opens"),
         is_validly_quoted(F.concat(quote, text)).alias("closes"),
     )
-    pairs = (
+    line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    spanned = materialize(_quote_pairs(odd_lines).select("file_id", "first_line", line_no))
+    stays_quoted = is_validly_quoted(F.concat(quote, "text", quote))
+    breaking = lines.where(F.col("text").contains(quote) & ~is_odd & ~stays_quoted)
+    broken = spanned.join(breaking, ["file_id", "line_no"], "left_semi").drop("line_no").distinct()
+    return spanned.join(broken, ["file_id", "first_line"], "left_anti")
+
+
+def _quote_pairs(odd_lines: DataFrame) -> DataFrame:
+    """Each ``first_line`` that opens a quote, with the next odd one if that closes it."""
+    pairs = materialize(
         with_next_row(odd_lines, ["file_id"], ["first_line"])
-        .withColumn("last_line", F.col("next.first_line"))
-        .where(F.col("opens") & F.col("next.closes"))
-        .where(F.col("last_line") - F.col("first_line") < _MAX_RECORD_LINES)
-    )
-    # A rare line could both end a record and begin one. Of pairs chained so, every other one holds.
-    stands_alone = ~F.col("closes") & ~F.col("next.opens")
-    chain = Window.partitionBy("file_id", F.when(stands_alone, F.col("first_line")))
-    chain = chain.orderBy("first_line")
-    overlaps = F.lag("last_line").over(chain).eqNullSafe(F.col("first_line"))
-    chain_start = F.max(F.when(~F.col("overlaps"), F.col("turn"))).over(chain)
-    return (
-        pairs.withColumns({"turn": F.row_number().over(chain), "overlaps": overlaps})
-        .withColumn("place_in_chain", F.col("turn") - chain_start)
-        .where(F.col("place_in_chain") % 2 == 0)
-        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-        .select("file_id", "line_no", "first_line")
+        .where("opens AND next.closes")
+        .selectExpr(
+            "file_id", "first_line", "next.first_line AS last_line", "closes OR next.opens AS unsure"
+        )
     )
+    sure, unsure = (pairs.where(which).drop("unsure") for which in ("NOT unsure", "unsure"))
+    return sure if unsure.isEmpty() else sure.union(_every_other_in_chain(unsure))
 
 
-def _joined(spanned: DataFrame) -> DataFrame:
-    """One record per span, or its lines apart if together they are not validly quoted."""
-    spans = spanned.groupBy("file_id", "first_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
+def _every_other_in_chain(pairs: DataFrame) -> DataFrame:
+    """A rare line could both end a record and begin one. Of pairs chained so, every other holds."""
+    ends_chain = ~F.col("next.first_line").eqNullSafe(F.col("last_line"))
+    linked = with_next_row(pairs, ["file_id"], ["first_line"]).select(
+        *pairs.columns, ends_chain.cast("int").alias("ends_chain")
+    )
+    chained = with_running_total(linked, ["file_id"], ["first_line"], "ends_chain").withColumn(
+        "chain", F.col("running_total") - F.col("ends_chain")
     )
-    text = F.array_join("lines.text", "\n")
-    together = F.array(F.struct(F.col("first_line").alias("line_no"), text.alias("text")))
-    records = F.when(is_validly_quoted(_without_return(text)), together).otherwise(F.col("lines"))
-    return spans.select("file_id", F.inline(records))
+    heads = chained.groupBy("file_id", "chain").agg(F.min("place").alias("head"))
+    placed = chained.join(materialize(heads), ["file_id", "chain"])
+    return placed.where("(place - head) % 2 = 0").select(*pairs.columns)
 
 
 def _without_return(text: Column) -> Column:

@@ -1,11 +1,20 @@
 """What a delivered file's path and modification time say about it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.storage.folder import Folder
+
 _MONTH_IN_NAME = r"(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])"
 
 
+def check_named_files(spark: SparkSession, paths: str | list[str], endings: tuple[str, ...]) -> None:
+    """Fail on a path that names a file which a reader would skip because of its ending."""
+    for path in [paths] if isinstance(paths, str) else paths:
+        if not path.lower().endswith(endings) and Folder(spark, path).is_file():
+            raise ValueError(f"{path} cannot be read: save it as {' or '.join(endings)}")
+
+
 def file_id() -> Column:
     """The id of the file from which a row is being read. A file saved anew gets another."""
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")

@@ -18,10 +18,14 @@ from tallyard.rules import INCIDENT_SHEET_NAME
 from tallyard.schema import INCIDENT_SHEET, PLANT_SHEET, SheetColumn
 from tallyard.sources import sheet_decoder, xlsx
 from tallyard.sources.conform import absent_headers, typed_cells
-from tallyard.sources.deliveries import as_deliveries
+from tallyard.sources.deliveries import as_deliveries, check_named_files
 from tallyard.sources.sheet_decoder import SheetDecoder
 
-WORKBOOK_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
+# Spreadsheets that cannot be decoded (.xls, .xlsb, .ods) are listed too, and get an outcome.
+WORKBOOK_FILES = {
+    "pathGlobFilter": "*.{[xX][lL][sS],[xX][lL][sS][xXmMbB],[oO][dD][sS]}",
+    "recursiveFileLookup": True,
+}
 
 # The decoder travels with each task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -32,7 +36,7 @@ cloudpickle.register_pickle_by_value(sheet_decoder)
 class DecodedWorkbooks:
     """Workbooks as one table of ``entries``: their data rows, and an outcome for each file.
 
-    Persist ``entries`` if both views are to be computed.
+    Store ``entries`` if both views are to be computed.
     """
 
     entries: DataFrame
@@ -65,7 +69,11 @@ class DecodedWorkbooks:
 def read_workbook_files(
     spark: SparkSession, paths: str | list[str], report_month: str | None = None
 ) -> DataFrame:
-    """The ``.xlsx`` files at the paths as a table of workbooks. Fails if a path does not exist."""
+    """The spreadsheets at the paths as a table of workbooks.
+
+    A path that does not exist, or that names a file which cannot be decoded, is an error.
+    """
+    check_named_files(spark, paths, (".xlsx", ".xlsm"))
     return as_workbooks(spark.read.load(paths, "binaryFile", **WORKBOOK_FILES), report_month)
 
 

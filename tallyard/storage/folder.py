@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._root)
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in the folder or a subfolder, without dot files; none if absent."""
         if not self.exists(subfolder):
@@ -60,6 +64,11 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def remove(self, name: str = ".") -> None:
+        """Remove the folder or an entry of it. This is only for what the same run has made."""
+        self._files.delete(self._entry(name), True)
+        self._files.cancelDeleteOnExit(self._entry(name))
+
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -71,8 +80,3 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
-
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._files.delete(self._root, True)
-        self._files.cancelDeleteOnExit(self._root)
