@@ -6,37 +6,26 @@ removes a constant share of the nodes whatever the graph's shape, so even a long
 logarithmically many passes. Each pass is stored, and a lost executor repeats at most one.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.storage.scratch import materialize
-
-# A remainder of this many edges fits any task, and is not worth further shuffles.
-REMAINDER_EDGES = 250_000
+from tallyard.storage.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges (``a``, ``b``) the ``label`` that its component shares."""
-    passes = []
-    edges = materialize(edges)
-    while True:
-        passes.append(materialize(_lowest_neighbours(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
-        edges_left = edges.count()
-        if edges_left <= remainder_edges:
-            break
-    labels = _label_remainder(edges) if edges_left else passes.pop()
-    for merged in reversed(passes):
-        later = labels.toDF("label", "final_label")
-        labels = materialize(
-            merged.join(later, "label", "left").select(
+    with Workspace() as work:
+        passes, edges = [], work.store(edges)
+        while not passes or not edges.isEmpty():
+            passes.append(work.store(_lowest_neighbours(edges, seed=len(passes))))
+            earlier, edges = edges, work.store(_contract(edges, passes[-1]))
+            work.release(earlier)
+        labels = passes.pop()
+        for merged in reversed(passes):
+            labels = merged.join(labels.toDF("label", "final_label"), "label", "left").select(
                 "node", F.coalesce("final_label", "label").alias("label")
             )
-        )
-    return labels
+        return materialize(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,25 +48,3 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
         .selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b")
         .distinct()
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a remainder whose size has been checked, with a union-find."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        nodes = list(parents)
-        yield pa.record_batch({"node": nodes, "label": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")

@@ -27,15 +27,14 @@ def components_by_search(edges):
         yield component
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100])
-def test_chains_stars_and_cycles(spark, remainder_edges):
+def test_chains_stars_and_cycles(spark):
     rng = random.Random(5)
     edges = list(pairwise(range(-100, 200)))
     edges += [(2**62, leaf) for leaf in range(1000, 1300)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]
     found = defaultdict(list)
     graph = small_table(spark, edges, "a bigint, b bigint")
-    for node, label in rows(connected_components(graph, remainder_edges)):
+    for node, label in rows(connected_components(graph)):
         found[label].append(node)
     assert sorted(found.values()) == sorted(map(sorted, components_by_search(edges)))
 
