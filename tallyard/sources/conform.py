@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from tallyard.functions import ColumnOrName, as_column
 from tallyard.functions.dates import serial_of, text_to_serial
@@ -92,7 +92,16 @@ def _typed(table: DataFrame, name: str, column: SheetColumn) -> Column:
         return F.col(name)
     if column.kind is Kind.DAY_SERIAL:
         return serial_of(table, name)
+    if column.kind is Kind.TEXT and isinstance(found, FractionalType):
+        return _as_identifier(F.col(name))
     lossless = IntegralType if column.kind is Kind.WHOLE_NUMBER else NumericType
     if isinstance(found, lossless):
         return F.col(name).cast(column.data_type)
     return _PARSERS[column.kind](F.col(name).cast("string"))
+
+
+def _as_identifier(number: Column) -> Column:
+    """Whole values as plain digits, and NaN as null: codes with gaps often arrive as doubles."""
+    whole = number.try_cast("decimal(38, 0)")
+    text = F.when(number == whole, whole.cast("string"))
+    return text.when(~F.isnan(number), number.cast("string"))

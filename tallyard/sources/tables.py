@@ -1,6 +1,7 @@
 """Stored inputs: a folder in the library's own layout, or single tables from elsewhere."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tallyard import schema
 from tallyard.sources.conform import conform
 
+log = logging.getLogger(__name__)
+
 # The incident columns without which the seven report tables cannot be made.
 REPORT_COLUMNS = (
     "task_text",
@@ -35,6 +38,13 @@ TABLE_SCHEMAS = {
     "plant_workbooks": schema.PLANT_WORKBOOKS,
 }
 
+# Of these tables a folder must have only some columns. Of the others it must have all.
+_REQUIRED_COLUMNS = {
+    "incidents": REPORT_COLUMNS,
+    "plants": ("plant",),
+    "plant_snapshots": ("saved_month", "plant"),
+}
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -48,15 +58,26 @@ class DataFolder:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The named table under its declared schema. This starts no job."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        """The named table under its declared schema. If it is complete, this starts no job.
+
+        A required column that no file has is an error. Any other is logged, and is null.
+        """
+        path, declared = self.path(name), TABLE_SCHEMAS[name]
+        table = self.spark.read.schema(declared).parquet(path)
+        if not _first_file_is_complete(table):
+            stored = _read_all_columns(self.spark, path)
+            schema.require_columns(stored, _REQUIRED_COLUMNS.get(name, declared.names), path)
+            if absent := schema.missing_columns(stored, declared.names):
+                log.warning("%s: columns %s are missing", path, absent)
+        return table
 
 
 def read_incidents(
     spark: SparkSession, path: str, required: Iterable[str] = REPORT_COLUMNS
 ) -> DataFrame:
     """Incidents under source headers or our names, checked and brought to the declared schema."""
-    return conform(spark.read.parquet(path), required=required, role=f"incidents at {path}")
+    table = _read_all_columns(spark, path, schema.INCIDENT_SHEET)
+    return conform(table, required=required, role=f"incidents at {path}")
 
 
 def read_plants(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +85,35 @@ def read_plants(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
         table = spark.read.csv(path, header=True, escape='"', multiLine=True)
     else:
-        table = spark.read.parquet(path)
+        table = _read_all_columns(spark, path, schema.PLANT_SHEET)
     return conform(table, schema.PLANT_SHEET, required=["plant"], role=f"plants at {path}")
 
 
 def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A table that must have every declared column, cast to the declared types."""
-    table = spark.read.parquet(path)
+    table = _read_all_columns(spark, path)
     schema.require_columns(table, declared.names, path)
     return table.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+
+
+def _read_all_columns(
+    spark: SparkSession, path: str, sheet: Sequence[schema.SheetColumn] = ()
+) -> DataFrame:
+    """Every column that any file has. One that files name in both of its ways becomes one."""
+    table = spark.read.option("mergeSchema", True).parquet(path)
+    for column in sheet:
+        if {column.name, column.header} <= set(table.columns):
+            either = F.coalesce(column.name, schema.quoted(column.header))
+            table = table.withColumn(column.name, either).drop(column.header)
+    return table
+
+
+def _first_file_is_complete(table: DataFrame) -> bool:
+    """Whether one footer already shows every column, which spares a job over all of them."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return True
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, path)
+    return all(map(footer.getFileMetaData().getSchema().containsField, table.columns))
