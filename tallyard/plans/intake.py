@@ -1,13 +1,18 @@
-"""Load delivered CSV extracts and workbooks into typed tables, setting aside what is unusable."""
+"""Load delivered CSV extracts and workbooks into typed tables, setting aside what is unusable.
+
+In the stored rows, a delivery's time of arrival stands as ``extracted_at``, so that they can be
+merged into a store of work items. The tables returned leave it out.
+"""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.batches import append_by_name
 from tallyard.operators.cleaning import normalize_column
-from tallyard.runtime import cached
+from tallyard.runtime import run_together
 from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.sources.sheet_decoder import ACCEPTED
 from tallyard.sources.workbooks import (
@@ -15,6 +20,7 @@ from tallyard.sources.workbooks import (
     decode_incident_workbooks,
     decode_plant_workbooks,
 )
+from tallyard.storage.scratch import Workspace
 from tallyard.storage.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -23,16 +29,16 @@ log = logging.getLogger(__name__)
 def load_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the accepted ``incidents``, the ``quarantine`` and the files' ``missing_headers``."""
     extracts = CsvExtracts(records)
-    tables = {
-        "incidents": extracts.incidents(files).drop("extras"),
-        "quarantine": extracts.faults(),
-        "missing_headers": extracts.incomplete_headers(files),
-    }
-    stored = write_tables(tables, output)
+    dated = files.withColumn("extracted_at", F.col("received_at"))
+    with Workspace() as work:
+        rows, rejects = extracts.incidents_and_faults(dated, ["report_month", "extracted_at"], work)
+        gaps = extracts.incomplete_headers(files)
+        tables = {"incidents": rows, "quarantine": rejects, "missing_headers": gaps}
+        stored = write_tables(tables, output)
     faults, incomplete = stored["quarantine"].count(), stored["missing_headers"].count()
     if faults or incomplete:
         log.warning("%d faults found, %d files lack headers; see %s", faults, incomplete, output)
-    return stored
+    return stored | {"incidents": stored["incidents"].drop("extracted_at")}
 
 
 def load_incident_workbooks(workbooks: DataFrame, output: str) -> dict[str, DataFrame]:
@@ -61,13 +67,18 @@ def union_extracts(
 
 
 def _store(decoded: DecodedWorkbooks, output: str, partition_by: list[str]) -> dict[str, DataFrame]:
-    rows = decoded.rows(*partition_by).drop("extras")
-    with cached(decoded.entries):
-        stored_rows = write_table(rows, f"{output}/rows", partition_by=partition_by)
-        outcomes = write_table(decoded.outcomes(), f"{output}/workbooks")
+    with Workspace() as work:
+        decoded = replace(decoded, entries=work.store(decoded.entries))
+        rows = decoded.rows(*partition_by, "received_at").drop("extras")
+        rows = rows.withColumnRenamed("received_at", "extracted_at")
+        writes = {
+            "rows": lambda: write_table(rows, f"{output}/rows", partition_by=partition_by),
+            "outcomes": lambda: write_table(decoded.outcomes(), f"{output}/workbooks"),
+        }
+        stored_rows, outcomes = run_together(rows.sparkSession, writes).values()
     rejected, incomplete = outcomes.agg(
         F.count_if(F.col("status") != ACCEPTED), F.count_if(F.size("missing_headers") > 0)
     ).first()
     if rejected or incomplete:
         log.warning("%d workbooks rejected, %d lack headers; see %s", rejected, incomplete, output)
-    return {"rows": stored_rows, "workbooks": outcomes}
+    return {"rows": stored_rows.drop("extracted_at"), "workbooks": outcomes}

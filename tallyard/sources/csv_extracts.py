@@ -12,7 +12,7 @@ from tallyard.functions.dates import serial_to_timestamp, text_to_serial
 from tallyard.operators.cleaning import drop_phrase_rows, normalize_column
 from tallyard.schema import INCIDENT_SHEET, SHEET_HEADERS, SHEET_NAMES, TEXT_POSITION
 from tallyard.sources.conform import absent_headers, typed_cells
-from tallyard.storage.scratch import materialize
+from tallyard.storage.scratch import Workspace, materialize
 
 # Beyond this size of all layouts together, records are shuffled to meet theirs.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -45,13 +45,12 @@ class CsvExtracts:
         The ``file_columns`` come from ``files``, and are null for an unlisted file. ``extras``
         keeps the values under unexpected headers as ``header=value``.
         """
-        layouts = self._layouts.join(files.select("file_id", *file_columns), "file_id", "left")
         labelled = F.transform(
             "extra_columns",
             lambda extra: F.concat(extra["name"], F.lit("="), _field_at(extra["position"])),
         )
         return (
-            self._accepted(layouts)
+            self._accepted(self._layouts_with(files, file_columns))
             .withColumn("extras", F.array_compact(labelled))
             .select(*_RECORD_KEY, *file_columns, *SHEET_NAMES, "extras")
             .withColumns(typed_cells(INCIDENT_SHEET))
@@ -60,19 +59,16 @@ class CsvExtracts:
 
     def faults(self) -> DataFrame:
         """One row per rejected record (``column_name`` '*') and per value that cannot be read."""
-        unread = {
-            name: F.when(value.isNull(), F.col(name))
-            for name, value in typed_cells(INCIDENT_SHEET).items()
-        }
-        bad_values = F.array(*(_fault(name, F.lit("bad_value"), name) for name in unread))
-        whole_record = F.array(_fault("*", F.col("rejection"), "record_text"))
-        faults = F.when(F.col("rejection").isNull(), bad_values).otherwise(whole_record)
-        return (
-            self._split(self._layouts)
-            .withColumns(unread)
-            .select(*_RECORD_KEY, F.inline(faults))
-            .where(F.col("raw_value").isNotNull())
-        )
+        return _faults(self._parsed(self._layouts))
+
+    def incidents_and_faults(
+        self, files: DataFrame, file_columns: Sequence[str], work: Workspace
+    ) -> tuple[DataFrame, DataFrame]:
+        """``incidents`` without their extras, and ``faults``, from a single parse of the records."""
+        parsed = work.store(self._parsed(self._layouts_with(files, file_columns), file_columns))
+        accepted = parsed.where(F.col("rejection").isNull())
+        incidents = accepted.select(*_RECORD_KEY, *file_columns, *SHEET_NAMES)
+        return normalize_column(incidents), _faults(parsed)
 
     def dates(self) -> DataFrame:
         """The three dates of each accepted record as timestamps, from serials and text alike."""
@@ -152,6 +148,22 @@ class CsvExtracts:
         (total,) = self._headers.agg(size).first()
         return "broadcast" if (total or 0) <= MAX_BROADCAST_BYTES else "merge"
 
+    def _layouts_with(self, files: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+        return self._layouts.join(files.select("file_id", *file_columns), "file_id", "left")
+
+    def _parsed(self, layouts: DataFrame, file_columns: Sequence[str] = ()) -> DataFrame:
+        """Every data record typed, with the raw text of what was rejected or could not be read."""
+        typed, kept = typed_cells(INCIDENT_SHEET), (*_RECORD_KEY, *file_columns, *SHEET_NAMES)
+        rejected = F.when(F.col("rejection").isNotNull(), F.col("record_text")).alias("rejected")
+        raw = [F.col(name).alias(f"raw_{name}") for name in typed]
+        unread = {f"raw_{n}": F.when(F.col(n).isNull(), F.col(f"raw_{n}")) for n in typed}
+        return (
+            self._split(layouts)
+            .select(*kept, "rejection", rejected, *raw)
+            .withColumns(typed)
+            .withColumns(unread)
+        )
+
     def _split(self, layouts: DataFrame) -> DataFrame:
         """The data records with their layout, each sheet column's text and any ``rejection``."""
         rejection = (
@@ -182,6 +194,13 @@ def _field_at(position: Column) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
+def _faults(parsed: DataFrame) -> DataFrame:
+    bad_values = (_fault(n, F.lit("bad_value"), f"raw_{n}") for n in typed_cells(INCIDENT_SHEET))
+    whole_record = F.array(_fault("*", F.col("rejection"), "rejected"))
+    faults = F.when(F.col("rejection").isNull(), F.array(*bad_values)).otherwise(whole_record)
+    return parsed.select(*_RECORD_KEY, F.inline(faults)).where(F.col("raw_value").isNotNull())
+
+
 def _fault(column_name: str, reason: Column, raw_value: str) -> Column:
     return F.struct(
         F.lit(column_name).alias("column_name"),

@@ -4,21 +4,25 @@ import gzip
 import random
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyard.plans.intake import load_csv_extracts
-from tallyard.queries import extracts
+from tallyard.plans.intake import load_csv_extracts, load_incident_workbooks
+from tallyard.queries import extracts, jobs, preparation, reports
+from tallyard.queries.inputs import Inputs
 from tallyard.runtime import small_table
-from tallyard.schema import INCIDENTS, SHEET_HEADERS, SHEET_NAMES, TEAM_AGENTS
+from tallyard.schema import INCIDENTS, SHEET_HEADERS, SHEET_NAMES, TEAM_AGENTS, narrowed
 from tallyard.sources.conform import conform
 from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.sources.csv_files import read_csv_files
 from tallyard.sources.tables import read_checked, read_incidents, read_plants
+from tallyard.sources.workbooks import read_workbook_files
+from tallyard.storage.scratch import Workspace
 from tests.support.compare import assert_matches_statement, assert_rows, plan_of, rows
 from tests.support.example import INCIDENT_ROWS
-from tests.support.tables import table
+from tests.support.tables import incident, table, write_file, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +74,65 @@ def test_readers_name_a_missing_path_or_column(spark, sheet, output):
         read_checked(spark, output, TEAM_AGENTS)
 
 
+@pytest.mark.parametrize("short_file", ["a.parquet", "z.parquet"])
+def test_a_file_without_a_column_does_not_hide_it_in_the_others(spark, tmp_path, short_file):
+    folder = tmp_path / "incidents.parquet"
+    write_file(folder / short_file, [{"id": 1}], narrowed(INCIDENTS, "id"))
+    write_file(folder / "m.parquet", [incident(id=2, ticket="7")])
+    cleaned = preparation.clean_incidents(spark, str(tmp_path))
+    for incidents in (cleaned, Inputs(spark, str(tmp_path)).read("incidents")):
+        assert rows(incidents, "id", "ticket") == [(1, None), (2, "7")]
+
+
+def test_files_under_source_headers_and_under_our_names_read_as_one(spark, sheet, output):
+    sheet.write.parquet(output)
+    sheet.toDF(*SHEET_HEADERS).write.parquet(output, mode="append")
+    assert_rows(read_incidents(spark, output), sheet.union(sheet))
+
+
+@pytest.mark.parametrize("name", ["team_agents", "incidents"])
+def test_a_table_without_agents_fails_by_name_and_leaves_no_report(spark, tmp_path, output, name):
+    data_dir = write_folder(tmp_path / "data", {"incidents": INCIDENT_ROWS})
+    write_file(Path(data_dir, f"{name}.parquet"), [{"id": 1}], narrowed(INCIDENTS, "id"))
+    with pytest.raises(ValueError, match="'agent'"):
+        reports.agent_performance(spark, data_dir)
+    with pytest.raises(ValueError, match="'agent'"):
+        jobs.export_report(spark, data_dir, output)
+    assert not Path(output).exists()
+
+
+def test_identifiers_stored_as_doubles_read_as_plain_digits(spark):
+    values = [820235055.0, 101.0, 101.5, float("nan"), None]
+    tickets = conform(small_table(spark, zip(values), "Ticket double")).select("ticket").collect()
+    assert [row.ticket for row in tickets] == ["820235055", "101", "101.5", None, None]
+
+
+def test_files_that_cannot_be_read_are_reported(spark, tmp_path, output):
+    for name, read in (("2025-08.txt", read_csv_files), ("2025-08 DB.xlsb", read_workbook_files)):
+        (tmp_path / name).write_text("ID\n1\n")
+        with pytest.raises(ValueError, match=f"{name} cannot be read"):
+            read(spark, [str(tmp_path / name)])
+    outcomes = load_incident_workbooks(read_workbook_files(spark, str(tmp_path)), output)
+    assert rows(outcomes["workbooks"], "status") == [("unreadable",)]
+
+
+def test_quoting_alone_decides_how_many_lines_a_record_has(spark, tmp_path):
+    note = "\n".join(["9,inner"] * 40_000)
+    # The stray quotes around record 4 are made up for the test.
+    (tmp_path / "long.csv").write_text(f'ID,Ticket\n1,"{note}"\n2,b\n3,"c\n4,"d"\n5,e"\n')
+    files, records = read_csv_files(spark, str(tmp_path))
+    loaded = CsvExtracts(records).incidents(files)
+    assert rows(loaded, "id", "ticket") == [(1, note), (2, "b"), (4, "d")]
+
+
+def test_rows_and_faults_come_from_one_parse(spark, odd_dir):
+    files, records = map(Inputs(spark, odd_dir).read, ["extract_files", "extract_records"])
+    with Workspace() as work:
+        loaded, faults = CsvExtracts(records).incidents_and_faults(files, ["report_month"], work)
+        assert "extract_records" not in plan_of(loaded) + plan_of(faults)
+        assert_matches_statement(faults, "extract_quarantine", odd_dir)
+
+
 def test_the_lookup_may_be_a_csv_file(spark, tmp_path):
     (tmp_path / "plants.csv").write_text('REGION,Plant\n"WEST, upper",0101\n')
     plants = read_plants(spark, str(tmp_path / "plants.csv"))
