@@ -1,11 +1,14 @@
 """Predict how many days a work item takes.
 
 A prediction is the overall mean times one factor each for the item's category, agent and plant.
-Each factor is the ratio of actual to so far expected days, pulled towards 1 where there are few
-items. The model is a table that can be read by eye, and has no limit on the number of levels.
+Each factor is the ratio of actual to so far expected days. Those of agents and plants are pulled
+towards 1 as if each had some more items that went as expected. How many is chosen on a held-out part
+of the training items, where leaving agents and plants out altogether is the choice to beat. The
+model is a table that can be read by eye, and has no limit on the number of levels.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,13 @@ FEATURES = ("category", "agent", "plant")
 _FACTORS = "feature string, level string, factor double"
 _OVERALL = "overall"
 
+# The numbers of imagined items to try per agent and per plant. None leaves the feature out.
+_PRIORS = list(product([None, 1000, 100, 10], repeat=2))
+_VALIDATION_EVERY = 4
+
+# A choice must beat the category means by this many standard errors on the held-out items.
+_LEAST_EVIDENCE = 3
+
 
 @dataclass(frozen=True)
 class DurationModel:
@@ -28,27 +38,25 @@ class DurationModel:
     factors: DataFrame
 
     @classmethod
-    def train(cls, finished: DataFrame, path: str, prior_items: float = 10) -> "DurationModel":
-        """Learn from items with ``days_spent``, save to ``path`` and load back.
-
-        Each level is treated as if it had ``prior_items`` more items that went as expected.
-        """
-        spark = finished.sparkSession
+    def train(cls, finished: DataFrame, path: str) -> "DurationModel":
+        """Learn from all the items, which have ``days_spent``, save to ``path`` and load back."""
+        spark, days = finished.sparkSession, F.col("days_spent")
+        held_out = F.pmod(F.xxhash64("*"), _VALIDATION_EVERY) == 0
         cells = materialize(
-            finished.groupBy(*FEATURES).agg(
-                F.count("*").alias("items"), F.sum("days_spent").alias("days")
+            finished.withColumn("held_out", held_out)
+            .groupBy(*FEATURES, "held_out")
+            .agg(
+                F.count("*").alias("items"),
+                F.sum(days).alias("days"),
+                F.sum(days**2).alias("squares"),
             )
         )
         mean = cells.agg(F.sum("days") / F.sum("items")).first()[0]
         factors = [small_table(spark, [(_OVERALL, None, mean)], _FACTORS)]
         if mean:
-            prior = prior_items * mean
-            ratio = (F.sum("days") + prior) / (F.sum("expected") + prior)
-            cells = cells.withColumn("expected", F.col("items") * mean)
-            for feature in FEATURES:
-                levels = cells.groupBy(_level(feature)).agg(ratio.alias("factor"))
-                factors.append(levels.withColumn("feature", F.lit(feature)))
-                cells = _scaled(cells, "expected", feature, levels)
+            all_cells = cells.withColumn("held_out", F.lit(False))
+            levels, _ = _fit(all_cells, mean, [_best_priors(cells, mean)])
+            factors += [table.drop("choice") for table in levels]
         write_table(append_by_name(factors), f"{path}/factors")
         return cls.load(spark, path)
 
@@ -89,14 +97,58 @@ def prediction_errors(training: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def _fit(cells: DataFrame, mean: float, priors: list[tuple]) -> tuple[list[DataFrame], DataFrame]:
+    """For each ``choice`` of priors: every feature's factors, and the cells with their ``guess``."""
+    choices = F.lit([[0, *pair] for pair in priors]).cast("array<array<double>>")
+    cells = cells.select("*", F.posexplode(choices).alias("choice", "priors"))
+    cells, factors = cells.withColumn("guess", F.lit(mean)), []
+    for place, feature in enumerate(FEATURES):
+        prior = F.first("priors")[place] * mean
+        ratio = (F.sum("days") + prior) / (F.sum(F.col("guess") * F.col("items")) + prior)
+        groups = cells.where("NOT held_out").groupBy("choice", _level(feature))
+        levels = materialize(groups.agg(ratio.alias("factor")).dropna(subset="factor"))
+        factors.append(levels.withColumn("feature", F.lit(feature)))
+        cells = _scaled(cells, "guess", feature, levels)
+    return factors, cells
+
+
+def _best_priors(cells: DataFrame, mean: float) -> tuple:
+    """The priors with the least held-out error among those that clearly beat the first."""
+    guess, items = F.col("guess"), F.col("items")
+    guessed = _fit(cells, mean, _PRIORS)[1].where("held_out").withColumn("cell", F.struct(*FEATURES))
+    plain = guessed.where("choice = 0").select("cell", guess.alias("plain"))
+    trials = (
+        guessed.join(plain, "cell")
+        .groupBy("choice")
+        .agg(
+            F.sum(F.col("squares") - 2 * guess * F.col("days") + items * guess**2).alias("error"),
+            (F.sum(items * (guess - F.col("plain")) ** 2) / F.sum(items)).alias("departure"),
+        )
+        .orderBy("choice")
+        .collect()
+    )
+    # The gain in squared error has a variance of 4 times the error times the mean departure.
+    convincing = [
+        (error, choice)
+        for choice, error, departure in trials
+        if trials[0].error - error > _LEAST_EVIDENCE * 2 * abs(error * departure) ** 0.5
+    ]
+    return _PRIORS[min(convincing)[1] if convincing else 0]
+
+
 def _level(feature: str) -> Column:
     return F.col(feature).cast("string").alias("level")
 
 
 def _scaled(rows: DataFrame, target: str, feature: str, levels: DataFrame) -> DataFrame:
-    """Multiply a column by the factor of each row's level. Null is a level like any other."""
+    """Multiply a column by the factor of each row's level. Null is a level like any other.
+
+    Any further columns of ``levels`` must match as well.
+    """
+    keyed = levels.withColumn("level", F.struct("level"))
     return (
-        rows.join(levels, F.col(feature).cast("string").eqNullSafe(F.col("level")), "left")
+        rows.withColumn("level", F.struct(_level(feature)))
+        .join(keyed, keyed.drop("factor").columns, "left")
         .withColumn(target, F.col(target) * F.coalesce("factor", F.lit(1.0)))
-        .drop("level", "factor")
+        .select(*rows.columns)
     )

@@ -4,6 +4,8 @@ A message is a few words about one thing, so each gets a single topic: spherical
 the texts by the words that they share.
 """
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -15,15 +17,26 @@ from tallyard.operators.issues import issue_counts
 from tallyard.rules import OTHER
 from tallyard.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _LANGUAGES = ("english", "spanish", "french")
 _WORD_FEATURES = 1 << 13
 
 
-def assign_topics(cleaned: DataFrame, topics: int = 24, seed: int = 1) -> DataFrame:
+def assign_topics(
+    cleaned: DataFrame,
+    topics: int = 24,
+    seed: int = 1,
+    tolerance: float = 1e-4,
+    max_iterations: int = 1_000,
+) -> DataFrame:
     """Each category's distinct ``issue`` texts with their ``row_count``, ``words`` and ``topic``.
 
     A text weighs as the square root of its rows, so that free notes are not drowned by system
     messages that repeat all day. A text of nothing but stop words has no topic.
+
+    The fit ends when no centre moves by more than ``tolerance`` in cosine distance.
+    ``max_iterations`` only guards against a fit that never settles, and reaching it is logged.
     """
     texts = materialize(_with_content_words(issue_counts(cleaned, "category")))
     has_words = F.size("words") > 0
@@ -31,11 +44,13 @@ def assign_topics(cleaned: DataFrame, topics: int = 24, seed: int = 1) -> DataFr
     worded = texts.where(has_words).withColumn("weight", F.sqrt("row_count"))
     if worded.isEmpty():
         return wordless
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES),
-        KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=10),
-    ]
-    clustered = Pipeline(stages=stages).fit(worded).transform(worded)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES)
+    kmeans = KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="weight")
+    kmeans.setParams(tol=tolerance, maxIter=max_iterations)
+    model = Pipeline(stages=[hashing, kmeans]).fit(worded)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        log.warning("the topics had not settled after %d iterations", max_iterations)
+    clustered = model.transform(worded)
     topic = (F.col("prediction") + 1).alias("topic")
     return materialize(clustered.select(*texts.columns, topic).union(wordless))
 

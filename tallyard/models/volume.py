@@ -1,8 +1,9 @@
 """Forecast each plant's weekly number of new work items.
 
-A small plant's last few weeks are mostly noise, while its share of all work is steady. So the
-forecast averages two estimates: the plant's own recent mean, and its longer-run share of the recent
-mean of all plants.
+The forecast starts from the plant's mean over the last weeks. For a small plant that is mostly
+noise, while its long-run share of all work is steady, so the mean may move halfway towards that
+share. It does so only if the two differ by no more than sampling noise explains, and only if this
+rule would have done better in the weeks just before.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from tallyard.storage.scratch import materialize
 # Day serial 2, 1900-01-01, was a Monday.
 _FIRST_MONDAY = 2
 
+# A gap of more standard errors than this is a change of level, not noise.
+_NOISE_LIMIT = 2
+
 
 def forecast_plant_volume(
     cleaned: DataFrame, horizon: int = 4, recent_weeks: int = 8, share_weeks: int = 52
@@ -30,32 +34,49 @@ def forecast_plant_volume(
         .agg(F.count_distinct("id").alias("items"), F.max("day").alias("last_day"))
     )
     first_unfinished = weekly.agg(_week_of(F.max("last_day") + 1)).scalar()
-    blocks = weekly.withColumn("offset", F.explode(F.lit([-horizon, 0]))).withColumn(
+    origins = F.explode(F.lit([-2 * horizon, -horizon, 0]))
+    blocks = weekly.withColumn("offset", origins).withColumn(
         "origin", first_unfinished + F.col("offset")
     )
-    recent, longer = _items_before(recent_weeks), _items_before(share_weeks)
-    own = blocks.groupBy("origin", "plant").agg(recent.alias("recent"), longer.alias("longer"))
-    overall = blocks.groupBy("origin").agg(recent.alias("all_recent"), longer.alias("all_longer"))
-    by_share = F.coalesce(F.try_divide("longer", "all_longer"), F.lit(0.0)) * F.col("all_recent")
-    actual = F.when(F.col("week") < first_unfinished, F.coalesce("items", F.lit(0)))
-    return (
-        own.join(overall, "origin")
+    candidates = materialize(
+        _estimates(blocks, recent_weeks, share_weeks)
         .withColumn("week", F.explode(F.sequence("origin", F.col("origin") + (horizon - 1))))
         .join(weekly, ["plant", "week"], "left")
-        .select(
-            "plant",
-            day_to_date(F.col("week") * 7 + _FIRST_MONDAY).alias("week_start"),
-            actual.alias("actual_items"),
-            ((F.col("recent") + by_share) / (2 * recent_weeks)).alias("forecast_items"),
-        )
+        .fillna({"items": 0})
+    )
+    own_error, shrunk_error = (F.sum(F.abs(F.col("items") - F.col(n))) for n in ("own", "shrunk"))
+    backtests = candidates.groupBy((F.col("origin") + horizon).alias("origin")).agg(
+        (F.round(own_error - shrunk_error, 6) > 0).alias("shrinking_helped")
+    )
+    forecast = F.when(F.col("shrinking_helped"), F.col("shrunk")).otherwise(F.col("own"))
+    return candidates.join(backtests, "origin").select(
+        "plant",
+        day_to_date(F.col("week") * 7 + _FIRST_MONDAY).alias("week_start"),
+        F.when(F.col("week") < first_unfinished, F.col("items")).alias("actual_items"),
+        forecast.alias("forecast_items"),
     )
 
 
+def _estimates(blocks: DataFrame, recent_weeks: int, share_weeks: int) -> DataFrame:
+    """Per ``origin`` and plant: its ``own`` recent mean, and that mean ``shrunk`` if noise allows."""
+    items, own = F.col("items"), F.col("own")
+    recent, longer = _mean_before(items, recent_weeks), _mean_before(items, share_weeks)
+    spread = (_mean_before(items**2, recent_weeks) - recent**2).alias("spread")
+    plants = blocks.groupBy("origin", "plant").agg(recent.alias("own"), longer.alias("long"), spread)
+    overall = blocks.groupBy("origin").agg(F.try_divide(recent, longer).alias("trend"))
+    by_share = F.col("long") * F.col("trend")
+    # Chance alone gives counts a variance of their mean; steadier weeks leave less room for it.
+    variance = F.when(own == 0, by_share).otherwise(F.least(by_share, 2 * F.col("spread")))
+    is_noise = (own - by_share) ** 2 <= _NOISE_LIMIT**2 * variance / recent_weeks
+    shrunk = F.when(is_noise, (own + by_share) / 2).otherwise(own)
+    return plants.join(overall, "origin").select("origin", "plant", own, shrunk.alias("shrunk"))
+
+
 def _week_of(day: Column) -> Column:
     return F.floor((day - _FIRST_MONDAY) / 7).cast("int")
 
 
-def _items_before(weeks: int) -> Column:
-    """Aggregate: the items of so many weeks before the ``origin`` of a forecast."""
+def _mean_before(value: Column, weeks: int) -> Column:
+    """Aggregate: the mean over so many weeks before the ``origin``, empty weeks counting 0."""
     is_within = (F.col("origin") - F.col("week")).between(1, weeks)
-    return F.sum(F.when(is_within, F.col("items")).otherwise(0))
+    return F.sum(F.when(is_within, value).otherwise(0)) / weeks

@@ -101,6 +101,21 @@ def test_unseen_levels_count_as_average(spark, output, days):
     assert DurationModel.load(spark, output).predict(unseen).first().predicted_days == days / 2
 
 
+def test_features_without_signal_leave_the_category_means(spark, output):
+    items = spark.range(20_000).selectExpr(
+        "id",
+        "string(id % 3) AS category",
+        "string(pmod(hash(id, 1), 60)) AS agent",
+        "bigint(pmod(hash(id, 2), 400)) AS plant",
+        "id % 3 + pmod(hash(id, 3), 17) AS days_spent",
+    )
+    predicted = DurationModel.train(items, output).predict(items)
+    assert_rows(
+        predicted.select("category", "predicted_days").distinct(),
+        items.groupBy("category").avg("days_spent"),
+    )
+
+
 def test_a_single_month_leaves_nothing_to_learn_from(spark, output):
     incidents = table(spark, INCIDENT_ROWS)
     suggested = training.suggest_categories(incidents, f"{output}/category")
@@ -167,6 +182,32 @@ def test_a_forecast_never_sees_its_own_weeks(spark):
     assert [row[2:] for row in found] == [(1, 1.0)] * 3 + [(9, 1.0)] + [(None, 2.0)] * 4
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [((100, 20, 60), (20, 100, 60)), ((100, 80, 60), (0, 80, 60)), ((0, 80, 60), (100, 80, 60))],
+    ids=["level shift", "closed plant", "new plant"],
+)
+def test_a_forecast_follows_a_change_of_level(spark, before, after):
+    sunday, levels = 45900, np.array([before] * 30 + [after] * 14)
+    weekly = levels + np.random.default_rng(0).integers(-4, 5, levels.shape) * (levels > 0)
+    incidents = [
+        incident(id=number, plant=str(plant), start_date=sunday + 7.0 * week)
+        for (week, plant), count in np.ndenumerate(weekly)
+        for number in range(count)
+    ]
+    tested = forecast_plant_volume(table(spark, incidents)).dropna().collect()
+    error = sum(abs(row.actual_items - row.forecast_items) for row in tested)
+    assert error <= 1.1 * abs(weekly[-4:] - weekly[-12:-4].mean(axis=0)).sum()
+
+
+def test_topics_are_fitted_until_they_settle(spark, caplog):
+    texts = [(" ".join(words), "Other") for words in combinations("aa bb cc dd ee ff".split(), 3)]
+    assign_topics(small_table(spark, texts, MESSAGES), topics=3)
+    assert "had not settled" not in caplog.text
+    assign_topics(small_table(spark, texts, MESSAGES), topics=3, max_iterations=1)
+    assert "had not settled" in caplog.text
+
+
 def test_topics_recover_planted_themes(spark):
     themes = {"Pricing": "price rate surcharge tax fee", "Other": "gate barge rail truck route"}
     messages = [
