@@ -1,10 +1,12 @@
 """A stored table of CSV deliveries, in which a corrected file replaces its earlier version."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyard.operators.lookups import only_listed
+from tallyard.operators.lookups import flag_listed, only_listed
 from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES, narrowed
 from tallyard.sources.csv_extracts import CsvExtracts
 from tallyard.storage.batch_table import BatchTable
@@ -13,67 +15,65 @@ from tallyard.storage.scratch import materialize
 LOADED = "loaded"
 REPLACED = "replaced"
 
+_LOAD = StructField("load_id", StringType())
 _ROWS = StructType(
     [
         *narrowed(EXTRACT_RECORDS, "file_id", "record_no"),
         *narrowed(EXTRACT_FILES, "file_name", "report_month"),
         *narrowed(INCIDENTS, *SHEET_NAMES),
+        _LOAD,
     ]
 )
-_LOG = StructType([*EXTRACT_FILES, StructField("status", StringType())])
+_LOG = StructType([*EXTRACT_FILES, _LOAD])
+_VERSION = ["file_id", "load_id"]
 
 
 class ExtractStore:
-    """Keeps the rows of the latest delivery under each file name, in whatever order they load.
-
-    Rows are committed before the log. If a run stops in between, the next one loads the same
-    deliveries again, and they replace their own rows.
+    """Shows the rows of the latest delivery under each file name, in whatever order they load.
 
-    A correction rewrites the one folder that holds its earlier version. Each load makes a folder
-    per month and bucket of file names, so more ``buckets`` make corrections of large loads cheaper.
+    A load only appends: first its rows, then its entries in the log, which alone says whose rows
+    are in force. So a correction writes nothing but its own rows. If a run stops in between, its
+    rows are never shown, and the next one loads them again. ``compact`` sheds what is not shown.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
-        bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets))
-        partition = F.concat_ws(".", "report_month", bucket)
-        self._rows = BatchTable(spark, f"{path}/rows", _ROWS, partition)
+    def __init__(self, spark: SparkSession, path: str):
+        self._rows = BatchTable(spark, f"{path}/rows", _ROWS, "report_month")
         self._log = BatchTable(spark, f"{path}/deliveries", _LOG)
 
     def load(self, files: DataFrame, records: DataFrame) -> None:
         """Load the listed deliveries. Those logged before, or outdated already, are not read."""
-        deliveries = materialize(self._judge(files))
-        fresh = deliveries.where("is_fresh")
+        logged = self._log.read()
+        listed = files.select(*(F.col(field.name).cast(field.dataType) for field in EXTRACT_FILES))
+        fresh = materialize(
+            listed.join(logged, "file_id", "left_anti").withColumn("load_id", F.lit(uuid4().hex))
+        )
         if fresh.isEmpty():
             return
-        winners = fresh.where(F.col("status") == LOADED)
+        winners = materialize(only_listed(fresh, "file_id", _in_force(logged.unionByName(fresh))))
         extracts = CsvExtracts(only_listed(records, "file_id", winners))
-        added = extracts.incidents(winners, ["file_name", "report_month"])
-
-        def corrected(stored: DataFrame) -> DataFrame:
-            return stored.join(winners, "file_name", "left_anti").unionByName(added.drop("extras"))
-
-        self._rows.merge(winners.select("file_name"), corrected)
-        self._log.replace(deliveries)
+        self._rows.append(extracts.incidents(winners, ["file_name", "report_month", "load_id"]))
+        self._log.append(fresh)
 
     def read(self) -> DataFrame:
         """The accepted records of the deliveries in force."""
-        return self._rows.read()
+        return self._shown(self._rows.read()).drop("load_id")
 
     def deliveries(self) -> DataFrame:
         """Every delivery seen so far, with the ``status`` 'loaded' or 'replaced'."""
-        return self._log.read()
-
-    def _judge(self, files: DataFrame) -> DataFrame:
-        """Logged and fresh deliveries, with the status that each has from now on."""
         logged = self._log.read()
-        known = logged.unionByName(
-            files.select(*EXTRACT_FILES.names).join(logged, "file_id", "left_anti"),
-            allowMissingColumns=True,
-        )
-        latest = F.max(F.struct("received_at", "file_id"))["file_id"]
-        winners = known.groupBy("file_name").agg(latest.alias("winner")).select("winner")
-        return known.join(winners, F.col("file_id") == F.col("winner"), "left").select(
-            *EXTRACT_FILES.names,
-            F.col("status").isNull().alias("is_fresh"),
-            F.when(F.col("winner").isNull(), REPLACED).otherwise(LOADED).alias("status"),
-        )
+        status = F.when(F.col("in_force"), LOADED).otherwise(REPLACED).alias("status")
+        flagged = flag_listed(logged, "file_id", _in_force(logged), "in_force")
+        return flagged.select(*EXTRACT_FILES.names, status)
+
+    def compact(self) -> None:
+        """Rewrite the folders that hold rows of replaced deliveries or stopped loads without them."""
+        stored = self._rows.read().select(*_VERSION).distinct()
+        self._rows.merge(stored.join(_in_force(self._log.read()), _VERSION, "anti"), self._shown)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.join(_in_force(self._log.read()), _VERSION, "left_semi")
+
+
+def _in_force(log: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("received_at", *_VERSION)).alias("latest")
+    return log.groupBy("file_name").agg(latest).select(*(f"latest.{name}" for name in _VERSION))

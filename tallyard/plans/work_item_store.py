@@ -1,5 +1,6 @@
 """A stored table with the current version of each work item."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,41 +8,60 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.work_items import current_rows, is_open
 from tallyard.runtime import run_together
-from tallyard.schema import INCIDENTS
+from tallyard.schema import INCIDENTS, require_columns
 from tallyard.storage.batch_table import BatchTable
+from tallyard.storage.ranged_table import ROWS_PER_FILE, RangedTable
+
+log = logging.getLogger(__name__)
 
 
 class WorkItemStore:
     """Merges extracts by id. The result is the same for any batching, order or replay.
 
-    Finished items are stored by month, and open ones in a partition of their own. A batch rewrites
-    only the folders that hold one of its ids. As it is the open items that extracts repeat, that is
-    usually just the small one.
+    Finished items are stored by month, and open ones apart, in files that each cover a range of
+    ids. A batch looks only into files whose range holds one of its ids, and rewrites only those
+    that hold the id itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
         self._spark = spark
-        partition = F.when(is_open(), "open").otherwise(F.col("report_month"))
-        self._items = BatchTable(spark, f"{path}/items", INCIDENTS, partition)
-        self._without_id = BatchTable(spark, f"{path}/without_id", INCIDENTS)
+        self._items = RangedTable(
+            spark,
+            f"{path}/items",
+            INCIDENTS,
+            key="id",
+            rows_per_file=rows_per_file,
+            partition=F.when(is_open(), "open").otherwise(F.col("report_month")),
+        )
+        self._without_id = BatchTable(spark, f"{path}/without_id", INCIDENTS, "report_month")
+
+    def merge(self, incidents: DataFrame, batch: str = "a batch") -> None:
+        """Insert new ids, update known ones and set rows without an id aside.
 
-    def merge(self, incidents: DataFrame, batch: str) -> None:
-        """Insert new ids, update known ones and set rows without an id aside, once per batch."""
+        Both steps go by content, so a batch may come again, grown or cut differently. Its name
+        appears only in the log.
+        """
+        require_columns(incidents, INCIDENTS.names, "incidents")
         rows = incidents.select(*INCIDENTS.names)
 
         def latest(stored: DataFrame) -> DataFrame:
             return current_rows(stored.unionByName(rows))
 
         steps = {
-            "items": partial(self._items.merge, rows.select("id").distinct(), latest, batch),
-            "without_id": partial(self._without_id.append, rows.where(F.col("id").isNull()), batch),
+            "items": partial(self._items.merge, rows.select("id").distinct(), latest),
+            "without_id": partial(self._set_aside, rows.where(F.col("id").isNull())),
         }
         run_together(self._spark, steps)
+        log.info("merged %s", batch)
 
     def read(self) -> DataFrame:
         """The current row of every id."""
         return self._items.read()
 
     def rows_without_id(self) -> DataFrame:
-        """The rows that could not enter the table."""
+        """The rows that could not enter the table, each as often as any one batch had it."""
         return self._without_id.read()
+
+    def _set_aside(self, rows: DataFrame) -> None:
+        if months := self._without_id.partitions_of(rows):
+            self._without_id.append(rows.exceptAll(self._without_id.read(months)))

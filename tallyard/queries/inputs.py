@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyard.operators.cleaning import clean_incidents
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.enrichment import categorize
-from tallyard.operators.work_items import current_items
+from tallyard.operators.work_items import as_items, current_items
+from tallyard.plans.work_item_store import WorkItemStore
 from tallyard.runtime import distinct_labels
 from tallyard.sources.tables import DataFolder
+from tallyard.storage.folder import Folder
 
 
 class Inputs(DataFolder):
@@ -36,9 +38,16 @@ class Inputs(DataFolder):
         """The detail table of the report."""
         return report_detail(self.read("incidents"), self.scope())
 
-    def items(self) -> DataFrame:
-        """The current version of each work item that is no lock message."""
-        return current_items(self.read("incidents"), self.taxonomy())
+    def items(self, store: str | None = None) -> DataFrame:
+        """The current version of each work item that is no lock message.
+
+        Given the folder of a ``WorkItemStore``, they are read from there, which spares the sort.
+        """
+        if store is None:
+            return current_items(self.read("incidents"), self.taxonomy())
+        if not Folder(self.spark, store).exists("items"):
+            raise FileNotFoundError(f"{store} holds no stored work items")
+        return as_items(WorkItemStore(self.spark, store).read(), self.taxonomy())
 
     def month_batches(self, name: str, batches: int) -> dict[str, DataFrame]:
         """The whole named table as runs of consecutive months, oldest first, by their range."""

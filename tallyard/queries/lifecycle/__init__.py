@@ -1,4 +1,7 @@
-"""What happens to work items over time: backlog, handoffs, rework and linked cases."""
+"""What happens to work items over time: backlog, handoffs, rework and linked cases.
+
+Queries with a ``store`` can start from the folder that ``upsert`` keeps, instead of the extracts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,25 +20,28 @@ def agent_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_items.agent_handoffs(inputs.read("incidents"), inputs.read("team_agents"))
 
 
-def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_backlog_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Items opened, closed and still open per plant on every calendar day."""
-    return backlog.open_backlog_daily(Inputs(spark, data_dir).items())
+    return backlog.open_backlog_daily(Inputs(spark, data_dir).items(store))
 
 
-def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Open items per agent and category in age bands, as of the latest start in the data."""
     inputs = Inputs(spark, data_dir)
-    return backlog.backlog_aging(inputs.items(), backlog.latest_start_day(inputs.read("incidents")))
+    today = backlog.latest_start_day(inputs.read("incidents"))
+    return backlog.backlog_aging(inputs.items(store), today)
 
 
-def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_percentiles(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Exact median and tail times to finish an item, per agent and category."""
-    return backlog.resolution_percentiles(Inputs(spark, data_dir).items())
+    return backlog.resolution_percentiles(Inputs(spark, data_dir).items(store))
 
 
-def unposted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def unposted_stock(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Quantity on open inventory items per plant, product and unit."""
-    return backlog.unposted_stock(Inputs(spark, data_dir).items())
+    return backlog.unposted_stock(Inputs(spark, data_dir).items(store))
 
 
 def plant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +54,9 @@ def ticket_rework(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.ticket_rework(Inputs(spark, data_dir).categorized())
 
 
-def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_transitions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Which kind of incident follows which on a ticket, to find fixes that cause more errors."""
-    return tickets.category_transitions(Inputs(spark, data_dir).items())
+    return tickets.category_transitions(Inputs(spark, data_dir).items(store))
 
 
 def linked_cases(spark: SparkSession, data_dir: str) -> DataFrame:

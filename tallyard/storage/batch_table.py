@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder that it is reading, and a write that stops halfway must not damage
 the table. So each update goes to new folders, and takes effect when a small commit file lists the
-folders that now make up the table. A table has one writer at a time.
+parts that now make up the table. A table has one writer at a time.
 """
 
 import json
@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,25 +19,36 @@ from tallyard.runtime import distinct_labels, small_table
 from tallyard.schema import as_schema, require_columns
 from tallyard.storage.folder import Folder
 
-_PARTITION = "partition"
+PARTITION = "partition"
 _UNLABELLED = "all"
 
+# The folders or files of a table, each with its least and greatest key if those are recorded.
+Parts = dict[str, list[int] | None]
+
 
 class BatchTable:
     """A stored table with one folder per update and value of ``partition``.
 
     Updates may carry a batch name. One whose name is already committed is skipped, which makes
     replays and restarts harmless.
+
+    Nothing is deleted, unless ``tidy`` is set: then the parts that this object itself wrote go as
+    soon as it replaces them, which breaks reads that are still under way.
     """
 
+    part_is_file = False
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
         partition: ColumnOrName | None = None,
+        tidy: bool = False,
     ):
         self._spark = spark
+        self._tidy = tidy
+        self._own_parts: set[str] = set()
         self._schema = as_schema(schema).toNullable()
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
@@ -48,7 +59,7 @@ class BatchTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of those listed."""
-        return self._read(self._folders(partitions))
+        return self._read(self._parts(partitions))
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether an update of that name has been committed."""
@@ -70,14 +81,14 @@ class BatchTable:
     ) -> None:
         """Put rows in the place of all partitions or of those listed, from which they may stem."""
         if not self.has_batch(batch):
-            self._commit(rows, self._folders(partitions), batch)
+            self._commit(rows, self._parts(partitions), batch)
 
     def merge(
         self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
-        """Replace the rows of just the folders that hold any of the keys by ``rewrite(rows)``."""
+        """Replace the rows of just the parts that hold any of the keys by ``rewrite(rows)``."""
         if not self.has_batch(batch):
-            touched = self._folders_holding(keys)
+            touched = self._parts_holding(keys)
             self._commit(rewrite(self._read(touched)), touched, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
@@ -91,41 +102,60 @@ class BatchTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished updates, which a retention job may clear when idle."""
         written = {folder for update in self._data.names() for folder in self._folders_of(update)}
-        return [f"{self._data.path}/{folder}" for folder in sorted(written - set(self._folders()))]
+        used = {"/".join(part.split("/")[:2]) for part in self._parts()}
+        return [self._path_of(folder) for folder in sorted(written - used)]
 
     def _commit(self, rows: DataFrame, dropped: Collection[str], batch: str | None) -> None:
         require_columns(rows, self._schema.names, f"rows for {self._data.path}")
-        number, kept = len(self._commits.names()), set(self._folders()) - set(dropped)
-        update = uuid4().hex
-        labelled = rows.to(self._schema).withColumn(_PARTITION, self._label)
-        labelled.write.parquet(f"{self._data.path}/{update}", partitionBy=_PARTITION)
-        folders = sorted(kept.union(self._folders_of(update)))
+        number, dropped = len(self._commits.names()), set(dropped)
+        kept = {part: bounds for part, bounds in self._parts().items() if part not in dropped}
+        added = self._write(rows.to(self._schema).withColumn(PARTITION, self._label), uuid4().hex)
         if len(self._commits.names()) != number:
             raise RuntimeError(f"{self._commits.path} was changed by another run")
-        self._commits.create_text(f"{number:010d}-{quote(batch or '', '')}", json.dumps(folders))
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        name = f"{number:010d}-{quote(batch or '', '')}"
+        self._commits.create_text(name, json.dumps(kept | added, sort_keys=True))
+        if self._tidy:
+            for part in self._own_parts & dropped:
+                self._data.remove(part)
+            self._own_parts = (self._own_parts - dropped).union(added)
+
+    def _write(self, rows: DataFrame, update: str) -> Parts:
+        rows.write.parquet(self._path_of(update), partitionBy=PARTITION)
+        return dict.fromkeys(self._folders_of(update))
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return small_table(self._spark, [], self._schema)
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*map(self._path_of, parts))
 
-    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders in the latest commit, of all partitions or of those listed."""
+    def _parts(self, partitions: Collection[str] | None = None) -> Parts:
+        """The parts in the latest commit, of all partitions or of those listed."""
         commits = self._commits.names()
-        folders = json.loads(self._commits.read_text(commits[-1])) if commits else []
-        if partitions is None:
-            return folders
-        return [folder for folder in folders if unquote(folder.partition("=")[2]) in partitions]
-
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
-        if not (folders := self._folders()):
+        parts = json.loads(self._commits.read_text(commits[-1])) if commits else {}
+        return {
+            part: bounds
+            for part, bounds in parts.items()
+            if partitions is None or unquote(part.split("/")[1].partition("=")[2]) in partitions
+        }
+
+    def _candidates(self, keys: DataFrame) -> list[str]:
+        """The parts that may hold any of the keys."""
+        return list(self._parts())
+
+    def _parts_holding(self, keys: DataFrame) -> list[str]:
+        if not (parts := self._candidates(keys)):
             return []
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-        stored = self._read(folders).select(*keys.columns, folder.alias("_folder"))
+        stored = self._read(parts).select(*keys.columns, self._part_of_row().alias("_part"))
         matches = stored.join(keys, keys.columns, "left_semi")
-        return [unquote(uri) for uri in distinct_labels(matches, "_folder", bound=len(folders))]
+        return [unquote(uri) for uri in distinct_labels(matches, "_part", bound=len(parts))]
+
+    def _part_of_row(self) -> Column:
+        file = F.substring_index("_metadata.file_path", "/", -3)
+        return file if self.part_is_file else F.substring_index(file, "/", 2)
 
     def _folders_of(self, update: str) -> list[str]:
         names = self._data.names(update)
-        return [f"{update}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+        return [f"{update}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
+
+    def _path_of(self, part: str) -> str:
+        return f"{self._data.path}/{part}"

@@ -1,5 +1,6 @@
 """Build small tables from dictionaries, in which columns that are left out are null."""
 
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -33,3 +34,11 @@ def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, schema in TABLE_SCHEMAS.items():
         write_file(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
+
+
+def rows_written(folder: str, action: Callable[[], object]) -> int:
+    """The rows in the Parquet files that an action adds under a folder."""
+    before = set(Path(folder).rglob("*.parquet"))
+    action()
+    added = set(Path(folder).rglob("*.parquet")) - before
+    return sum(pq.read_metadata(file).num_rows for file in added)

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from tallyard.runtime import distinct_labels, small_table
 from tallyard.storage.batch_table import BatchTable
 from tallyard.storage.folder import Folder
-from tallyard.storage.scratch import materialize, scratch_folder
+from tallyard.storage.ranged_table import RangedTable
+from tallyard.storage.scratch import Workspace, materialize, scratch_folder
 from tallyard.storage.tables import read_table, write_periods, write_table
 from tests.support.compare import assert_rows, rows
 from tests.support.faults import stopping_at
@@ -102,6 +103,32 @@ def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, output):
     assert rows(BatchTable(spark, output, MONTHLY).read()) == [("a", 2)]
 
 
+def test_only_files_whose_range_holds_a_key_are_read(spark, output):
+    stored = RangedTable(spark, output, "id bigint", key="id", rows_per_file=10)
+    stored.append(spark.range(0, 200, 2))
+    keys = small_table(spark, zip([-5, 18, 19, 181, None]), "id bigint")
+    assert rows(stored.read_around(keys)) == list(zip([*range(0, 20, 2), *range(180, 200, 2)]))
+
+
+def test_a_tidy_table_removes_only_what_it_wrote_and_replaced(spark, output):
+    BatchTable(spark, output, MONTHLY).replace(monthly(spark, ("earlier run", 0)))
+    stored = BatchTable(spark, output, MONTHLY, tidy=True)
+    for number in (1, 2, 3):
+        stored.replace(monthly(spark, ("this run", number)))
+    (unused,) = stored.unused_folders()
+    assert rows(spark.read.parquet(unused), "n") + rows(stored.read(), "n") == [(0,), (3,)]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting, before = materialize(spark.range(1)), set(root.iterdir())
+    with Workspace() as work:
+        first, second = work.store(spark.range(1)), work.store(spark.range(2))
+        work.release(first, lasting)
+        assert len(set(root.iterdir()) - before) == 1 and second.count() == 2
+    assert set(root.iterdir()) == before and lasting.count() == 1
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -3,22 +3,24 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tallyard.operators.detail import report_detail
 from tallyard.operators.scorecard import scorecard
 from tallyard.plans.extract_store import ExtractStore
 from tallyard.plans.lookup_store import LookupStore
 from tallyard.plans.scorecard_store import ScorecardStore
 from tallyard.plans.work_item_store import WorkItemStore
+from tallyard.queries import jobs, lifecycle
 from tallyard.queries.inputs import Inputs
 from tallyard.runtime import small_table
 from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, PLANT_SNAPSHOTS
-from tallyard.storage.batch_table import BatchTable
 from tallyard.storage.folder import Folder
 from tests.support import example
 from tests.support.compare import assert_matches_statement, assert_rows, rows
 from tests.support.example import INCIDENT_ROWS, in_month
 from tests.support.faults import stopping_at
-from tests.support.tables import incident, table
+from tests.support.tables import incident, rows_written, table, write_folder
 
 
 def test_work_items_do_not_depend_on_batching_replays_or_stops(spark, odd_dir, output):
@@ -45,6 +47,38 @@ def test_closing_an_open_item_leaves_finished_months_alone(spark, output):
     assert len(list(Path(output).glob("items/data/*/partition=2025-07"))) == 1
 
 
+def test_a_rerun_applies_follow_ups_and_doubles_no_row_set_aside(spark, tmp_path, output):
+    def rerun(incidents):
+        data_dir = write_folder(tmp_path / str(len(incidents)), {"incidents": incidents})
+        return rows(jobs.upsert_work_items(spark, data_dir, output), "id")
+
+    months = [
+        in_month(f"2025-0{month}", [incident(id=month), incident(), incident()])
+        for month in range(1, 5)
+    ]
+    assert rerun(months[0] + months[1] + months[2]) == [(1,), (2,), (3,)]
+    follow_up = in_month("2025-01", [incident(id=9)])
+    assert rerun(sum(months, follow_up)) == [(1,), (2,), (3,), (4,), (9,)]
+    assert WorkItemStore(spark, output).rows_without_id().count() == 8
+
+
+@pytest.mark.parametrize("history", [100, 1_000])
+def test_updating_one_id_rewrites_one_file_however_long_the_history(spark, output, history):
+    store = WorkItemStore(spark, output, rows_per_file=50)
+    store.merge(table(spark, [incident(id=2**60 + n, end_date=45880.0) for n in range(history)]))
+    update = table(spark, [incident(id=2**60 + 7, end_date=45881.0)])
+    assert rows_written(output, lambda: store.merge(update)) == 50
+    assert rows(store.read().groupBy("end_date").count()) == [(45881, 1), (45880, history - 1)]
+
+
+def test_backlog_queries_can_start_from_the_store(spark, odd_dir, output):
+    with pytest.raises(FileNotFoundError):
+        lifecycle.unposted_stock(spark, odd_dir, output)
+    WorkItemStore(spark, output).merge(Inputs(spark, odd_dir).read("incidents"))
+    stock = lifecycle.unposted_stock(spark, odd_dir, output)
+    assert_matches_statement(stock, "unposted_stock", odd_dir)
+
+
 def delivery(spark, file_id, name, day, *ids, month="2025-08"):
     lines = [(file_id, number, str(text)) for number, text in enumerate(["ID", *ids], 1)]
     files = small_table(spark, [(file_id, name, month, datetime(2025, 9, day))], EXTRACT_FILES)
@@ -57,7 +91,7 @@ def test_a_corrected_file_replaces_only_its_earlier_version(spark, output):
     store.load(*delivery(spark, 2, "east.csv", 2, 20, 20, month="2025-07"))
 
     correction = delivery(spark, 3, "west.csv", 5, 12)
-    with stopping_at(BatchTable, "replace"):
+    with stopping_at(Folder, "create_text", lambda folder, *_: "/deliveries/" in folder.path):
         store.load(*correction)
     for _ in range(2):
         store.load(*correction)
@@ -70,6 +104,27 @@ def test_a_corrected_file_replaces_only_its_earlier_version(spark, output):
     assert statuses == ["replaced", "replaced", "loaded", "replaced", "loaded"]
 
 
+@pytest.mark.parametrize("history", [5, 50])
+def test_a_correction_writes_only_its_own_rows_until_compaction(spark, output, history):
+    files = [(n, f"{n}.csv", "2025-08", datetime(2025, 9, 1)) for n in range(history)]
+    lines = [(n, *line) for n in range(history) for line in enumerate(["ID", "1", "2"], 1)]
+    store = ExtractStore(spark, output)
+    store.load(small_table(spark, files, EXTRACT_FILES), small_table(spark, lines, EXTRACT_RECORDS))
+    one_row_and_its_log_entry = 2
+    correction = delivery(spark, 99, "0.csv", 2, 7)
+    assert rows_written(output, lambda: store.load(*correction)) == one_row_and_its_log_entry
+    shown = rows(store.read())
+    assert rows_written(output, store.compact) == len(shown) - 1 == 2 * (history - 1)
+    assert rows(store.read()) == shown
+
+
+def test_file_ids_of_a_narrower_type_load_their_rows(spark, output):
+    files, records = delivery(spark, 1, "west.csv", 2, 10, 11)
+    store = ExtractStore(spark, output)
+    store.load(files.withColumn("file_id", files.file_id.cast("int")), records)
+    assert rows(store.read(), "id") == [(10,), (11,)]
+
+
 def test_scorecards_accumulate_from_single_months_in_any_order(spark, output):
     months = {
         "2025-06": in_month("2025-06", INCIDENT_ROWS[:9]),
