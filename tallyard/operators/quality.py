@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tallyard.functions.dates import days_spent, usable_serial
+from tallyard.functions.digests import row_digest
 from tallyard.functions.text import mentions
 from tallyard.operators.grouped import BY_AGENT, keyed_rows
 from tallyard.operators.lookups import same_key
@@ -18,12 +19,13 @@ from tallyard.storage.scratch import materialize
 def quality_profile(table: DataFrame) -> DataFrame:
     """One row: all rows, whole-row repeats, distinct plants and distinct tasks, all exact.
 
-    A table without ``plant`` or ``task_text`` has 0 distinct values of it.
+    Rows are compared by SHA-256, so their texts are not shuffled. A table without ``plant`` or
+    ``task_text`` has 0 distinct values of it.
     """
     absent = missing_columns(table, ["plant", "task_text"])
     padded = table.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     pairs = (
-        padded.groupBy(*map(quoted, padded.columns))
+        padded.groupBy("plant", "task_text", row_digest(table.schema).alias("digest"))
         .agg(F.count("*").alias("_copies"))
         .groupBy("plant", "task_text")
         .agg(F.sum("_copies").alias("rows"), F.sum(F.col("_copies") - 1).alias("repeats"))

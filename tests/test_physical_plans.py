@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyard.queries import lifecycle, reports
+from tallyard.queries import audits, lifecycle, reports
 from tallyard.queries.catalog import all_queries
 from tests.support.compare import assert_matches_statement, plan_of
 
@@ -39,3 +39,9 @@ def test_lookups_beyond_the_threshold_are_not_broadcast(spark, configure, odd_di
     scorecard = reports.agent_performance(spark, odd_dir)
     assert "Broadcast" not in plan_of(scorecard)
     assert_matches_statement(scorecard, "agent_performance", odd_dir)
+
+
+def test_the_quality_profile_shuffles_digests_instead_of_rows(spark, sample_dir):
+    plan = plan_of(audits.quality_profile(spark, sample_dir))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("work_item_text" in columns for columns in shuffled)
