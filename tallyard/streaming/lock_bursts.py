@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import SECONDS_PER_DAY, second_to_timestamp, serial_second
+from tallyard.functions.dates import second_to_timestamp, serial_second
 from tallyard.functions.numbers import plant_number
 from tallyard.functions.text import is_lock_message
-from tallyard.runtime import cached
 from tallyard.schema import INCIDENTS, narrowed
-from tallyard.storage.batch_table import BatchTable
+from tallyard.storage.ranged_table import ROWS_PER_FILE, RangedTable
+from tallyard.storage.scratch import Workspace
 from tallyard.streaming.job import MergingStreamJob
 
 _LOCKS = "plant bigint, second bigint, id bigint, row_count bigint"
 _BURSTS = "plant bigint, first bigint, last bigint, row_count bigint, work_items bigint"
-_PARTITION_SECONDS = 90 * SECONDS_PER_DAY
 
 
 class LockBurstStream(MergingStreamJob):
@@ -21,17 +20,26 @@ class LockBurstStream(MergingStreamJob):
 
     ``session_window`` would gather all of a plant's messages in one task. Instead, time is cut into
     slots one gap long. A slot's messages always share a burst, so bursts are merged from at most
-    one span per slot, and only those that a batch touches are counted again.
+    one span per slot, and only those that a batch touches are counted again. Messages and bursts
+    are stored in order of time, and a batch reads only the files around its own slots.
     """
 
     input_schema = narrowed(INCIDENTS, "plant", "work_item_text", "id", "start_date")
 
-    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        gap_seconds: int = 30 * 60,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
         super().__init__(spark, path)
         self._gap = gap_seconds
-        quarter = _step("second", _PARTITION_SECONDS)
-        self._locks = BatchTable(spark, f"{path}/locks", _LOCKS, quarter)
-        self._bursts = BatchTable(spark, f"{path}/bursts", _BURSTS)
+        slot = _step("second", gap_seconds)
+        self._locks = RangedTable(spark, f"{path}/locks", _LOCKS, slot, slot, rows_per_file)
+        # A message can extend a burst from the slot before it or the slot after it.
+        reach = _step("first", gap_seconds) - 1, _step("last", gap_seconds) + 1
+        self._bursts = RangedTable(spark, f"{path}/bursts", _BURSTS, *reach, rows_per_file)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
@@ -47,11 +55,15 @@ class LockBurstStream(MergingStreamJob):
         spans = changes.groupBy("plant", _step("second", self._gap).alias("slot")).agg(
             F.min("second").alias("first"), F.max("second").alias("last")
         )
-        pieces = self._bursts.read().unionByName(spans, allowMissingColumns=True)
-        with cached(self._merged(pieces)) as bursts:
+
+        def updated(stored: DataFrame) -> DataFrame:
+            bursts = work.store(self._merged(stored.unionByName(spans, allowMissingColumns=True)))
             unchanged = bursts.where("NOT is_touched").drop("is_touched")
-            recounted = self._recounted(bursts.where("is_touched").select("plant", "first", "last"))
-            self._bursts.replace(unchanged.unionByName(recounted), batch)
+            touched = bursts.where("is_touched").select("plant", "first", "last")
+            return unchanged.unionByName(self._recounted(touched))
+
+        with Workspace() as work:
+            self._bursts.rewrite_around(spans.select("slot"), updated, batch)
 
     def read(self) -> DataFrame:
         return self._bursts.read().select(
@@ -81,13 +93,12 @@ class LockBurstStream(MergingStreamJob):
         )
 
     def _recounted(self, bursts: DataFrame) -> DataFrame:
-        """Count the messages and distinct ids of the bursts, from the partitions that they span."""
-        spanned = bursts.select(_steps_spanned(_PARTITION_SECONDS).alias("step"))
-        starts = spanned.select((F.col("step") * _PARTITION_SECONDS).alias("second"))
+        """Count the messages and distinct ids of the bursts, from the files that they span."""
+        slots = bursts.withColumn("slot", _steps_spanned(self._gap))
         return (
-            self._locks.read(self._locks.partitions_of(starts))
+            self._locks.read_around(slots.select("slot"))
             .withColumn("slot", _step("second", self._gap))
-            .join(bursts.withColumn("slot", _steps_spanned(self._gap)), ["plant", "slot"])
+            .join(slots, ["plant", "slot"])
             .groupBy("plant", "first", "last")
             .agg(F.sum("row_count").alias("row_count"), F.count_distinct("id").alias("work_items"))
         )

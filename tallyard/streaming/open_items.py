@@ -9,6 +9,7 @@ from tallyard.operators.enrichment import Taxonomy, categorize
 from tallyard.operators.work_items import is_open, version_order
 from tallyard.rules import TAXONOMY
 from tallyard.storage.batch_table import BatchTable
+from tallyard.storage.ranged_table import ROWS_PER_FILE, RangedTable
 from tallyard.streaming.job import MergingStreamJob
 
 _ITEMS = "id bigint, agent string, task_text string, start_date double"
@@ -18,17 +19,27 @@ _BOARD = "agent string, category string, open_items bigint, oldest_start double"
 class OpenItemStream(MergingStreamJob):
     """Follows items as later extracts close or reassign them; a late, older version does nothing.
 
-    The state remembers each id's current row. The stored table holds only the open items, so the
-    work per batch follows the batch and the backlog, not the whole history.
+    The state remembers each id's current row. The stored table holds only the open items, and a
+    batch rewrites only the files that hold one of its ids. With ``tidy``, a run deletes the files
+    that it wrote itself once it has replaced them.
     """
 
     large_state = True
 
-    def __init__(self, spark: SparkSession, path: str, taxonomy: Taxonomy = TAXONOMY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        taxonomy: Taxonomy = TAXONOMY,
+        rows_per_file: int = ROWS_PER_FILE,
+        tidy: bool = False,
+    ):
         super().__init__(spark, path)
         self._taxonomy = taxonomy
-        self._items = BatchTable(spark, f"{path}/items", _ITEMS)
-        self._board = BatchTable(spark, f"{path}/board", _BOARD)
+        self._items = RangedTable(
+            spark, f"{path}/items", _ITEMS, key="id", rows_per_file=rows_per_file, tidy=tidy
+        )
+        self._board = BatchTable(spark, f"{path}/board", _BOARD, tidy=tidy)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         still_open = is_open() & ~is_lock_message("work_item_text")
@@ -41,8 +52,10 @@ class OpenItemStream(MergingStreamJob):
         )
 
     def apply(self, changes: DataFrame, batch: str) -> None:
-        untouched = self._items.read().join(changes, "id", "left_anti")
-        self._items.replace(untouched.unionByName(changes.where("is_open").drop("is_open")), batch)
+        ids, still_open = changes.select("id"), changes.where("is_open").drop("is_open")
+        self._items.merge(
+            ids, lambda stored: stored.join(ids, "id", "left_anti").unionByName(still_open), batch
+        )
         board = (
             categorize(self._items.read(), self._taxonomy)
             .groupBy("agent", "category")

@@ -1,10 +1,9 @@
 """Streams that pass rows on: the detail table, and incidents without their repeats."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tallyard.operators.batches import map_batches
+from tallyard.functions.digests import row_digest
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.schema import INCIDENTS, SHEET_NAMES, narrowed
 from tallyard.streaming.job import AppendingStreamJob
@@ -27,24 +26,17 @@ class DistinctRowStream(AppendingStreamJob):
     """Appends each distinct sheet row once, however much later extracts repeat it.
 
     The state keeps a SHA-256 digest per row instead of the row. ``dropDuplicates`` alone would send
-    every copy of a row to one task, so neighbouring copies are folded before the shuffle.
+    every copy of a row to one task, so the copies within each input partition are folded first.
     """
 
     input_schema = narrowed(INCIDENTS, *SHEET_NAMES)
     large_state = True
 
     def new_rows(self, stream: DataFrame) -> DataFrame:
-        digested = stream.select(*SHEET_NAMES, self._digest().alias("digest"))
-        folded = map_batches(digested, lambda batch: batch.drop_duplicates("digest"))
-        return folded.dropDuplicates(["digest"]).drop("digest")
-
-    def _digest(self) -> Column:
-        # JSON names and quotes every value, so no two rows share a text. Adding 0.0 evens out -0.0.
-        values = [
-            (F.col(field.name) + 0.0).alias(field.name)
-            if isinstance(field.dataType, DoubleType)
-            else field.name
-            for field in self.input_schema
-        ]
-        text = F.to_json(F.struct(*values), {"ignoreNullFields": "true"})
-        return F.unhex(F.sha2(text, 256))
+        return (
+            stream.select(*SHEET_NAMES, row_digest(self.input_schema).alias("digest"))
+            .withColumn("origin", F.spark_partition_id())
+            .dropDuplicates(["digest", "origin"])
+            .dropDuplicates(["digest"])
+            .drop("digest", "origin")
+        )

@@ -16,9 +16,9 @@ from tallyard.streaming.rows import DetailStream, DistinctRowStream
 from tallyard.streaming.totals import DailyCountStream, InventoryStream, IssueMixStream
 from tallyard.streaming.workbook_intake import WorkbookStream
 from tests.support import example, odd_data
-from tests.support.compare import assert_matches_statement, rows
+from tests.support.compare import assert_matches_statement, plan_of, rows
 from tests.support.faults import stopping_after, stopping_at
-from tests.support.tables import incident, write_file
+from tests.support.tables import incident, rows_written, table, write_file
 from tests.support.workbooks import incident_sheet, workbook
 
 JOBS = {
@@ -97,6 +97,24 @@ def test_a_late_lock_message_joins_two_bursts(spark, tmp_path, output):
     assert arrive(1800) == [("00:00:00", "01:00:00", 3, 1), ("01:30:01", "01:30:01", 1, 1)]
 
 
+def test_copies_are_folded_in_the_jvm_before_they_meet(spark, tmp_path, output):
+    plan = plan_of(DistinctRowStream(spark, output).new_rows(arriving_files(spark, str(tmp_path))))
+    assert "Pandas" not in plan and plan.count(") StreamingDeduplicate") == 2
+
+
+@pytest.mark.parametrize("history", [40, 400])
+@pytest.mark.parametrize("kind, text", [(LockBurstStream, example.LOCK), (OpenItemStream, "open")])
+def test_a_batch_of_one_row_rewrites_one_file(spark, output, kind, text, history):
+    job = kind(spark, output, rows_per_file=20)
+
+    def apply(numbers, batch):
+        arrived = [incident(id=n, plant="1", work_item_text=text, start_date=n / 2) for n in numbers]
+        job.apply(job.changes(table(spark, arrived)), batch)
+
+    apply(range(history), "0")
+    assert rows_written(output, lambda: apply([7], "1")) == 20 + 1
+
+
 def test_arriving_workbooks_load_once_and_bad_ones_do_not_stop_the_job(spark, tmp_path, output):
     inbox, content = tmp_path / "inbox", workbook({"DB": incident_sheet(example.INCIDENT_ROWS)})
     inbox.mkdir()
