@@ -1,14 +1,16 @@
 """The command line: ``python -m tallyard <command>``. Errors end the run with a non-zero status."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyard.operators.detail import Scope
 from tallyard.operators.enrichment import Agents, Taxonomy
 from tallyard.plans import exports, intake
+from tallyard.plans.csv_report import run_csv_report
 from tallyard.plans.monthly_reports import publish_months
 from tallyard.plans.report import run_report
 from tallyard.plans.scorecard_store import ScorecardStore
@@ -20,6 +22,7 @@ from tallyard.schema import TASK_CATEGORIES, TEAM_AGENTS
 from tallyard.sources.csv_files import read_csv_files
 from tallyard.sources.tables import read_checked, read_incidents, read_plants
 from tallyard.sources.workbooks import read_workbook_files
+from tallyard.storage.scratch import materialize
 from tallyard.storage.tables import FORMATS, write_table
 from tallyard.streaming.arrivals import arriving_files, arriving_workbooks
 from tallyard.streaming.job import StreamJob
@@ -29,6 +32,8 @@ from tallyard.streaming.rows import DetailStream, DistinctRowStream
 from tallyard.streaming.totals import DailyCountStream, InventoryStream, IssueMixStream
 from tallyard.streaming.workbook_intake import WorkbookStream
 
+log = logging.getLogger(__name__)
+
 Args = argparse.Namespace
 Parser = argparse.ArgumentParser
 Command = Callable[[SparkSession, Args], DataFrame | None]
@@ -54,7 +59,8 @@ def build_parser() -> Parser:
     inputs = (_incidents_option, *scoped)
     _add(commands, "report", _report, *inputs, _layout_options)
     _add(commands, "report-workbooks", _report_workbooks, *inputs, _layout_options)
-    _add(commands, "publish", _publish, *inputs, _months_option).add_argument(
+    _add(commands, "report-csv", _report_csv, *inputs, _layout_options)
+    _add(commands, "publish", _publish, *inputs, _months_option, _layout_options).add_argument(
         "--resume", action="store_true", help="skip the months that are already complete"
     )
     _add(commands, "scorecard", _scorecard, *inputs, _months_option)
@@ -62,7 +68,7 @@ def build_parser() -> Parser:
         "--agents", nargs="+", metavar="CODE", help="keep only the incidents of these agents"
     )
     _add(commands, "upsert", _upsert, _incidents_option).add_argument(
-        "--batch", required=True, help="a name for this batch; one merged before is skipped"
+        "--batch", help="a name for this batch in the log; default: its path"
     )
     _add(commands, "load-csv", _load_csv, _delivery_options)
     _add(commands, "load-workbooks", _load_workbooks, _delivery_options)
@@ -95,10 +101,15 @@ def _report_workbooks(spark: SparkSession, args: Args) -> DataFrame:
     return run_workbook_report(spark, *_report_inputs(spark, args), **_layout(args))
 
 
+def _report_csv(spark: SparkSession, args: Args) -> DataFrame:
+    """Write the seven report tables from a CSV extract or a folder of them."""
+    return run_csv_report(spark, args.incidents, _scope(spark, args), args.output, **_layout(args))
+
+
 def _publish(spark: SparkSession, args: Args) -> DataFrame:
     """Write the report tables month by month."""
-    incidents = read_incidents(spark, args.incidents)
-    manifest = publish_months(incidents, _scope(spark, args), args.output, args.months, args.resume)
+    inputs = read_incidents(spark, args.incidents), _scope(spark, args)
+    manifest = publish_months(*inputs, args.output, args.months, args.resume, **_layout(args))
     return manifest.orderBy("report_month", "table_name")
 
 
@@ -119,7 +130,7 @@ def _clean(spark: SparkSession, args: Args) -> None:
 def _upsert(spark: SparkSession, args: Args) -> None:
     """Merge an extract into the stored table of current work items."""
     incidents = read_incidents(spark, args.incidents, required=["id"])
-    WorkItemStore(spark, args.output).merge(incidents, args.batch)
+    WorkItemStore(spark, args.output).merge(incidents, args.batch or args.incidents)
 
 
 def _load_csv(spark: SparkSession, args: Args) -> DataFrame:
@@ -150,8 +161,19 @@ def _stream(spark: SparkSession, args: Args) -> DataFrame:
 
 def _query(spark: SparkSession, args: Args) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[args.name](spark, args.data)
-    return write_table(result, args.output, file_format=args.format) if args.output else result
+    query = all_queries()[args.name]
+    offered = {"output": args.output, "store": args.store, "counts": Observation()}
+    options = {name: offered[name] for name in inspect.signature(query).parameters.keys() & offered}
+    if args.store and "store" not in options:
+        raise ValueError(f"{args.name} cannot start from a store")
+    result = query(spark, args.data, **options)
+    if args.output:
+        path = f"{args.output}/result" if "output" in options else args.output
+        result = write_table(result, path, file_format=args.format)
+    if "counts" in options:
+        result = result if args.output else materialize(result)
+        log.info("%s: %s", args.name, options["counts"].get)
+    return result
 
 
 def _report_inputs(spark: SparkSession, args: Args) -> tuple[str, str, Agents, str, Taxonomy]:
@@ -196,7 +218,11 @@ def _add_query_command(commands) -> None:
     )
     parser.add_argument("name", choices=queries, metavar="name")
     parser.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")
-    parser.add_argument("--output", help="store the whole result here, besides showing its start")
+    parser.add_argument(
+        "--output",
+        help="store the whole result here; a job keeps its own files here, and that in 'result'",
+    )
+    parser.add_argument("--store", help="take the current work items from this output of 'upsert'")
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.set_defaults(command=_query)
 

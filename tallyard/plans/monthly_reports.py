@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.plans.report import MANIFEST, MANIFEST_SCHEMA, count_rows
-from tallyard.plans.report_tables import DETAIL, derived_tables
+from tallyard.plans.report_tables import DETAIL, DISPLAY_HEADERS, derived_tables
 from tallyard.runtime import distinct_labels, run_together, small_table
 from tallyard.schema import require_columns
+from tallyard.storage.scratch import materialize
 from tallyard.storage.tables import read_if_present, write_periods
 
 _MANIFEST_SCHEMA = f"report_month string, {MANIFEST_SCHEMA}"
@@ -25,11 +26,15 @@ def publish_months(
     output: str,
     months: Sequence[str] | None = None,
     resume: bool = False,
+    **layout,
 ) -> DataFrame:
     """Publish the listed months, or all in the incidents, and return the whole manifest.
 
     Other months stay as they are, and so do complete ones when resuming. However many months are
     due, they are computed together from one pass over their incidents.
+
+    ``file_format`` and ``display_headers`` choose the layout, which should be the same in all runs
+    into one folder.
     """
     require_columns(incidents, ["report_month"], "incidents")
     spark, manifest = incidents.sparkSession, f"{output}/{MANIFEST}"
@@ -39,7 +44,8 @@ def publish_months(
     if due := sorted(wanted - complete if resume else wanted):
         if reopened := sorted(complete.intersection(due)):
             write_periods(small_table(spark, [], _MANIFEST_SCHEMA), manifest, reopened)
-        write_periods(count_rows(_write_months(detail, output, due), due), manifest, due)
+        tables = _write_months(detail, output, due, **layout)
+        write_periods(count_rows(tables, due), manifest, due)
     return read_monthly_manifest(spark, output)
 
 
@@ -48,10 +54,25 @@ def read_monthly_manifest(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/{MANIFEST}", _MANIFEST_SCHEMA)
 
 
-def _write_months(detail: DataFrame, output: str, months: Sequence[str]) -> dict[str, DataFrame]:
-    stored = write_periods(detail, f"{output}/{DETAIL}", months)
-    writes = {
-        name: partial(write_periods, table, f"{output}/{name}", months)
-        for name, table in derived_tables(stored, within=["report_month"]).items()
-    }
-    return {DETAIL: stored, **run_together(detail.sparkSession, writes)}
+def _write_months(
+    detail: DataFrame,
+    output: str,
+    months: Sequence[str],
+    file_format: str = "parquet",
+    display_headers: bool = False,
+) -> dict[str, DataFrame]:
+    headers = DISPLAY_HEADERS if display_headers else {}
+
+    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        each = partial(write_periods, periods=months, file_format=file_format)
+        writes = {
+            name: partial(each, table, f"{output}/{name}", headers=headers.get(name))
+            for name, table in tables.items()
+        }
+        return run_together(detail.sparkSession, writes)
+
+    if file_format == "parquet":
+        stored = write({DETAIL: detail})
+        return stored | write(derived_tables(stored[DETAIL], within=["report_month"]))
+    columnar = materialize(detail.where(detail["report_month"].isin(*months)))
+    return write({DETAIL: columnar, **derived_tables(columnar, within=["report_month"])})

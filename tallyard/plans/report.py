@@ -15,6 +15,8 @@ from tallyard.operators import reconciliation
 from tallyard.operators.batches import append_by_name
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.enrichment import Agents, Taxonomy
+from tallyard.operators.quality import agent_counts, source_counts
+from tallyard.operators.taxonomy import category_distribution
 from tallyard.plans.report_tables import DETAIL, DISPLAY_HEADERS, derived_tables
 from tallyard.rules import TAXONOMY
 from tallyard.runtime import run_together, small_table
@@ -60,7 +62,12 @@ def export_report(
         "audit": partial(_write_audit, incidents, scope, f"{output}/{AUDIT}"),
     }
     tables = run_together(spark, steps)["tables"]
-    write_table(count_rows(tables), f"{output}/{MANIFEST}")
+    steps = {
+        "sizes": count_rows(tables).collect,
+        "audit": partial(_write_detail_audit, tables[DETAIL], scope, f"{output}/{AUDIT}"),
+    }
+    sizes = small_table(spark, run_together(spark, steps)["sizes"], MANIFEST_SCHEMA)
+    write_table(sizes.coalesce(1), f"{output}/{MANIFEST}")
     return tables
 
 
@@ -111,10 +118,11 @@ def count_rows(tables: Mapping[str, DataFrame], months: Sequence[str] | None = N
 
 
 def _write_audit(incidents: DataFrame, scope: Scope, folder: str) -> None:
-    """Store and log the rows kept at each stage and the plants that found no match."""
+    """Store and log the rows kept at each stage, the match rate and the unmatched plants."""
     traffic = materialize(reconciliation.plant_traffic(incidents, scope))
     audits = {
         "stage_funnel": reconciliation.stage_funnel(traffic),
+        "join_audit": reconciliation.join_audit(traffic),
         "unlisted_plants": reconciliation.unlisted_plants(traffic),
     }
     stored = write_tables(audits, folder)
@@ -122,3 +130,13 @@ def _write_audit(incidents: DataFrame, scope: Scope, folder: str) -> None:
         log.info("%s: %d rows kept, %d removed", stage, kept, removed)
     if examples := [row.plant for row in reconciliation.orphan_examples(traffic).collect()]:
         log.warning("plants missing from the lookup include %s; see %s", examples, folder)
+
+
+def _write_detail_audit(detail: DataFrame, scope: Scope, folder: str) -> None:
+    """Store the reported rows per category, source system and agent."""
+    audits = {
+        "category_distribution": category_distribution(detail, scope.taxonomy),
+        "source_counts": source_counts(detail),
+        "agent_counts": agent_counts(detail),
+    }
+    write_tables(audits, folder)

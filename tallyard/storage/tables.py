@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,19 +70,15 @@ def write_table(
     ``headers`` gives columns other names in the files. A folder that holds anything but a table, or
     holds this table's input, is refused, so that a mistyped path does not cost those files.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     spark, headers = table.sparkSession, headers or {}
     _check_replaceable(Folder(spark, path), table)
 
     stored = table.withColumnsRenamed(dict(headers))
-    writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if file_format == "csv":
-        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    writer = _overwriting(stored, file_format, "static")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     partitions = [headers.get(name, name) for name in partition_by]
-    writer.format(file_format).partitionBy(*partitions).save(path)
+    writer.partitionBy(*partitions).save(path)
     return read_table(spark, path, stored.schema, file_format).toDF(*table.columns)
 
 
@@ -106,7 +102,13 @@ def write_tables(
 
 
 def write_periods(
-    table: DataFrame, path: str, periods: Sequence[str], column: str = "report_month"
+    table: DataFrame,
+    path: str,
+    periods: Sequence[str],
+    column: str = "report_month",
+    *,
+    file_format: str = "parquet",
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the listed periods of a partitioned table and return them as read back.
 
@@ -119,14 +121,14 @@ def write_periods(
     partitions = [partition_name(column, period) for period in periods]
     files_before = {name: folder.names(name) for name in partitions}
 
-    writer = table.where(listed).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    headed = table.where(listed).withColumnsRenamed(dict(headers or {}))
+    _overwriting(headed, file_format, "dynamic").partitionBy(column).save(path)
 
     untouched = [name for name in partitions if folder.names(name) == files_before[name]]
     if untouched:
-        no_rows = small_table(spark, [], table.drop(column).schema)
-        write_tables(dict.fromkeys(untouched, no_rows), path)
-    stored = read_table(spark, path, table.schema)
+        no_rows = small_table(spark, [], headed.drop(column).schema)
+        write_tables(dict.fromkeys(untouched, no_rows), path, file_format=file_format)
+    stored = read_table(spark, path, headed.schema, file_format).toDF(*table.columns)
     return (stored.fillna({column: ""}) if "" in periods else stored).where(listed)
 
 
@@ -136,6 +138,15 @@ def partition_name(column: str, value: str) -> str:
     return f"{column}={encoded or _EMPTY_PARTITION_VALUE}"
 
 
+def _overwriting(table: DataFrame, file_format: str, partitions: str) -> DataFrameWriter:
+    if file_format not in FORMATS:
+        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
+    writer = table.write.format(file_format).mode("overwrite")
+    if file_format == "csv":
+        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    return writer.option("partitionOverwriteMode", partitions)
+
+
 def _check_replaceable(folder: Folder, table: DataFrame) -> None:
     names = folder.names()
     if foreign := [name for name in names if not _TABLE_ENTRY.match(name)]:

@@ -1,16 +1,18 @@
 """The commands, from files to stored results."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from tallyard.cli import main
+from tallyard.models.category import CategoryModel
 from tallyard.plans.report import read_manifest
 from tallyard.plans.work_item_store import WorkItemStore
 from tallyard.rules import TAXONOMY
 from tests.support import example
 from tests.support.compare import assert_rows, rows
-from tests.support.tables import write_file, write_folder
+from tests.support.tables import table, write_file, write_folder
 from tests.support.workbooks import incident_sheet, workbook
 
 
@@ -81,6 +83,47 @@ def test_clean_upsert_and_load_csv(run, spark, tmp_path, output):
     assert "field_count" in run("load-csv ~/extract.csv --output ~/loaded")
 
 
+def test_months_are_published_as_csv_under_display_headers(run, output):
+    run(f"publish {INPUTS} --agents B --months 2025-07 2025-08 --format csv --display-headers")
+    july, august = (file.read_text() for file in sorted(Path(output).glob("Plants/*/*.csv")))
+    assert july == "Biller,Plants,Category,Porcentaje,N-veces\n"
+    assert august == f"{july}B,103,Inventory,66.67%,2\nB,104,Inventory,33.33%,1\n"
+
+
+def test_deliveries_go_straight_to_the_report_and_to_the_store(run, spark, tmp_path, output):
+    sheet = incident_sheet(example.INCIDENT_ROWS)
+    with (tmp_path / "2025-08.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(sheet)
+    scope = "--plants ~/plants.parquet --agents A B C"
+    run(f"report-csv --incidents ~/2025-08.csv {scope} --output ~/output")
+    assert_rows(spark.read.parquet(f"{output}/Billing Coordinators"), example.SCORECARD)
+
+    (tmp_path / "2025-09.xlsx").write_bytes(workbook({"DB": [["ID"], [777]]}))
+    run("load-workbooks ~/2025-09.xlsx --output ~/loaded")
+    for loaded in ("output/intake/incidents", "loaded/rows"):
+        run(f"upsert --incidents ~/{loaded} --output ~/store")
+    stored = WorkItemStore(spark, f"{tmp_path}/store").read().dropna(subset="extracted_at")
+    ids = {row.get("id") for row in example.INCIDENT_ROWS} - {None}
+    assert rows(stored, "id") == list(zip(sorted({*ids, 777})))
+
+
+def test_a_job_run_as_a_query_keeps_what_it_wrote(run, spark, tmp_path, output):
+    run("query split_by_category --data ~ --output ~/output")
+    assert spark.read.parquet(f"{output}/subsets").count() == example.TABLE_SIZES["Resumen"]
+    assert spark.read.parquet(f"{output}/result").count() > 1
+
+    two_months = example.in_month("2025-07")[:9] + example.INCIDENT_ROWS[9:]
+    write_file(tmp_path / "incidents.parquet", two_months)
+    run("query suggest_category --data ~ --output ~/suggested")
+    model = CategoryModel.load(spark, f"{tmp_path}/suggested/model")
+    assert model.suggest(table(spark, two_months)).first().suggested_category
+
+
+def test_a_filtering_query_logs_its_counts(run, caplog):
+    run("query clean_incidents --data ~")
+    assert "'rows_kept': 17" in caplog.text and "'rows_removed': 1" in caplog.text
+
+
 def test_stream_and_query_agree(run, spark, tmp_path, output):
     write_file(tmp_path / "inbox" / "august.parquet", example.INCIDENT_ROWS)
     scope = "--plants ~/plants.parquet --agents C"

@@ -32,6 +32,14 @@ def test_a_report_is_written_replaced_and_never_looks_finished_too_early(spark,
     assert rows(funnel, "rows_out") == [(13,), (15,), (17,), (18,)]
     assert rows(spark.read.parquet(f"{output}/audit/unlisted_plants")) == [(999, 1)]
     assert "[999]" in caplog.text
+    figures = {
+        ("join_audit", "rows_after"): 15,
+        ("source_counts", "apex_rows"): TABLE_SIZES["APEX"],
+        ("category_distribution", "row_count"): TABLE_SIZES["Resumen"],
+        ("agent_counts", "row_count"): TABLE_SIZES["Resumen"],
+    }
+    for (name, column), total in figures.items():
+        assert rows(spark.read.parquet(f"{output}/audit/{name}").groupBy().sum(column)) == [(total,)]
 
     nobody = example.scope(spark, agents=[])
     with stopping_at(report, "derived_tables"):
