@@ -1,14 +1,12 @@
 """What all streaming jobs share: an output folder, a checkpoint in it, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyard.runtime import cached, small_table
+from tallyard.runtime import cached, configured, small_table
 from tallyard.schema import INCIDENTS
 from tallyard.storage.scratch import is_local
 from tallyard.storage.tables import read_if_present
@@ -49,7 +47,8 @@ class StreamJob(ABC):
         """Poll at an interval such as '1 minute', or else stop after what has already arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        with _STARTING, _configured(self.spark, self._settings()):
+        # A stream copies the session's settings when it starts.
+        with _STARTING, configured(self.spark, self._settings()):
             return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -112,19 +111,3 @@ class MergingStreamJob(StreamJob):
             # Counting runs the batch in full, so its state is committed even if tables skip it.
             if changes.count():
                 self.apply(changes, str(batch_id))
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings only while a stream starts, which is when it copies the session's."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
