@@ -9,7 +9,7 @@ Weights are whole shares of a period, after which the schedule repeats. Only one
 out; each document then finds its slot by arithmetic. No step needs a Python worker.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import gcd, lcm
@@ -25,6 +25,9 @@ from tallyard.llm.common.rows import carry, restore
 MAX_SOURCES = 5_000
 MAX_PERIOD = 20_000
 
+# The columns by whose hash each source is shuffled.
+IDENTITY = ("doc_id", "text")
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -101,8 +104,10 @@ class Mixture:
         return cls(shares, _slots_until_dry(shares, limits or blocks), block_size, size)
 
 
-def mix_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add each document's ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``in_mixture``.
+def mix_sources(
+    documents: DataFrame, mixture: Mixture, seed: int = 0, identity: Sequence[str] = IDENTITY
+) -> DataFrame:
+    """Add ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mixture``.
 
     Ordering by ``slot`` gives the interleaved stream. Documents past the mixture's end keep their
     slot, but are not ``in_mixture``. Those of a source without a share have nulls and are not
@@ -121,21 +126,25 @@ def mix_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFr
         "slot": F.col("slot"),
         "in_mixture": F.coalesce(F.col("slot") < mixture.slots, F.lit(False)),
     }
-    return restore(_scheduled(documents, mixture, seed), results)
+    return restore(_scheduled(documents, mixture, seed, identity), results)
 
 
-def interleave(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def interleave(
+    documents: DataFrame, mixture: Mixture, seed: int = 0, identity: Sequence[str] = IDENTITY
+) -> DataFrame:
     """The documents of the mixture in the order of their slots, with just their own columns."""
-    mixed = _scheduled(documents, mixture, seed).where(F.col("slot") < mixture.slots)
+    mixed = _scheduled(documents, mixture, seed, identity).where(F.col("slot") < mixture.slots)
     return restore(mixed.orderBy("slot", "before"), {})
 
 
-def _scheduled(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
+def _scheduled(
+    documents: DataFrame, mixture: Mixture, seed: int, identity: Sequence[str]
+) -> DataFrame:
     # The queue is a struct, which is never null, so that the null source joins like the others.
     rows = carry(
         documents,
         queue=F.struct(F.col("source").cast("string").alias("source")),
-        draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
+        draw=F.xxhash64(F.lit(seed), *identity),
         amount=_amount(mixture.size),
     )
     block, share = F.col("block"), F.col("share")

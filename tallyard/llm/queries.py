@@ -22,10 +22,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces under ``TOKENIZER_FILE``, from the given folder or the one in ``TOKENIZER_DIR``."""
+def tokenized_pieces(
+    documents: DataFrame, tokenizer_dir: str | None = None, **options
+) -> DataFrame:
+    """``cut_pieces`` with ``TOKENIZER_FILE``, from the given folder or else ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return cut_pieces(documents, path, END_OF_DOCUMENT, by_word=True)
+    return cut_pieces(documents, path, END_OF_DOCUMENT, by_word=True, **options)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +39,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mixture that damps the large sources."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents, Mixture.tempered(documents)).drop("text")
+    documents = read_table(spark, data_dir, "documents")
+    keys = documents.select("doc_id", "source", F.xxhash64("text").alias("digest"))
+    return mix_sources(keys, Mixture.tempered(keys), identity=["doc_id", "digest"]).drop("digest")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the count of each base kind, a digest of the base spans, and all spans."""
-    marked = PersonalData(read_table(spark, data_dir, "documents").select("doc_id", "text")).marked()
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = PersonalData(documents).marked()
     base = F.filter("spans", lambda span: span["base"])
 
     def count(kind: str) -> Column:
@@ -85,7 +89,7 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity. The labels of the fifth marked ``held_out`` are not learnt from."""
+    """Every document's toxicity. The labels of the fifth marked ``held_out`` are not used."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
