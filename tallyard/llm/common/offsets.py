@@ -11,7 +11,7 @@ def with_offset(rows: DataFrame, name: str, by: str, draw: Column, amount: Colum
 
     Rows are ordered by ``draw``, a 64-bit hash of the row, and ``by`` must not be null. The hash's
     leading bits cut each group into even buckets, at least one per shuffle partition. Windows run
-    within buckets, and only the buckets' totals meet, so the result does not depend on their number.
+    within buckets, and only their totals meet, so the result does not depend on their number.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(partitions.bit_length(), _FEWEST_BUCKET_BITS)

@@ -31,7 +31,7 @@ class CentroidGraph:
         return cls(centroids, _link(centroids))
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each point and their distances, nearest first."""
+        """Per point, the ``width`` nearest centroids found and their distances, nearest first."""
         width = min(width, len(self.centroids))
         found = [self._beam_search(chunk, width) for chunk in _chunks(points)]
         lists, distances = (np.concatenate(part) for part in zip(*found))
@@ -42,7 +42,7 @@ class CentroidGraph:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Candidate lists for each point, nearest first, and a mask of those that should hold it.
 
-        Besides its nearest list, a point on a boundary joins others that are at most ``ratio`` times
+        Besides its nearest list, a point on a boundary joins others at most ``ratio`` times
         as far. A list is skipped if it is nearer to one already chosen than to the point, because
         queries would probe both anyway.
         """
@@ -93,7 +93,7 @@ def lift(vectors: np.ndarray, largest_norm: float | None) -> np.ndarray:
 
 
 def _balanced_kmeans(sample: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's steps. In the early ones, the emptiest lists move to split those that are overfull."""
+    """Lloyd's steps. In the early ones, the emptiest lists move to split overfull ones."""
     centroids = sample[:count].copy()
     for step in range(_BALANCING_STEPS + _SETTLING_STEPS):
         homes = np.concatenate([(chunk @ centroids.T).argmax(axis=1) for chunk in _chunks(sample)])

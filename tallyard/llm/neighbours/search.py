@@ -101,7 +101,8 @@ def exact_neighbours(
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
     marked = exact.join(found.withColumn("hit", F.lit(1)), ["query_id", "vec_id"], "left")
-    return marked.select(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1))).first()[0]
+    hits, wanted = marked.select(F.count("hit"), F.count("*")).first()
+    return hits / wanted if wanted else 1.0
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

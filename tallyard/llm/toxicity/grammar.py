@@ -42,7 +42,7 @@ class Transducer:
 
 @dataclass(frozen=True)
 class Grammar:
-    """The reachable states of a transducer: per state and class, the next state and match weight."""
+    """A transducer's reachable states: per state and class, the next state and match weight."""
 
     arcs: list[dict[str, tuple[int, float]]]
 

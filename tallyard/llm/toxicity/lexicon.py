@@ -103,7 +103,7 @@ def _entries(counts: DataFrame) -> DataFrame:
 
 
 def _candidates(counts: DataFrame) -> dict[str, float]:
-    """Significant entries and their precision, strongest first; of equal nested stems, the longest."""
+    """Significant entries and their precision, strongest first. Of equal stems, the longest."""
     n_words, toxic, uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("uses")).first()
     if not toxic or toxic == uses:
         return {}

@@ -63,10 +63,10 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score`` (0 to 1), ``predicted`` (1 or 0), ``n_clauses`` matched and the ``worst_clause``.
+    """Add ``score`` (0 to 1), ``predicted`` (1 or 0), ``n_clauses`` matched and ``worst_clause``.
 
     The score depends on the whole ``text`` and nothing else. This is one pass without a shuffle. A
-    null or empty text scores like any text without a match, and has no worst clause; of clauses that
+    null or empty text scores like any without a match, and has no worst clause; of clauses that
     tie, the first is the worst. Repeated rows are each scored. Input columns that have a result's
     name are replaced, and no rows give no rows.
     """

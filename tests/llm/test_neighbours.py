@@ -82,7 +82,8 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
 
 def test_odd_vectors_take_no_part_and_all_candidates_come_back_if_few(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    usable = [(0, [1.0, 0.0]), (1, [2.0]), (1, [2.0]), (1, [9.0]), (2, [2.0, 5.0]), (3, [-1.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (1, [2.0]), (1, [2.0]), (1, [9.0])]
+    usable += [(2, [2.0, 5.0]), (3, [-1.0, 1.0])]
     records = [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     table = with_clashes(small_table(spark, records, EMBEDDINGS), "vector", "list", "score")
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 10"), 20)

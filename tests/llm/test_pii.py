@@ -128,7 +128,8 @@ def test_redaction_merges_overlaps_and_leaves_clean_documents_alone(spark):
 
 
 def test_null_and_shared_ids_repeats_and_clashing_names(spark):
-    table = documents(spark, ["a@b.test", "a@b.test", "none", "x 1.1.1.1", "y"], [1, 1, 1, None, None])
+    texts = ["a@b.test", "a@b.test", "none", "x 1.1.1.1", "y"]
+    table = documents(spark, texts, [1, 1, 1, None, None])
     data = PersonalData(with_clashes(table, "spans", "found", "kind"))
     marked = data.marked().selectExpr("doc_id", "size(spans) AS spans")
     assert rows(marked) == [(None, 0), (None, 1), (1, 0), (1, 1), (1, 1)]

@@ -47,7 +47,7 @@ def statistics_by_hand(text):
     lines = [line for line in encoded.split(b"\n") if line.split()]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -55,7 +55,8 @@ def statistics_by_hand(text):
 @given(st.lists(st.text("aé#  \n\t ", max_size=120), min_size=60))
 @example([*ODD_TEXTS, prose(1, 200_000), "a b c d e", "a b c d e", "f g a b c d e"])
 def test_statistics_match_brute_force(spark, models, texts):
-    found = rows(apply_quality_rules(documents(spark, texts), models["rules"]), "doc_id", *STATISTICS)
+    result = apply_quality_rules(documents(spark, texts), models["rules"])
+    found = rows(result, "doc_id", *STATISTICS)
     assert found == [(number, *statistics_by_hand(text)) for number, text in enumerate(texts)]
 
 
@@ -101,7 +102,8 @@ def test_prose_stays_and_junk_and_blank_texts_go(spark, models, name):
 @pytest.mark.parametrize("marks, stays", [([], True), ([1, 1, None], True), ([0, 0], False)])
 def test_too_few_labels_give_one_verdict_for_all(spark, name, marks, stays):
     train, judge = METHODS[name]
-    table = with_clashes(documents(spark, [prose(0), prose(1), junk(0), junk(0)], [0, 1, None, None]))
+    texts = [prose(0), prose(1), junk(0), junk(0)]
+    table = with_clashes(documents(spark, texts, [0, 1, None, None]))
     model = train(table, labels(spark, "quality", marks))
     assert rows(judge(table, model), "kept") == [(stays,)] * 4
 
@@ -119,7 +121,8 @@ def test_the_metadata_view_teaches_junk_that_no_label_shows(spark):
     texts += [*map(prose, range(100, 300)), *(junk(4 * n + 3) for n in range(200))]
     sources = ["press"] * 100 + ["farm"] * 100 + ["press"] * 200 + ["farm"] * 200
     records = [(n, text, "en", sources[n], len(text)) for n, text in enumerate(texts)]
-    table, marks = small_table(spark, records, DOCUMENTS), labels(spark, "quality", [1] * 100 + [0] * 100)
+    table = small_table(spark, records, DOCUMENTS)
+    marks = labels(spark, "quality", [1] * 100 + [0] * 100)
     unseen = documents(spark, [junk(4_003), prose(4_000)])
 
     def content_verdicts(model):

@@ -103,7 +103,8 @@ def test_odd_long_and_repeated_rows_and_clashing_names(spark):
     table = with_clashes(documents(spark, texts, [None] * len(texts)), "score", "evidence")
     scored = score_toxicity(table, ToxicityModel())
     assert rows(scored, "predicted", "n_clauses") == [(0, 0)] * (len(texts) - 2) + [(1, 5)] * 2
-    assert all(0 <= score <= 1 for (score,) in rows(scored, "score")) and own_columns_survive(scored)
+    assert all(0 <= score <= 1 for (score,) in rows(scored, "score"))
+    assert own_columns_survive(scored)
 
 
 def test_no_documents_give_no_rows(spark):
