@@ -15,7 +15,7 @@ _EXACT_JSON = {
 
 
 def row_digest(columns: StructType) -> Column:
-    """The SHA-256 of the columns. JSON labels and quotes each value, so no two rows share a text."""
+    """The SHA-256 of the columns. JSON labels and quotes values, so no two rows share a text."""
     values = (_comparable(field).alias(str(place)) for place, field in enumerate(columns))
     return F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_JSON), 256))
 

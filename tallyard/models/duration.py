@@ -2,7 +2,7 @@
 
 A prediction is the overall mean times one factor each for the item's category, agent and plant.
 Each factor is the ratio of actual to so far expected days. Those of agents and plants are pulled
-towards 1 as if each had some more items that went as expected. How many is chosen on a held-out part
+towards 1 as if each had more items that went as expected. How many is chosen on a held-out part
 of the training items, where leaving agents and plants out altogether is the choice to beat. The
 model is a table that can be read by eye, and has no limit on the number of levels.
 """
@@ -98,7 +98,7 @@ def prediction_errors(training: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame, mean: float, priors: list[tuple]) -> tuple[list[DataFrame], DataFrame]:
-    """For each ``choice`` of priors: every feature's factors, and the cells with their ``guess``."""
+    """Per ``choice`` of priors: every feature's factors, and the cells with their ``guess``."""
     choices = F.lit([[0, *pair] for pair in priors]).cast("array<array<double>>")
     cells = cells.select("*", F.posexplode(choices).alias("choice", "priors"))
     cells, factors = cells.withColumn("guess", F.lit(mean)), []
@@ -115,7 +115,8 @@ def _fit(cells: DataFrame, mean: float, priors: list[tuple]) -> tuple[list[DataF
 def _best_priors(cells: DataFrame, mean: float) -> tuple:
     """The priors with the least held-out error among those that clearly beat the first."""
     guess, items = F.col("guess"), F.col("items")
-    guessed = _fit(cells, mean, _PRIORS)[1].where("held_out").withColumn("cell", F.struct(*FEATURES))
+    _, fitted = _fit(cells, mean, _PRIORS)
+    guessed = fitted.where("held_out").withColumn("cell", F.struct(*FEATURES))
     plain = guessed.where("choice = 0").select("cell", guess.alias("plain"))
     trials = (
         guessed.join(plain, "cell")

@@ -58,11 +58,12 @@ def forecast_plant_volume(
 
 
 def _estimates(blocks: DataFrame, recent_weeks: int, share_weeks: int) -> DataFrame:
-    """Per ``origin`` and plant: its ``own`` recent mean, and that mean ``shrunk`` if noise allows."""
+    """Per ``origin`` and plant: its ``own`` recent mean, and that ``shrunk`` if noise allows."""
     items, own = F.col("items"), F.col("own")
     recent, longer = _mean_before(items, recent_weeks), _mean_before(items, share_weeks)
     spread = (_mean_before(items**2, recent_weeks) - recent**2).alias("spread")
-    plants = blocks.groupBy("origin", "plant").agg(recent.alias("own"), longer.alias("long"), spread)
+    means = recent.alias("own"), longer.alias("long")
+    plants = blocks.groupBy("origin", "plant").agg(*means, spread)
     overall = blocks.groupBy("origin").agg(F.try_divide(recent, longer).alias("trend"))
     by_share = F.col("long") * F.col("trend")
     # Chance alone gives counts a variance of their mean; steadier weeks leave less room for it.

@@ -66,7 +66,7 @@ class ExtractStore:
         return flagged.select(*EXTRACT_FILES.names, status)
 
     def compact(self) -> None:
-        """Rewrite the folders that hold rows of replaced deliveries or stopped loads without them."""
+        """Shed the rows of replaced deliveries and stopped loads, by rewriting their folders."""
         stored = self._rows.read().select(*_VERSION).distinct()
         self._rows.merge(stored.join(_in_force(self._log.read()), _VERSION, "anti"), self._shown)
 

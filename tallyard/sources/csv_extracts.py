@@ -64,7 +64,7 @@ class CsvExtracts:
     def incidents_and_faults(
         self, files: DataFrame, file_columns: Sequence[str], work: Workspace
     ) -> tuple[DataFrame, DataFrame]:
-        """``incidents`` without their extras, and ``faults``, from a single parse of the records."""
+        """``incidents`` without their extras, and ``faults``, from one parse of the records."""
         parsed = work.store(self._parsed(self._layouts_with(files, file_columns), file_columns))
         accepted = parsed.where(F.col("rejection").isNull())
         incidents = accepted.select(*_RECORD_KEY, *file_columns, *SHEET_NAMES)

@@ -13,7 +13,10 @@ from tallyard.operators.ordering import with_next_row, with_running_total
 from tallyard.sources.deliveries import as_deliveries, check_named_files, file_id
 from tallyard.storage.scratch import materialize
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}", "recursiveFileLookup": True}
+_CSV_FILES = {
+    "pathGlobFilter": "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}",
+    "recursiveFileLookup": True,
+}
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
@@ -89,9 +92,8 @@ def _quote_pairs(odd_lines: DataFrame) -> DataFrame:
     pairs = materialize(
         with_next_row(odd_lines, ["file_id"], ["first_line"])
         .where("opens AND next.closes")
-        .selectExpr(
-            "file_id", "first_line", "next.first_line AS last_line", "closes OR next.opens AS unsure"
-        )
+        .withColumn("unsure", F.col("closes") | F.col("next.opens"))
+        .selectExpr("file_id", "first_line", "next.first_line AS last_line", "unsure")
     )
     sure, unsure = (pairs.where(which).drop("unsure") for which in ("NOT unsure", "unsure"))
     return sure if unsure.isEmpty() else sure.union(_every_other_in_chain(unsure))

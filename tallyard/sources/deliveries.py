@@ -8,7 +8,9 @@ from tallyard.storage.folder import Folder
 _MONTH_IN_NAME = r"(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])"
 
 
-def check_named_files(spark: SparkSession, paths: str | list[str], endings: tuple[str, ...]) -> None:
+def check_named_files(
+    spark: SparkSession, paths: str | list[str], endings: tuple[str, ...]
+) -> None:
     """Fail on a path that names a file which a reader would skip because of its ending."""
     for path in [paths] if isinstance(paths, str) else paths:
         if not path.lower().endswith(endings) and Folder(spark, path).is_file():

@@ -25,7 +25,7 @@ LOOKUPS = {
 
 
 def item(number=None, start=0, days=None, month=8, **values):
-    """Agent A's incident at plant 1, begun so many days after 1 August and open unless it lasted."""
+    """Agent A's incident at plant 1, begun ``start`` days after 1 August; open by default."""
     begun = None if start is None else AUGUST_1 + start
     dates = {"start_date": begun, "end_date": None if days is None else begun + days}
     usual = {"id": number, "plant": "1", "agent": "A", "report_month": f"2025-{month:02}"}
@@ -63,7 +63,8 @@ def test_an_item_that_skips_a_month_vanishes_and_is_neither_new_nor_carried(run)
 
 
 def test_handoffs_follow_the_latest_export_and_skip_months_without_a_holder(run):
-    holders = [item(1, month=n, agent=agent) for n, agent in enumerate(["A", None, "x", "A", "B"], 1)]
+    agents = ["A", None, "x", "A", "B"]
+    holders = [item(1, month=month, agent=agent) for month, agent in enumerate(agents, 1)]
     later = item(1, month=5, agent="x", extracted_at=datetime(2025, 9, 2))
     found = run(lifecycle.agent_handoffs, *holders, later, item(1, month=1, agent="B"))
     assert rows(found) == [("A", "x", 2, 1, True), ("x", "A", 1, 1, False)]
@@ -230,7 +231,8 @@ def test_ids_conflict_only_within_a_month_and_null_is_a_value(run):
 
 
 def test_lookup_conflicts_count_the_rows_that_a_double_entry_adds(run):
-    plants = [*LOOKUPS["plants"], {"plant": "1.0", "coordinator": "L", "region": "R"}, {"plant": "3"}]
+    again = {"plant": "1.0", "coordinator": "L", "region": "R"}
+    plants = [*LOOKUPS["plants"], again, {"plant": "3"}]
     incidents = item(), item(agent="x"), item(work_item_text=LOCK)
     found = run(audits.lookup_conflicts, *incidents, plants=plants)
     assert rows(found) == [(1, 2, 2, 1, False, 2, 2), (3, 1, 0, 0, True, 0, 0)]
@@ -306,5 +308,6 @@ def test_a_stronghold_conflicts_only_if_both_sides_name_one(run):
 
 
 def test_an_item_is_late_only_if_no_extract_of_its_month_had_it(run):
-    found = run(audits.late_reported_items, item(1, -0.1), item(2), item(3, -1, month=7), item(3, -1))
+    on_time = item(2), item(3, -1, month=7), item(3, -1)
+    found = run(audits.late_reported_items, item(1, -0.1), *on_time)
     assert rows(found) == [("2025-07", "2025-08", 1)]

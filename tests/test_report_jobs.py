@@ -39,7 +39,8 @@ def test_a_report_is_written_replaced_and_never_looks_finished_too_early(spark,
         ("agent_counts", "row_count"): TABLE_SIZES["Resumen"],
     }
     for (name, column), total in figures.items():
-        assert rows(spark.read.parquet(f"{output}/audit/{name}").groupBy().sum(column)) == [(total,)]
+        audit = spark.read.parquet(f"{output}/audit/{name}")
+        assert rows(audit.groupBy().sum(column)) == [(total,)]
 
     nobody = example.scope(spark, agents=[])
     with stopping_at(report, "derived_tables"):

@@ -108,7 +108,8 @@ def test_a_batch_of_one_row_rewrites_one_file(spark, output, kind, text, history
     job = kind(spark, output, rows_per_file=20)
 
     def apply(numbers, batch):
-        arrived = [incident(id=n, plant="1", work_item_text=text, start_date=n / 2) for n in numbers]
+        shared = {"plant": "1", "work_item_text": text}
+        arrived = [incident(id=n, start_date=n / 2, **shared) for n in numbers]
         job.apply(job.changes(table(spark, arrived)), batch)
 
     apply(range(history), "0")

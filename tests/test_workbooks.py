@@ -126,10 +126,12 @@ def test_a_lookup_needs_the_plant_column_on_its_first_sheet(spark):
 def test_a_folder_of_files_loads_by_month(spark, tmp_path, output):
     with pytest.raises(AnalysisException, match="absent"):
         read_workbook_files(spark, str(tmp_path / "absent"))
-    for name in ("2025-07 west.xlsx", "east 2025-08.XLSX", "ignored.ods"):
+    for name in ("2025-07 west.xlsx", "east 2025-08.XLSX", "ignored.txt"):
         (tmp_path / name).write_bytes(workbook({"DB": [["ID"], [1]]}))
+    (tmp_path / "south.ods").write_bytes(b"another format")
     loaded = intake.load_incident_workbooks(read_workbook_files(spark, str(tmp_path)), output)
     assert rows(loaded["rows"], "report_month", "id") == [("2025-07", 1), ("2025-08", 1)]
+    assert rows(loaded["workbooks"], "status") == [("ok",), ("ok",), ("unreadable",)]
     assert (tmp_path / "output/rows/report_month=2025-07").is_dir()
 
 
