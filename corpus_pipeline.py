@@ -14,22 +14,31 @@ from tallyard.llm.packing.sequences import pack_pieces
 from tallyard.llm.pii.detection import PersonalData
 from tallyard.llm.quality.cotraining import cotrain, drop_low_quality
 from tallyard.llm.queries import tokenized_pieces
+from tallyard.runtime import configured
 from tallyard.storage.scratch import Workspace, materialize
 
+# In a job this long an executor's JVM grows to its limit, and leaves Python workers little room.
+# So they get small batches, and the tokenizer remembers fewer words. Neither changes a result.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+REMEMBERED_WORDS = 60_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, co-trained on the corpus and its labels, rejects."""
-    return drop_low_quality(docs, cotrain(docs, read_table(spark, sf_dir, "labels")))
+    with configured(spark, SMALL_BATCHES):
+        return drop_low_quality(docs, cotrain(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies: five-word shingles, similarity 0.8."""
-    return drop_near_duplicates(docs)
+    with configured(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets with placeholders. Every document stays."""
-    return PersonalData(docs).redacted()
+    with configured(spark, SMALL_BATCHES):
+        return PersonalData(docs).redacted()
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +47,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 2,048-token sequence."""
-    return pack_pieces(tokenized_pieces(docs))
+    """One row per piece of a document, with its ids and its place in a 2,048-token sequence."""
+    with configured(spark, SMALL_BATCHES):
+        return pack_pieces(tokenized_pieces(docs, remembered_words=REMEMBERED_WORDS))
 
 
 STAGES = [

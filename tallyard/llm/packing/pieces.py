@@ -5,6 +5,7 @@ import re
 import string
 import struct
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -37,8 +38,9 @@ def cut_pieces(
     end_id: int,
     window: int = 2048,
     by_word: bool = False,
+    remembered_words: int = _REMEMBERED_WORDS,
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as bytes.
+    """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as bytes.
 
     A document is its text's ids, without special tokens, and then ``end_id``. It is cut only if it
     exceeds the window: into full windows and a remainder. A null or empty text is just ``end_id``.
@@ -46,9 +48,10 @@ def cut_pieces(
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. It needs a
     tokenizer that ignores case and white space and splits off punctuation, and fails for others.
+    ``remembered_words`` bounds its memory, at about 200 bytes a word.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder_type = WordEncoder if by_word else TextEncoder
+    new_encoder = partial(WordEncoder, capacity=remembered_words) if by_word else TextEncoder
     ending, probe = _as_bytes([end_id]), pa.array([_PROBE])
     if by_word and WordEncoder(definition).encode(probe) != TextEncoder(definition).encode(probe):
         raise ValueError(f"{tokenizer_path} does not encode texts word by word")
@@ -57,7 +60,7 @@ def cut_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in batches:
-            encoder = encoder or encoder_type(definition)
+            encoder = encoder or new_encoder(definition)
             doc_ids = iter(batch["doc_id"].to_pylist())
             for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
                 pieces = [
@@ -87,12 +90,13 @@ class TextEncoder:
 class WordEncoder:
     """Puts texts together from the remembered ids of their words."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, capacity: int = _REMEMBERED_WORDS):
         self._ids_of = _WordIds(_load(definition))
+        self._capacity = capacity
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        if len(self._ids_of) > _REMEMBERED_WORDS:
+        if len(self._ids_of) > self._capacity:
             self._ids_of.clear()
         words = Words.of(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)

@@ -1,6 +1,6 @@
 """Bootstrap context patterns from known identifiers, after Agichtein and Gravano's Snowball (2000).
 
-A pattern is a phrase and the side of an identifier on which it stands, such as ``call me on`` before
+A pattern is a phrase and the side of an identifier on which it stands, such as ``call me`` before
 it. Patterns and distinct identifiers form a two-sided graph. Known identifiers vouch for their
 patterns, trusted patterns vouch for all their identifiers, and so on until nothing new is found.
 The graph is never collected: each iteration is two joins and their aggregates.
@@ -153,10 +153,9 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     slots = wanted.select(F.shiftrightunsigned("key", shift).cast("int")).distinct().toArrow()
     flags = np.zeros(1 << _FILTER_BITS, bool)
     flags[slots[0].to_numpy()] = True
-    bitmap = np.packbits(flags)
+    bitmap = np.packbits(flags, bitorder="little")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_wanted = np.unpackbits(bitmap).view(bool)
         for batch in batches:
             found = []
             for chunk in text_chunks(batch["text"]):
@@ -165,7 +164,8 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 hashes = words.hashes()
                 for width in range(1, CONTEXT_WORDS + 1):
                     keys = words.windows(hashes, width)[1]
-                    found.append(keys[is_wanted[keys >> np.uint64(shift)]])
+                    slot = (keys >> np.uint64(shift)).astype(np.int32)
+                    found.append(keys[bitmap[slot >> 3] >> (slot & 7) & 1 == 1])
             keys, counts = tally(np.concatenate(found))
             yield pa.record_batch({"key": keys.view(np.int64), "occurrences": counts})
 

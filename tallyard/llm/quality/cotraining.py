@@ -6,6 +6,7 @@ Labelled rows that neither is fitted on calibrate both, and decide how far the f
 each: a view that tells little gets little weight.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ from tallyard.llm.quality.views import (
     content_view,
     metadata_matrix,
     metadata_view,
+    packed_content,
 )
 from tallyard.storage.scratch import Workspace
 
@@ -114,7 +116,8 @@ def drop_low_quality(
 
 
 def _scored(documents: DataFrame, model: TwoViewModel) -> DataFrame:
-    rows = carry(documents, scores=_scores(model, content_view(), metadata_view(documents)))
+    scores = _scorer(model, from_text=True)("text", metadata_view(documents))
+    rows = carry(documents, scores=scores)
     has_words = F.col(CARRIED)["text"].rlike(r"\S")
     return rows.withColumn("probability", F.when(has_words, F.col("scores.blend")).otherwise(0.0))
 
@@ -137,8 +140,11 @@ def _fit(examples: pa.Table, settings: CoTraining) -> TwoViewModel:
     return TwoViewModel(views, blend, received)
 
 
-def _scores(model: TwoViewModel, content: Column, metadata: Column) -> Column:
-    def score(packed: pa.Array, buckets: pa.Array) -> pa.Array:
+def _scorer(model: TwoViewModel, from_text: bool) -> Callable[..., Column]:
+    """Scores both views. Given texts, it derives their view itself, in the same Python worker."""
+
+    def score(content: pa.Array, buckets: pa.Array) -> pa.Array:
+        packed = packed_content(content) if from_text else content
         margins = [
             model.views["content"].margins(content_matrix(packed)),
             model.views["metadata"].margins(metadata_matrix(buckets)),
@@ -146,8 +152,7 @@ def _scores(model: TwoViewModel, content: Column, metadata: Column) -> Column:
         margins.append(model.blend.margins(np.column_stack(margins)))
         return pa.StructArray.from_arrays(list(map(sigmoid, margins)), [*model.views, "blend"])
 
-    scores_type = "struct<content:double,metadata:double,blend:double>"
-    return F.arrow_udf(score, scores_type)(content, metadata)
+    return F.arrow_udf(score, "struct<content:double,metadata:double,blend:double>")
 
 
 def _confident(unlabelled: DataFrame, model: TwoViewModel, confidence: float) -> DataFrame:
@@ -158,7 +163,7 @@ def _confident(unlabelled: DataFrame, model: TwoViewModel, confidence: float) ->
     )
     probability = F.col("probability")
     return (
-        unlabelled.withColumn("scores", _scores(model, F.col("content"), F.col("metadata")))
+        unlabelled.withColumn("scores", _scorer(model, from_text=False)("content", "metadata"))
         .select(*unlabelled.columns, F.inline(F.array(*opinions)))
         .where(F.greatest(probability, 1 - probability) >= confidence)
         .withColumn("label", (probability >= 0.5).cast("int"))

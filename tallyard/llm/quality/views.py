@@ -39,7 +39,13 @@ _PRIOR_BYTES = 20
 
 def content_view() -> Column:
     """Character classes, repetition and hashed words of the whole ``text``, as packed floats."""
-    return F.arrow_udf(_packed_content, "binary")("text")
+    return F.arrow_udf(packed_content, "binary")("text")
+
+
+def packed_content(texts: pa.Array) -> pa.Array:
+    """The ``content_view`` of a batch of texts."""
+    matrices = (_content_features(chunk).astype(np.float16) for chunk in text_chunks(texts))
+    return pa.array([row.tobytes() for matrix in matrices for row in matrix], pa.binary())
 
 
 def content_matrix(packed: pa.Array) -> np.ndarray:
@@ -66,11 +72,6 @@ def metadata_matrix(buckets: pa.Array) -> np.ndarray:
     return _histogram(rows.to_numpy(), columns.to_numpy(), len(buckets), _METADATA_BUCKETS)
 
 
-def _packed_content(texts: pa.Array) -> pa.Array:
-    matrices = (_content_features(chunk).astype(np.float16) for chunk in text_chunks(texts))
-    return pa.array([row.tobytes() for matrix in matrices for row in matrix], pa.binary())
-
-
 def _content_features(texts: pa.Array) -> np.ndarray:
     data, byte_rows = text_bytes(texts)
     class_of = np.full(256, len(_CHARACTER_CLASSES), np.uint8)
