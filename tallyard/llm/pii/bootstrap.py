@@ -6,6 +6,7 @@ patterns, trusted patterns vouch for all their identifiers, and so on until noth
 The graph is never collected: each iteration is two joins and their aggregates.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from tallyard.operators.lookups import only_listed
 from tallyard.storage.scratch import Workspace, materialize
 
 _FILTER_BITS = 24
+_MOST_HELD_COUNTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,8 @@ def _discoveries(graph: DataFrame, patterns: DataFrame) -> DataFrame:
 def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Partial counts of the ``occurrences`` in all texts of each phrase whose ``key`` is wanted.
 
-    A bitmap of fixed size keeps nearly all other phrases out of the shuffle.
+    A bitmap of fixed size keeps nearly all other phrases out of the shuffle. A task adds its
+    batches' counts up, and passes them on when it ends or holds too many.
     """
     shift = 64 - _FILTER_BITS
     slots = wanted.select(F.shiftrightunsigned("key", shift).cast("int")).distinct().toArrow()
@@ -156,22 +159,29 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap = np.packbits(flags, bitorder="little")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for chunk in text_chunks(batch["text"]):
-                texts = [plain(text) for text in chunk.cast(pa.large_binary()).to_pylist()]
-                words = Words.of(pa.array(texts, pa.string()))
-                hashes = words.hashes()
-                for width in range(1, CONTEXT_WORDS + 1):
-                    keys = words.windows(hashes, width)[1]
-                    slot = (keys >> np.uint64(shift)).astype(np.int32)
-                    found.append(keys[bitmap[slot >> 3] >> (slot & 7) & 1 == 1])
-            keys, counts = tally(np.concatenate(found))
-            yield pa.record_batch({"key": keys.view(np.int64), "occurrences": counts})
+        held = Counter()
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+            texts = [plain(text) for text in chunk.cast(pa.large_binary()).to_pylist()]
+            words = Words.of(pa.array(texts, pa.string()))
+            hashes = words.hashes()
+            for width in range(1, CONTEXT_WORDS + 1):
+                keys = words.windows(hashes, width)[1]
+                slot = (keys >> np.uint64(shift)).astype(np.int32)
+                keys, counts = tally(keys[bitmap[slot >> 3] >> (slot & 7) & 1 == 1])
+                held.update(dict(zip(keys.view(np.int64).tolist(), counts.tolist())))
+            if len(held) > _MOST_HELD_COUNTS:
+                yield _as_batch(held)
+                held.clear()
+        yield _as_batch(held)
 
     return documents.select("text").mapInArrow(count, "key bigint, occurrences bigint")
 
 
+def _as_batch(counts: Counter) -> pa.RecordBatch:
+    columns = [pa.array(list(part), pa.int64()) for part in (counts, counts.values())]
+    return pa.record_batch(columns, ["key", "occurrences"])
+
+
 def _phrase_keys(phrases: pa.Array) -> pa.Array:
     """The hash under which each phrase is counted: that of its widest, and so only, window."""
     words, keys = Words.of(phrases), np.zeros(len(phrases), np.uint64)
