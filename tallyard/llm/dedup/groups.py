@@ -21,6 +21,9 @@ from tallyard.storage.scratch import Workspace
 
 _LINKS_PER_BATCH = 10_000
 
+# Each batch of strays meets all members. Beyond this many, regrouping the members is cheaper.
+_MOST_STRAY_BATCHES = 8
+
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """The memberships (``group``, ``node``) of groups of several, with ``size`` and ``anchor``."""
@@ -38,11 +41,13 @@ def spanning_links(
     test: Callable[[list], Matcher],
     block_size: int,
     work: Workspace,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Edges (``node``, ``root``) that connect just what ``test`` connects within each group.
 
     ``members`` is a stored result of ``shared_groups``, and ``payloads`` (``node``, ``payload``)
-    holds what the test compares.
+    holds what the test compares. The nodes of groups with very many strays go to ``regroup``, if
+    given, whose smaller groups must still bring together every two of them that pass the test.
     """
     blocks = F.ceil(F.col("size") / block_size)
     own_block = F.pmod(F.xxhash64("node"), blocks)
@@ -57,20 +62,26 @@ def spanning_links(
     if large.isEmpty() or (strays := work.store(strays)).isEmpty():
         return links.drop("group")
 
-    # Cell (i, j) of a group holds its strays of batch i and its members of block j.
+    batches = F.ceil(F.count("*") / block_size).alias("batches")
+    grids, links = work.store(strays.groupBy("group").agg(batches)), links.drop("group")
+    is_crowded = F.col("batches") > _MOST_STRAY_BATCHES
+    if regroup and not grids.where(is_crowded).isEmpty():
+        crowd = large.join(grids.where(is_crowded), "group").select("node").distinct()
+        regrouped = work.store(shared_groups(regroup(crowd)))
+        links = links.union(spanning_links(regrouped, payloads, test, block_size, work))
+        grids = grids.where(~is_crowded)
+    sides = strays.withColumn("stray", F.lit(True)).unionByName(large, allowMissingColumns=True)
+    gridded = sides.join(grids, "group").join(payloads, "node").withColumn("cell", _grid(blocks))
+    return links.union(_link_cells(gridded, test).drop("group"))
+
+
+def _grid(blocks: Column) -> Column:
+    """Cell (i, j) of a group holds its strays of batch i and its members of block j."""
     batches = F.col("batches")
-    grids = strays.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("batches"))
-    own_batch = F.pmod(F.xxhash64("node"), batches)
-    row_cells = F.transform(_up_to(blocks), lambda block: own_batch * blocks + block)
-    column_cells = F.transform(_up_to(batches), lambda batch: batch * blocks + own_block)
-    gridded = (
-        strays.withColumn("stray", F.lit(True))
-        .unionByName(large.withColumn("stray", F.lit(False)))
-        .join(work.store(grids), "group")
-        .join(payloads, "node")
-        .withColumn("cell", F.explode(F.when(F.col("stray"), row_cells).otherwise(column_cells)))
-    )
-    return links.union(_link_cells(gridded, test)).drop("group")
+    own_batch, own_block = (F.pmod(F.xxhash64("node"), count) for count in (batches, blocks))
+    row = F.transform(_up_to(blocks), lambda block: own_batch * blocks + block)
+    column = F.transform(_up_to(batches), lambda batch: batch * blocks + own_block)
+    return F.explode(F.when(F.col("stray"), row).otherwise(column))
 
 
 def _up_to(count: Column) -> Column:

@@ -76,14 +76,14 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 def _candidate_clusters(representatives: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
     """Components of the pairs that share a band and pass the signature test."""
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        return _rarest_minima(work.store(representatives.join(crowd, "node")), minhash, work)
+
     buckets = work.store(shared_groups(_slices(representatives, minhash.bands, minhash.band_rows)))
-    is_crowded = F.col("size") > minhash.block_size
-    if not (crowded := buckets.where(is_crowded)).isEmpty():
-        crowd = representatives.join(crowded.select("node").distinct(), "node", "left_semi")
-        regrouped = shared_groups(_rarest_minima(work.store(crowd), minhash, work))
-        buckets = buckets.where(~is_crowded).unionByName(work.store(regrouped))
     signatures = representatives.selectExpr("node", "signature AS payload")
-    links = spanning_links(buckets, signatures, minhash.signature_test(), minhash.block_size, work)
+    test = minhash.signature_test()
+    links = spanning_links(buckets, signatures, test, minhash.block_size, work, regroup)
     return star_components(links, work)
 
 

@@ -17,7 +17,7 @@ def star_components(edges: DataFrame, work: Workspace) -> DataFrame:
 
     Roots have no row of their own. Every iteration is stored, and replaces the one before.
     """
-    stars = work.store(_pointing_down(edges))
+    stars = work.store(_small_star(_large_star(_pointing_down(edges))))
     while not _are_stars(stars):
         earlier, stars = stars, work.store(_small_star(_large_star(stars)))
         work.release(earlier)
@@ -52,5 +52,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points_down", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.max("points_down").alias("leaf"))
-    return degrees.where("leaf = 1 AND edges > 1").count() == 0
+    degrees = ends.groupBy("end").agg(F.count("*").alias("n"), F.max("points_down").alias("leaf"))
+    return degrees.where("leaf = 1 AND n > 1").count() == 0

@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallyard.llm import queries
+from tallyard.llm.dedup import minhash
 from tallyard.llm.dedup.groups import shared_groups, spanning_links
 from tallyard.llm.dedup.minhash import drop_near_duplicates, near_duplicates
 from tallyard.llm.dedup.sketches import MinHash
@@ -70,6 +72,13 @@ def test_groups_match_brute_force_however_they_are_cut(spark, width, block_size)
     assert rows(found) == brute_force(texts, width)
 
 
+def test_buckets_that_a_shared_passage_crowds_are_regrouped_without_loss(spark):
+    texts = [edited(f"{prose(0, 60)} {prose(1 + seed // 2, 45)}", seed, 1) for seed in range(240)]
+    with mock.patch.object(minhash, "_rarest_minima", wraps=minhash._rarest_minima) as regroup:
+        found = near_duplicates(documents(spark, texts), MinHash(block_size=3))
+    assert regroup.called and rows(found) == brute_force(texts, 5)
+
+
 def test_the_threshold_is_inclusive(spark):
     texts = [numbers(0, 104), numbers(0, 84), numbers(500, 604), numbers(500, 583)]
     found = rows(near_duplicates(documents(spark, texts)), "doc_id", "n_shingles", "component_id")
