@@ -26,11 +26,17 @@ _MOST_STRAY_BATCHES = 8
 
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
-    """The memberships (``group``, ``node``) of groups of several, with ``size`` and ``anchor``."""
+    """The memberships (``group``, ``node``) of groups of several, with ``size`` and ``anchor``.
+
+    The size adds up the ``places`` that the members take in a block: one each, unless given.
+    """
+    if "places" not in memberships.columns:
+        memberships = memberships.withColumn("places", F.lit(1))
     groups = (
         memberships.groupBy(F.col("group").alias("shared"))
-        .agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
-        .where("size > 1")
+        .agg(F.count("*").alias("n"), F.sum("places").alias("size"), F.min("node").alias("anchor"))
+        .where("n > 1")
+        .drop("n")
     )
     return memberships.join(groups, same_key("group", "shared")).drop("shared")
 
@@ -62,7 +68,7 @@ def spanning_links(
     if large.isEmpty() or (strays := work.store(strays)).isEmpty():
         return links.drop("group")
 
-    batches = F.ceil(F.count("*") / block_size).alias("batches")
+    batches = F.ceil(F.sum("places") / block_size).alias("batches")
     grids, links = work.store(strays.groupBy("group").agg(batches)), links.drop("group")
     is_crowded = F.col("batches") > _MOST_STRAY_BATCHES
     if regroup and not grids.where(is_crowded).isEmpty():

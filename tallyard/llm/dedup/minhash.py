@@ -44,7 +44,8 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
         )
         copies = linkable.join(representatives.selectExpr("digest", "node AS root"), "digest")
         clusters = _candidate_clusters(representatives, minhash, work)
-        links = _confirmed_links(clusters, texts, minhash, work)
+        members = work.store(shared_groups(_cluster_members(clusters, linkable, minhash)))
+        links = _confirmed_links(members, texts, minhash, work)
         components = star_components(links.union(copies.select("node", "root")), work)
         return materialize(
             sketches.join(components, "node", "left").select(
@@ -114,12 +115,24 @@ def _rarest_minima(crowd: DataFrame, minhash: MinHash, work: Workspace) -> DataF
     )
 
 
+def _cluster_members(clusters: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``node`` of a cluster (``group``), and the ``places`` that its text takes in a block."""
+    ends = clusters.selectExpr("root AS group", "explode(array(node, root)) AS node")
+    extra = F.floor(F.col("n_shingles") / minhash.place_shingles).alias("extra")
+    long_texts = sketches.select("node", extra).where("extra > 0")
+    places = F.least(1 + F.coalesce(F.sum("extra"), F.lit(0)), F.lit(minhash.block_size))
+    return (
+        ends.unionByName(long_texts, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("group").alias("group"), places.alias("places"))
+        .dropna(subset="group")
+    )
+
+
 def _confirmed_links(
-    clusters: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace
+    members: DataFrame, texts: DataFrame, minhash: MinHash, work: Workspace
 ) -> DataFrame:
     """Spanning edges of the exact links within each cluster."""
-    ends = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")))
-    members = work.store(shared_groups(ends.toDF("group", "node").distinct()))
     wanted, _ = split_by_ids(texts, "node", members.select("node"))
     payloads = wanted.toDF("node", "payload").distinct()
     return spanning_links(members, payloads, minhash.exact_test(), minhash.block_size, work)

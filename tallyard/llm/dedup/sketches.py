@@ -29,7 +29,8 @@ class MinHash:
     its bands about three times in a million, and one at 85% seven times in a billion. The signature
     test rejects such a pair with a chance of at most ``signature_risk``.
 
-    ``block_size`` bounds the documents that are compared in one go. It does not affect the result.
+    ``block_size`` bounds the documents that are compared in one go. Where whole texts are compared,
+    each takes one more place for every ``place_shingles`` it has. Neither affects the result.
     """
 
     shingle_words: int = 5
@@ -39,6 +40,7 @@ class MinHash:
     signature_risk: float = 1e-7
     block_size: int = 512
     seed: int = 0
+    place_shingles: int = 1_024
 
     @property
     def size(self) -> int:

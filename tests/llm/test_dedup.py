@@ -79,6 +79,24 @@ def test_buckets_that_a_shared_passage_crowds_are_regrouped_without_loss(spark):
     assert regroup.called and rows(found) == brute_force(texts, 5)
 
 
+def test_long_texts_are_compared_in_smaller_blocks(spark):
+    class ShortOfMemory(MinHash):
+        def exact_test(self):
+            matcher = MinHash.exact_test(self)
+
+            def bounded(texts):
+                if len(texts) > 20:
+                    raise MemoryError(f"{len(texts)} long texts in one block")
+                return matcher(texts)
+
+            return bounded
+
+    base = prose(1, 8_500)
+    texts = [edited(base, seed, 260 if seed % 10 == 9 else 5) for seed in range(40)]
+    found = rows(near_duplicates(documents(spark, texts), ShortOfMemory(block_size=48)))
+    assert found == brute_force(texts, 5) and sum(kept for *_, kept in found) == 5
+
+
 def test_the_threshold_is_inclusive(spark):
     texts = [numbers(0, 104), numbers(0, 84), numbers(500, 604), numbers(500, 583)]
     found = rows(near_duplicates(documents(spark, texts)), "doc_id", "n_shingles", "component_id")
