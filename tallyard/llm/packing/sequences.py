@@ -1,9 +1,11 @@
 """Place pieces in sequences as the recipes say, and put the sequences' token ids together."""
 
 from collections import Counter
+from itertools import islice
+from math import gcd
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.common.offsets import with_offset
@@ -13,6 +15,9 @@ from tallyard.llm.packing.recipes import Recipe, choose_recipes
 from tallyard.runtime import small_table
 from tallyard.storage.scratch import materialize
 
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
+_STRIDES_TRIED = 64
+
 
 def pack_pieces(
     pieces: DataFrame, window: int = 2048, step: int = 8, depth: int = 3, seed: int = 0
@@ -24,6 +29,9 @@ def pack_pieces(
     both. Pieces of one length fill that length's places in a random order, which is worked out
     across tasks. The other columns, token ids included, are shuffled once.
 
+    Sequence ids run from 0 without gaps, and each recipe is spread evenly over them. So any long
+    run of ids has about the whole input's mixture of lengths, and with it that of sources.
+
     Every row is placed, repeats too, and a length that is null or outside 1 to ``window`` is an
     error. Input columns that have a result's name are replaced, and no rows give no rows.
     """
@@ -49,7 +57,8 @@ def pack_pieces(
         .select("piece", "sequence_id", "offset")
     )
     placed = rows.select("piece", CARRIED).join(places, "piece")
-    return restore(placed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
+    sequence_id = _spread(F.col("sequence_id"), max(plan.total(), 1))
+    return restore(placed, {"sequence_id": sequence_id, "offset": F.col("offset")})
 
 
 def assemble_sequences(packed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -82,6 +91,20 @@ def _histogram(rows: DataFrame, most_steps: int) -> np.ndarray:
     return histogram
 
 
+def _spread(number: Column, count: int) -> Column:
+    """Permute the numbers below ``count`` so that consecutive ones scatter evenly over them all."""
+    golden = round(count * _GOLDEN_SECTION)
+    coprime = (stride for stride in range(golden, golden + count) if gcd(stride, count) == 1)
+    stride = min(islice(coprime, _STRIDES_TRIED), key=lambda stride: _unevenness(stride, count))
+    # The product outgrows 64 bits at some four billion sequences.
+    return (number.cast("decimal(19)") * stride % count).cast("long")
+
+
+def _unevenness(stride: int, count: int) -> int:
+    """The sum of the continued fraction of ``stride / count``, which bounds the discrepancy."""
+    return count // stride + _unevenness(count % stride, stride) if stride else 0
+
+
 def _places(spark: SparkSession, plan: Counter[Recipe]) -> DataFrame:
     """For each recipe and length in it: the ranks of the pieces it takes, and their sequences."""
     places, taken, first_sequence = [], Counter(), 0

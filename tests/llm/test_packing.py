@@ -16,7 +16,7 @@ from tallyard.llm import queries
 from tallyard.llm.common.tables import read_table
 from tallyard.llm.packing.pieces import ID_TYPE, TextEncoder, WordEncoder, cut_pieces
 from tallyard.llm.packing.recipes import choose_recipes, exact_fits, solve_repeats
-from tallyard.llm.packing.sequences import assemble_sequences, pack_pieces
+from tallyard.llm.packing.sequences import _spread, assemble_sequences, pack_pieces
 from tallyard.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, own_columns_survive, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -138,6 +138,19 @@ def test_places_do_not_depend_on_the_partitioning(spark, configure):
     assert_rows(pack_pieces(pieces.repartition(5)), list(map(tuple, placed)))
 
 
+def test_every_stretch_of_sequences_has_the_mixture_of_the_whole(spark):
+    placed = pack_pieces(pieces_of(spark, [2048] * 300 + [1024] * 1400)).collect()
+    long_pieces = Counter(piece.sequence_id // 100 for piece in placed if piece.length == 2048)
+    assert fill_of(placed) == 1 and all(27 <= long_pieces[tenth] <= 33 for tenth in range(10))
+
+
+def test_sequence_ids_stay_exact_for_many_billions_of_sequences(spark):
+    count = 5 * 10**10
+    numbers = small_table(spark, zip([1, count - 1]), "number bigint")
+    (first,), (last,) = numbers.select(_spread(numbers.number, count)).collect()
+    assert first + last == count
+
+
 def test_repeated_rows_null_ids_and_clashing_names(spark):
     pieces = queries.tokenized_pieces(documents(spark, ["a b"] * 4, [1, 1, None, None]))
     packed = pack_pieces(with_clashes(pieces, "offset", "piece", "rank", "steps"))
