@@ -98,12 +98,13 @@ def _specific_edges(
     documents: DataFrame, edges: DataFrame, settings: Bootstrapping, work: Workspace
 ) -> DataFrame:
     """The edges of those patterns that could be trusted at all, with their ``specificity``."""
-    supported = work.store(
+    # Stored with their keys: a join would work these out twice per task, in two Python workers.
+    keyed = work.store(
         edges.groupBy("pattern")
         .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("entities"))
         .where(F.col("entities") >= settings.least_support)
+        .withColumn("key", F.arrow_udf(_phrase_keys, "bigint")("pattern.phrase"))
     )
-    keyed = supported.withColumn("key", F.arrow_udf(_phrase_keys, "bigint")("pattern.phrase"))
     occurrences = (
         only_listed(_phrase_counts(documents, keyed), "key", keyed)
         .groupBy("key")

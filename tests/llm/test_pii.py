@@ -14,8 +14,9 @@ from tallyard.llm.common.tables import read_table
 from tallyard.llm.pii.detection import PersonalData
 from tallyard.llm.pii.mentions import BASE_KINDS, find_mentions
 from tallyard.runtime import small_table
+from tallyard.storage.scratch import Workspace
 from tests.llm.support import ODD_TEXTS, documents, own_columns_survive, prose, with_clashes
-from tests.support.compare import rows
+from tests.support.compare import plan_of, rows
 
 CARD = "4111 1111 1111 1111"
 FRAGMENTS = [*"a@.-+ (é🚚", "0", "25", "256", "1.2.3.4", "b@c.de", CARD, "+1 555 0100 99"]
@@ -139,3 +140,15 @@ def test_null_and_shared_ids_repeats_and_clashing_names(spark):
 def test_no_documents_give_no_rows(spark):
     data = PersonalData(documents(spark, []))
     assert data.marked().collect() == data.redacted().collect() == data.patterns.collect() == []
+
+
+def test_no_step_needs_two_python_workers_in_one_task(spark, monkeypatch):
+    store, plans = Workspace.store, []
+
+    def recording(work, table):
+        plans.append(plan_of(table))
+        return store(work, table)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    plans.append(plan_of(PersonalData(documents(spark, ["write to jo@example.test"])).redacted()))
+    assert max(len(re.findall(r"\) (ArrowEvalPython|MapInArrow)", plan)) for plan in plans) == 1
