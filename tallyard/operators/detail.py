@@ -1,5 +1,6 @@
 """The detail table that every report starts from, its subsets, and the rows it leaves out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -35,16 +36,17 @@ class Scope:
     lock_phrase: str = LOCK_PHRASE
 
 
-def report_detail(incidents: DataFrame, scope: Scope) -> DataFrame:
+def report_detail(incidents: DataFrame, scope: Scope, within: Sequence[str] = ()) -> DataFrame:
     """The team's cleaned incidents, with plant attributes and a category. Accepts streams.
 
-    Text is normalised last, so only for rows that remain and for reports that use it.
+    Text is normalised last, so only for rows that remain and for reports that use it. For
+    ``within``, see ``enrich_with_plants``.
     """
     require_columns(incidents, DETAIL_INPUTS, "incidents")
     return (
         incidents.transform(without_lock_messages, scope.lock_phrase)
         .transform(filter_agents, scope.agents)
-        .transform(enrich_with_plants, scope.plants)
+        .transform(enrich_with_plants, scope.plants, within=within)
         .transform(categorize, scope.taxonomy)
         .transform(normalize_column)
     )

@@ -5,7 +5,7 @@ No join here carries a broadcast hint. Spark compares each lookup's size with
 it adaptive execution splits the hot plants, agents and tasks of a sort-merge join.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +31,27 @@ def with_plant_number(table: DataFrame, role: str = "incidents") -> DataFrame:
 
 
 def enrich_with_plants(
-    incidents: DataFrame, plants: DataFrame, match_null_keys: bool = False
+    incidents: DataFrame,
+    plants: DataFrame,
+    match_null_keys: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each incident with every lookup row of its plant number.
 
     Unmatched incidents go and a plant listed twice doubles its incidents. Lookup columns whose
     names are taken get the suffix ``_coord``. Rows without a plant number match nothing, unless
-    ``match_null_keys`` pairs them with each other.
+    ``match_null_keys`` pairs them with each other. Partners must also agree in the columns
+    ``within``, such as the month of a lookup that changes over time.
     """
     facts, lookup = with_plant_number(incidents), with_plant_number(plants, "plants")
+    require_columns(lookup, within, "plants")
     taken = {name.lower() for name in facts.columns}
     renamed = {name: name + LOOKUP_SUFFIX for name in lookup.columns if name.lower() in taken}
     lookup = lookup.withColumnsRenamed({**renamed, "plant": "_listed_plant"})
     same = F.equal_null if match_null_keys else same_key
-    return facts.join(lookup, same("plant", "_listed_plant")).drop("_listed_plant")
+    agree = [F.col(name) == F.col(renamed[name]) for name in within]
+    paired = facts.join(lookup, [same("plant", "_listed_plant"), *agree])
+    return paired.drop("_listed_plant", *(renamed[name] for name in within))
 
 
 def flag_team(

@@ -84,6 +84,12 @@ def date_anomalies(detail: DataFrame, by: Sequence[str] = BY_AGENT) -> DataFrame
 
 def source_counts(detail: DataFrame, sources: tuple[str, str] = (APEX, COMMAND)) -> DataFrame:
     """One row: how many rows name either source system, both of them or neither."""
+    totals = (total.alias(name) for name, total in source_totals(sources).items())
+    return detail.groupBy("task_text").count().agg(*totals)
+
+
+def source_totals(sources: tuple[str, str] = (APEX, COMMAND)) -> dict[str, Column]:
+    """The figures of ``source_counts`` by name, as aggregates over a ``count`` per task text."""
     first, second = (mentions("task_text", source) for source in sources)
     conditions = {
         "total": F.lit(True),
@@ -92,11 +98,10 @@ def source_counts(detail: DataFrame, sources: tuple[str, str] = (APEX, COMMAND))
         "both": first & second,
         "neither": ~(first | second),
     }
-    figures = [
-        F.coalesce(F.sum(F.when(holds, F.col("count"))), F.lit(0)).alias(f"{name}_rows")
+    return {
+        f"{name}_rows": F.coalesce(F.sum(F.when(holds, F.col("count"))), F.lit(0))
         for name, holds in conditions.items()
-    ]
-    return detail.groupBy("task_text").count().agg(*figures)
+    }
 
 
 def agent_counts(detail: DataFrame, by: Sequence[str] = BY_AGENT) -> DataFrame:

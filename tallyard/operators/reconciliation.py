@@ -4,6 +4,8 @@ All figures come from ``plant_traffic``, a table with one row per plant number,
 the incidents themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +16,32 @@ from tallyard.operators.enrichment import flag_team, with_plant_number
 from tallyard.schema import require_columns
 
 
-def plant_traffic(incidents: DataFrame, scope: Scope) -> DataFrame:
+def plant_traffic(incidents: DataFrame, scope: Scope, within: Sequence[str] = ()) -> DataFrame:
     """Row counts per plant number on either side, with one more row for those without a number.
 
     ``loaded_rows`` counts all incidents, ``cleaned_rows`` those that are no lock message and
     ``team_rows`` the cleaned ones of the team. ``lookup_rows`` is how many partners each gets.
+    Counts are kept apart by the columns ``within``, which both sides must have.
     """
     require_columns(incidents, ["plant", "agent", "work_item_text"], "incidents")
     is_clean = ~is_lock_message("work_item_text", scope.lock_phrase)
     seen = (
-        incidents.groupBy("plant", "agent")
+        incidents.groupBy(*within, "plant", "agent")
         .agg(F.count("*").alias("loaded_rows"), F.count_if(is_clean).alias("cleaned_rows"))
         .transform(flag_team, scope.agents)
         .withColumn("team_rows", F.when(F.col("in_team"), F.col("cleaned_rows")))
     )
-    listed = _listed_plants(scope.plants).select("plant", F.lit(1).alias("lookup_rows"))
+    listed = _listed_plants(scope.plants).select(*within, "plant", F.lit(1).alias("lookup_rows"))
     counts = ("loaded_rows", "cleaned_rows", "team_rows", "lookup_rows")
     return (
         with_plant_number(seen)
         .unionByName(listed, allowMissingColumns=True)
-        .groupBy("plant")
+        .groupBy(*within, "plant")
         .agg(*(_total(name).alias(name) for name in counts))
     )
 
 
-def stage_funnel(traffic: DataFrame) -> DataFrame:
+def stage_funnel(traffic: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows left and removed after each stage. Plants listed twice remove a negative number."""
     partners = F.col("lookup_rows")
     rows_after = {
@@ -56,15 +59,15 @@ def stage_funnel(traffic: DataFrame) -> DataFrame:
         )
         for number, (stage, previous) in enumerate(zip(rows_after, ["loaded", *rows_after]), 1)
     ]
-    totals = traffic.agg(*(_total(rows).alias(stage) for stage, rows in rows_after.items()))
-    return totals.select(F.inline(F.array(*stages)))
+    totals = (_total(rows).alias(stage) for stage, rows in rows_after.items())
+    return traffic.groupBy(*within).agg(*totals).select(*within, F.inline(F.array(*stages)))
 
 
-def join_audit(traffic: DataFrame) -> DataFrame:
-    """One row that reconciles the cleaned rows before and after the plant match."""
+def join_audit(traffic: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per group that reconciles the cleaned rows before and after the plant match."""
     rows, partners = F.col("cleaned_rows"), F.col("lookup_rows")
     before, after = _total(rows), _total(rows * partners)
-    return traffic.agg(
+    return traffic.groupBy(*within).agg(
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before - after).alias("rows_filtered"),
@@ -75,10 +78,10 @@ def join_audit(traffic: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_plants(traffic: DataFrame) -> DataFrame:
+def unlisted_plants(traffic: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The plant numbers that have cleaned incidents but no lookup row, with their row counts."""
     return traffic.where("plant IS NOT NULL AND cleaned_rows > 0 AND lookup_rows = 0").select(
-        "plant", F.col("cleaned_rows").alias("row_count")
+        *within, "plant", F.col("cleaned_rows").alias("row_count")
     )
 
 

@@ -1,23 +1,42 @@
 """The performance report of each month, stored so that one month can be rerun or resumed alone.
 
-Every table, and the manifest, is partitioned by ``report_month``. A month is complete exactly when
-the manifest has rows for it.
+Every table, the audit and the manifest have one subfolder per month. A month is complete exactly
+when the manifest has rows for it.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyard.operators.batches import append_by_name
 from tallyard.operators.detail import Scope, report_detail
-from tallyard.plans.report import MANIFEST, MANIFEST_SCHEMA, count_rows
-from tallyard.plans.report_tables import DETAIL, DISPLAY_HEADERS, derived_tables
+from tallyard.operators.reconciliation import plant_traffic
+from tallyard.operators.run_audit import audit_figures
+from tallyard.plans.monthly_tables import MonthlyTables
+from tallyard.plans.report import (
+    AUDIT,
+    AUDIT_SCHEMA,
+    MANIFEST,
+    MANIFEST_SCHEMA,
+    count_rows,
+    log_audit,
+)
+from tallyard.plans.report_tables import DETAIL, derived_tables
 from tallyard.runtime import distinct_labels, run_together, small_table
 from tallyard.schema import require_columns
-from tallyard.storage.scratch import materialize
+from tallyard.storage.scratch import Workspace
 from tallyard.storage.tables import read_if_present, write_periods
 
+COLUMNS = "columns"
+
+_BY_MONTH = ("report_month",)
 _MANIFEST_SCHEMA = f"report_month string, {MANIFEST_SCHEMA}"
+_COLUMNS_SCHEMA = (
+    "table_name string, column_no int, header string, row_count bigint, filled_cells bigint"
+)
 
 
 def publish_months(
@@ -26,53 +45,120 @@ def publish_months(
     output: str,
     months: Sequence[str] | None = None,
     resume: bool = False,
+    *,
+    plants_by_month: bool = False,
     **layout,
 ) -> DataFrame:
     """Publish the listed months, or all in the incidents, and return the whole manifest.
 
     Other months stay as they are, and so do complete ones when resuming. However many months are
-    due, they are computed together from one pass over their incidents.
+    due, they are computed together. With ``plants_by_month`` the lookup has a ``report_month``, and
+    each of its rows holds in that month alone.
 
-    ``file_format`` and ``display_headers`` choose the layout, which should be the same in all runs
+    ``file_format`` and ``display_headers`` choose the layout, which must be the same in all runs
     into one folder.
     """
-    require_columns(incidents, ["report_month"], "incidents")
+    require_columns(incidents, _BY_MONTH, "incidents")
     spark, manifest = incidents.sparkSession, f"{output}/{MANIFEST}"
-    detail = report_detail(incidents, scope)
+    detail = report_detail(incidents, scope, _BY_MONTH if plants_by_month else ())
+    tables = MonthlyTables(spark, output, **layout)
+    tables.record_layout()
     wanted = set(distinct_labels(incidents, "report_month") if months is None else months)
-    complete = set(distinct_labels(read_monthly_manifest(spark, output), "report_month"))
+    complete = complete_months(spark, output)
     if due := sorted(wanted - complete if resume else wanted):
         if reopened := sorted(complete.intersection(due)):
             write_periods(small_table(spark, [], _MANIFEST_SCHEMA), manifest, reopened)
-        tables = _write_months(detail, output, due, **layout)
-        write_periods(count_rows(tables, due), manifest, due)
+        traffic = _monthly_traffic(incidents, scope, due, plants_by_month)
+        write_periods(_write_months(detail, traffic, scope, tables, due), manifest, due)
     return read_monthly_manifest(spark, output)
 
 
+def publish_dashboard(
+    incidents: DataFrame,
+    scope: Scope,
+    output: str,
+    months: Sequence[str] | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """``publish_months`` as CSV under the display headers. Returns the manifest of the columns."""
+    layout = {"file_format": "csv", "display_headers": True}
+    publish_months(incidents, scope, output, months, resume, **layout)
+    return read_column_manifest(incidents.sparkSession, output)
+
+
 def read_monthly_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The seven tables of each complete month, with their row counts."""
     return read_if_present(spark, f"{output}/{MANIFEST}", _MANIFEST_SCHEMA)
 
 
+def complete_months(spark: SparkSession, output: str) -> set[str]:
+    """The months whose tables and audit are all written."""
+    return set(distinct_labels(read_monthly_manifest(spark, output), "report_month"))
+
+
+def read_monthly_audit(spark: SparkSession, output: str) -> DataFrame:
+    """The ``audit_figures`` of each complete month."""
+    return _read_complete(spark, output, AUDIT, AUDIT_SCHEMA)
+
+
+def read_column_manifest(spark: SparkSession, output: str) -> DataFrame:
+    """For the complete months of a CSV folder: each column's header, rows and non-null cells."""
+    return _read_complete(spark, output, COLUMNS, _COLUMNS_SCHEMA)
+
+
+def _read_complete(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
+    stored = read_if_present(spark, f"{output}/{name}", f"report_month string, {schema}")
+    return stored.join(read_monthly_manifest(spark, output), "report_month", "left_semi")
+
+
+def _monthly_traffic(
+    incidents: DataFrame, scope: Scope, months: Sequence[str], plants_by_month: bool
+) -> DataFrame:
+    """The ``plant_traffic`` of each month, with a row of zeros so that none is left out."""
+    if not plants_by_month:
+        each_month = F.explode(F.lit(list(months)))
+        scope = replace(scope, plants=scope.plants.withColumn("report_month", each_month))
+    traffic = plant_traffic(incidents, scope, _BY_MONTH).where(F.col("report_month").isin(months))
+    blank = small_table(incidents.sparkSession, zip(months), "report_month string")
+    return append_by_name([traffic, blank]).fillna(0, traffic.drop("plant").columns)
+
+
 def _write_months(
     detail: DataFrame,
-    output: str,
+    traffic: DataFrame,
+    scope: Scope,
+    tables: MonthlyTables,
     months: Sequence[str],
-    file_format: str = "parquet",
-    display_headers: bool = False,
-) -> dict[str, DataFrame]:
-    headers = DISPLAY_HEADERS if display_headers else {}
+) -> DataFrame:
+    """Write the months' tables and audits, and return their entries for the manifest."""
+    is_columnar = tables.file_format == "parquet"
+    with Workspace() as work:
+
+        def store_detail() -> DataFrame:
+            if is_columnar:
+                return tables.write({DETAIL: detail}, months)[DETAIL]
+            return work.store(detail.where(F.col("report_month").isin(months)))
 
-    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        each = partial(write_periods, periods=months, file_format=file_format)
+        passes = {"detail": store_detail, "traffic": partial(work.store, traffic)}
+        columnar, counts = run_together(tables.spark, passes).values()
+        due = ({} if is_columnar else {DETAIL: columnar}) | derived_tables(columnar, _BY_MONTH)
+        audit = audit_figures(counts, columnar, scope.taxonomy, _BY_MONTH)
         writes = {
-            name: partial(each, table, f"{output}/{name}", headers=headers.get(name))
-            for name, table in tables.items()
+            "tables": partial(tables.write, due, months),
+            "audit": partial(_write_figures, audit, f"{tables.output}/{AUDIT}", months),
         }
-        return run_together(detail.sparkSession, writes)
+        written, stored_audit = run_together(tables.spark, writes).values()
+    log_audit(stored_audit, f"{tables.output}/{AUDIT}")
+    if is_columnar:
+        return count_rows({DETAIL: columnar, **written}, months)
+    # One parse of the CSV files gives both manifests.
+    columns = tables.column_manifest(written, months)
+    return (
+        _write_figures(columns, f"{tables.output}/{COLUMNS}", months)
+        .where("column_no = 1")
+        .selectExpr("report_month", "table_name", "row_count", "row_count = 0 AS is_empty")
+    )
+
 
-    if file_format == "parquet":
-        stored = write({DETAIL: detail})
-        return stored | write(derived_tables(stored[DETAIL], within=["report_month"]))
-    columnar = materialize(detail.where(detail["report_month"].isin(*months)))
-    return write({DETAIL: columnar, **derived_tables(columnar, within=["report_month"])})
+def _write_figures(figures: DataFrame, path: str, months: Sequence[str]) -> DataFrame:
+    return write_periods(figures.hint("rebalance", "report_month"), path, months)

@@ -7,16 +7,16 @@ first and filled last, so a report is finished exactly when its manifest lists t
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import reconciliation
 from tallyard.operators.batches import append_by_name
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.enrichment import Agents, Taxonomy
-from tallyard.operators.quality import agent_counts, source_counts
-from tallyard.operators.taxonomy import category_distribution
+from tallyard.operators.reconciliation import plant_traffic
+from tallyard.operators.run_audit import UNLISTED_PLANT, audit_figures
 from tallyard.plans.report_tables import DETAIL, DISPLAY_HEADERS, derived_tables
 from tallyard.rules import TAXONOMY
 from tallyard.runtime import run_together, small_table
@@ -28,9 +28,14 @@ from tallyard.storage.tables import read_if_present, write_table, write_tables
 log = logging.getLogger(__name__)
 
 AUDIT = "audit"
+AUDIT_SCHEMA = "section string, item string, figure double"
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "table_name string, row_count bigint, is_empty boolean"
 
+# These bound only what a run prints. The stored audit is whole.
+_LOGGED_FIGURES = 10_000
+_LOGGED_PLANTS = 5
+
 
 def run_report(
     spark: SparkSession,
@@ -59,12 +64,12 @@ def export_report(
     withdraw_manifest(spark, output)
     steps = {
         "tables": partial(write_report_tables, detail, output, **options),
-        "audit": partial(_write_audit, incidents, scope, f"{output}/{AUDIT}"),
+        "traffic": lambda: materialize(plant_traffic(incidents, scope)),
     }
-    tables = run_together(spark, steps)["tables"]
+    tables, traffic = run_together(spark, steps).values()
     steps = {
         "sizes": count_rows(tables).collect,
-        "audit": partial(_write_detail_audit, tables[DETAIL], scope, f"{output}/{AUDIT}"),
+        "audit": partial(_write_audit, traffic, tables[DETAIL], scope, f"{output}/{AUDIT}"),
     }
     sizes = small_table(spark, run_together(spark, steps)["sizes"], MANIFEST_SCHEMA)
     write_table(sizes.coalesce(1), f"{output}/{MANIFEST}")
@@ -93,6 +98,11 @@ def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/{MANIFEST}", MANIFEST_SCHEMA)
 
 
+def read_audit(spark: SparkSession, output: str) -> DataFrame:
+    """The ``audit_figures`` of a report."""
+    return read_if_present(spark, f"{output}/{AUDIT}", AUDIT_SCHEMA)
+
+
 def withdraw_manifest(spark: SparkSession, output: str) -> None:
     """Mark an earlier report as unfinished, before any part of it is replaced."""
     if Folder(spark, output).exists(MANIFEST):
@@ -117,26 +127,17 @@ def count_rows(tables: Mapping[str, DataFrame], months: Sequence[str] | None = N
     )
 
 
-def _write_audit(incidents: DataFrame, scope: Scope, folder: str) -> None:
-    """Store and log the rows kept at each stage, the match rate and the unmatched plants."""
-    traffic = materialize(reconciliation.plant_traffic(incidents, scope))
-    audits = {
-        "stage_funnel": reconciliation.stage_funnel(traffic),
-        "join_audit": reconciliation.join_audit(traffic),
-        "unlisted_plants": reconciliation.unlisted_plants(traffic),
-    }
-    stored = write_tables(audits, folder)
-    for _, stage, kept, removed in sorted(stored["stage_funnel"].collect()):
-        log.info("%s: %d rows kept, %d removed", stage, kept, removed)
-    if examples := [row.plant for row in reconciliation.orphan_examples(traffic).collect()]:
-        log.warning("plants missing from the lookup include %s; see %s", examples, folder)
-
-
-def _write_detail_audit(detail: DataFrame, scope: Scope, folder: str) -> None:
-    """Store the reported rows per category, source system and agent."""
-    audits = {
-        "category_distribution": category_distribution(detail, scope.taxonomy),
-        "source_counts": source_counts(detail),
-        "agent_counts": agent_counts(detail),
-    }
-    write_tables(audits, folder)
+def log_audit(audit: DataFrame, path: str) -> None:
+    """Log a stored audit, a line per section and any month, and warn of unlisted plants."""
+    is_unlisted = F.col("section") == UNLISTED_PLANT
+    figures = audit.where(~is_unlisted).orderBy(*audit.columns).take(_LOGGED_FIGURES)
+    for heading, lines in groupby(figures, lambda line: line[:-2]):
+        log.info("%s: %s", " ".join(heading), {line.item: line.figure for line in lines})
+    plants = audit.where(is_unlisted).select(F.col("item").try_cast("long").alias("plant"))
+    if examples := [row.plant for row in plants.distinct().orderBy("plant").take(_LOGGED_PLANTS)]:
+        log.warning("plants missing from the lookup include %s; see %s", examples, path)
+
+
+def _write_audit(traffic: DataFrame, detail: DataFrame, scope: Scope, path: str) -> None:
+    audit = audit_figures(traffic, detail, scope.taxonomy)
+    log_audit(write_table(audit.hint("rebalance"), path), path)

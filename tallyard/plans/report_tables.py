@@ -1,10 +1,11 @@
 """The seven tables of the performance report, and the headers under which people know them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.batches import append_by_name
 from tallyard.operators.detail import source_rows
 from tallyard.operators.inventory import inventory_report
 from tallyard.operators.scorecard import scorecard
@@ -18,6 +19,8 @@ PLANTS = "Plants"
 ISSUES = "Issues"
 INVENTORY = "Inventory"
 
+DETAIL_TABLES = (DETAIL, APEX, COMMAND)
+
 DETAIL_HEADERS = {
     **{column.name: column.header for column in (*PLANT_SHEET, *INCIDENT_SHEET)},
     "stronghold_coord": "STRONGHOLD_coord",
@@ -80,3 +83,14 @@ def derived_tables(detail: DataFrame, within: Sequence[str] = ()) -> dict[str, D
         ISSUES: issue_mix(detail, by).orderBy(*by),
         INVENTORY: inventory_report(detail, by).orderBy(*within, "region", "plant", "agent"),
     }
+
+
+def agent_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A report's scorecard, with each agent's rows in the other tables and total in 'Issues'."""
+    counted = (*DETAIL_TABLES, PLANTS, INVENTORY)
+    rows = (tables[name].select("agent", F.lit(name).alias("found_in")) for name in counted)
+    totals = tables[ISSUES].select("agent", "total")
+    sizes = [F.count_if(F.col("found_in") == n).alias(f"rows_in_{n.lower()}") for n in counted]
+    per_agent = append_by_name([*rows, totals]).groupBy("agent")
+    figures = per_agent.agg(*sizes, F.max("total").alias("issues_total"))
+    return tables[SCORECARD].join(figures, "agent")

@@ -117,19 +117,39 @@ def write_periods(
     """
     spark = table.sparkSession
     folder = Folder(spark, path)
-    listed = F.col(column).isin(*periods)
     partitions = [partition_name(column, period) for period in periods]
     files_before = {name: folder.names(name) for name in partitions}
 
-    headed = table.where(listed).withColumnsRenamed(dict(headers or {}))
+    headed = table.where(F.col(column).isin(*periods)).withColumnsRenamed(dict(headers or {}))
     _overwriting(headed, file_format, "dynamic").partitionBy(column).save(path)
 
     untouched = [name for name in partitions if folder.names(name) == files_before[name]]
     if untouched:
         no_rows = small_table(spark, [], headed.drop(column).schema)
         write_tables(dict.fromkeys(untouched, no_rows), path, file_format=file_format)
-    stored = read_table(spark, path, headed.schema, file_format).toDF(*table.columns)
-    return (stored.fillna({column: ""}) if "" in periods else stored).where(listed)
+    return read_periods(table, path, periods, column, file_format=file_format, headers=headers)
+
+
+def read_periods(
+    like: DataFrame,
+    path: str,
+    periods: Sequence[str],
+    column: str = "report_month",
+    *,
+    file_format: str = "parquet",
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The listed periods of what ``write_periods`` stored for a table with the same columns."""
+    schema = like.withColumnsRenamed(dict(headers or {})).schema
+    stored = read_table(like.sparkSession, path, schema, file_format).toDF(*like.columns)
+    named = stored.fillna({column: ""}) if "" in periods else stored
+    return named.where(F.col(column).isin(*periods))
+
+
+def check_format(file_format: str) -> None:
+    """Fail unless tables can be written in the format."""
+    if file_format not in FORMATS:
+        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
 
 
 def partition_name(column: str, value: str) -> str:
@@ -139,8 +159,7 @@ def partition_name(column: str, value: str) -> str:
 
 
 def _overwriting(table: DataFrame, file_format: str, partitions: str) -> DataFrameWriter:
-    if file_format not in FORMATS:
-        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
+    check_format(file_format)
     writer = table.write.format(file_format).mode("overwrite")
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)

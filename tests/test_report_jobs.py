@@ -1,11 +1,21 @@
 """The jobs that write reports: their layout, reruns and behaviour after a stop."""
 
+import csv
+import logging
 from pathlib import Path
 
+import pytest
+
 from tallyard.operators.detail import report_detail
 from tallyard.plans import exports, monthly_reports, report
-from tallyard.plans.monthly_reports import publish_months, read_monthly_manifest
-from tallyard.plans.report import export_report, read_manifest
+from tallyard.plans.monthly_reports import (
+    publish_dashboard,
+    publish_months,
+    read_monthly_audit,
+    read_monthly_manifest,
+)
+from tallyard.plans.report import export_report, read_audit, read_manifest
+from tallyard.schema import SHEET_HEADERS
 from tests.support import example
 from tests.support.compare import assert_rows, rows
 from tests.support.example import INCIDENT_ROWS, TABLE_SIZES, in_month
@@ -18,6 +28,13 @@ def sizes(manifest, month=None):
     return dict(rows(listed, "table_name", "row_count"))
 
 
+def sections(audit):
+    figures = {}
+    for section, item, figure in rows(audit, "section", "item", "figure"):
+        figures.setdefault(section, {})[item] = figure
+    return figures
+
+
 def files_of(output, month):
     return sorted(Path(output).glob(f"*/report_month={month}/*.parquet"))
 
@@ -28,19 +45,15 @@ def test_a_report_is_written_replaced_and_never_looks_finished_too_early(spark,
     assert sizes(read_manifest(spark, output)) == TABLE_SIZES
     assert [tuple(row) for row in tables["Billing Coordinators"].collect()] == example.SCORECARD
     assert [row.incidents for row in tables["Plants"].collect()] == [2, 2, 1, 2, 1, 1, 1, 1]
-    funnel = spark.read.parquet(f"{output}/audit/stage_funnel")
-    assert rows(funnel, "rows_out") == [(13,), (15,), (17,), (18,)]
-    assert rows(spark.read.parquet(f"{output}/audit/unlisted_plants")) == [(999, 1)]
+    audit = sections(read_audit(spark, output))
+    assert audit["rows_out"] == {"loaded": 18, "cleaned": 17, "joined": 15, "allowed": 13}
+    assert audit["unlisted_plant"] == {"999": 1}
     assert "[999]" in caplog.text
-    figures = {
-        ("join_audit", "rows_after"): 15,
-        ("source_counts", "apex_rows"): TABLE_SIZES["APEX"],
-        ("category_distribution", "row_count"): TABLE_SIZES["Resumen"],
-        ("agent_counts", "row_count"): TABLE_SIZES["Resumen"],
-    }
-    for (name, column), total in figures.items():
-        audit = spark.read.parquet(f"{output}/audit/{name}")
-        assert rows(audit.groupBy().sum(column)) == [(total,)]
+    assert audit["match"]["rows_after"] == 15
+    assert audit["source"]["apex_rows"] == TABLE_SIZES["APEX"]
+    assert audit["coverage"] == {"categorized_rows": 12, "uncategorized_rows": 1}
+    assert sum(audit["category"].values()) == TABLE_SIZES["Resumen"]
+    assert audit["agent"] == {"A": 7, "B": 3, "C": 3}
 
     nobody = example.scope(spark, agents=[])
     with stopping_at(report, "derived_tables"):
@@ -53,7 +66,8 @@ def test_a_report_is_written_replaced_and_never_looks_finished_too_early(spark,
         assert spark.read.parquet(f"{output}/{name}").dtypes == earlier.dtypes
 
 
-def test_a_month_is_rerun_alone_even_if_nothing_is_left_of_it(spark, output):
+def test_a_month_is_rerun_alone_even_if_nothing_is_left_of_it(spark, output, caplog):
+    caplog.set_level(logging.INFO, "tallyard")
     incidents = table(spark, in_month("2025-07") + in_month("2025-08"))
     manifest = publish_months(incidents, example.scope(spark), output)
     assert sizes(manifest, "2025-07") == sizes(manifest, "2025-08") == TABLE_SIZES
@@ -64,6 +78,30 @@ def test_a_month_is_rerun_alone_even_if_nothing_is_left_of_it(spark, output):
     assert files_of(output, "2025-07") == july
     scorecards = spark.read.parquet(f"{output}/Billing Coordinators")
     assert_rows(scorecards.drop("report_month"), example.SCORECARD)
+    august = sections(read_monthly_audit(spark, output).where("report_month = '2025-08'"))
+    assert august["rows_removed"] == {"loaded": 0, "cleaned": 1, "joined": 2, "allowed": 15}
+    assert set(august["source"].values()) == {0} and "agent" not in august
+    assert "2025-07 agent: {'A': 7.0, 'B': 3.0, 'C': 3.0}" in caplog.text
+
+
+def test_dashboard_files_hold_all_their_columns_in_reading_order(spark, output):
+    def lines(name, month):
+        files = sorted(Path(output, name, f"period={month}").glob("*.csv"))
+        parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
+        return parts[0][0], [line for part in parts for line in part[1:]]
+
+    incidents, scope = table(spark, INCIDENT_ROWS), example.scope(spark)
+    columns = publish_dashboard(incidents, scope, output, ["2025-07", "2025-08"])
+    assert rows(columns.groupBy("report_month").count()) == [("2025-07", 121), ("2025-08", 121)]
+    header, detail = lines("Resumen", "2025-08")
+    assert header[:25] == [*SHEET_HEADERS, "report_month", "extracted_at"] and len(header) == 30
+    assert [line[23] for line in detail] == ["2025-08"] * TABLE_SIZES["Resumen"]
+    assert lines("Resumen", "2025-07") == (header, [])
+    ranked = [line[0] + line[-1] for line in lines("Plants", "2025-08")[1]]
+    assert ranked == ["A2", "A2", "A1", "B2", "B1", "C1", "C1", "C1"]
+    assert read_monthly_audit(spark, output).where("report_month = '2025-07'").count() == 22
+    with pytest.raises(ValueError, match="was published with"):
+        publish_months(incidents, scope, output)
 
 
 def test_resuming_finishes_only_the_incomplete_months(spark, output):
