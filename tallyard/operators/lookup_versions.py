@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.enrichment import with_plant_number
@@ -11,6 +11,13 @@ from tallyard.runtime import distinct_labels
 _ASSIGNMENT = ("plant", "coordinator", "region")
 
 
+def copy_in_force(snapshots: DataFrame) -> Column:
+    """The latest ``saved_month`` that is not after a row's ``report_month``; null if none is."""
+    latest_first = reversed(distinct_labels(snapshots, "saved_month"))
+    saved_by_then = [F.when(F.col("report_month") >= month, month) for month in latest_first]
+    return F.coalesce(*saved_by_then, F.lit(None).cast("string"))
+
+
 def enrich_as_of(
     incidents: DataFrame,
     snapshots: DataFrame,
@@ -21,15 +28,12 @@ def enrich_as_of(
     The copy in force is the latest one not after the ``report_month``; a plant missing from it does
     not fall back on an older one. Naming that copy first makes this a plain equi-join.
     """
-    latest_first = reversed(distinct_labels(snapshots, "saved_month"))
-    saved_by_then = [F.when(F.col("report_month") >= month, month) for month in latest_first]
-    in_force = F.coalesce(*saved_by_then, F.lit(None).cast("string"))
     lookup = with_plant_number(snapshots, "plant snapshots").select(
         "saved_month", "plant", F.lit(True).alias("is_matched"), *attributes
     )
     return (
         with_plant_number(incidents)
-        .withColumn("saved_month", in_force)
+        .withColumn("saved_month", copy_in_force(snapshots))
         .join(lookup, ["saved_month", "plant"], "left")
         .fillna({"is_matched": False})
     )
