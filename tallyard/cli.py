@@ -11,14 +11,16 @@ from tallyard.operators.detail import Scope
 from tallyard.operators.enrichment import Agents, Taxonomy
 from tallyard.plans import exports, intake
 from tallyard.plans.csv_report import run_csv_report
-from tallyard.plans.monthly_reports import publish_months
+from tallyard.plans.delivery_store import DeliveryStore
+from tallyard.plans.monthly_reports import publish_dashboard, publish_months
 from tallyard.plans.report import run_report
+from tallyard.plans.restatement import publish_as_saved, restate_months
 from tallyard.plans.scorecard_store import ScorecardStore
 from tallyard.plans.work_item_store import WorkItemStore
 from tallyard.plans.workbook_report import run_workbook_report
 from tallyard.queries.catalog import all_queries
 from tallyard.rules import TAXONOMY
-from tallyard.schema import TASK_CATEGORIES, TEAM_AGENTS
+from tallyard.schema import PLANT_SNAPSHOTS, TASK_CATEGORIES, TEAM_AGENTS
 from tallyard.sources.csv_files import read_csv_files
 from tallyard.sources.tables import read_checked, read_incidents, read_plants
 from tallyard.sources.workbooks import read_workbook_files
@@ -59,10 +61,12 @@ def build_parser() -> Parser:
     inputs = (_incidents_option, *scoped)
     _add(commands, "report", _report, *inputs, _layout_options)
     _add(commands, "report-workbooks", _report_workbooks, *inputs, _layout_options)
-    _add(commands, "report-csv", _report_csv, *inputs, _layout_options)
-    _add(commands, "publish", _publish, *inputs, _months_option, _layout_options).add_argument(
-        "--resume", action="store_true", help="skip the months that are already complete"
-    )
+    _add(commands, "report-csv", _report_csv, _extracts_option, *scoped, _layout_options)
+    monthly = (*inputs, _months_option, _resume_option)
+    _add(commands, "publish", _publish, *monthly, _layout_options)
+    _add(commands, "publish-dashboard", _publish_dashboard, *monthly)
+    _add(commands, "publish-as-saved", _publish_as_saved, *inputs, _layout_options)
+    _add(commands, "restate", _restate, *inputs)
     _add(commands, "scorecard", _scorecard, *inputs, _months_option)
     _add(commands, "clean", _clean, _incidents_option).add_argument(
         "--agents", nargs="+", metavar="CODE", help="keep only the incidents of these agents"
@@ -70,8 +74,9 @@ def build_parser() -> Parser:
     _add(commands, "upsert", _upsert, _incidents_option).add_argument(
         "--batch", help="a name for this batch in the log; default: its path"
     )
-    _add(commands, "load-csv", _load_csv, _delivery_options)
-    _add(commands, "load-workbooks", _load_workbooks, _delivery_options)
+    _add(commands, "load-csv", _load_csv, _paths_argument, _month_option)
+    _add(commands, "load-workbooks", _load_workbooks, _paths_argument, _month_option)
+    _add(commands, "merge-deliveries", _merge_deliveries, _delivery_options, _month_option)
 
     streams = commands.add_parser("stream", help="Keep a table current while files arrive.")
     jobs = streams.add_subparsers(required=True, metavar="job")
@@ -102,7 +107,7 @@ def _report_workbooks(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _report_csv(spark: SparkSession, args: Args) -> DataFrame:
-    """Write the seven report tables from a CSV extract or a folder of them."""
+    """Write the seven report tables from the latest CSV extract under each file name."""
     return run_csv_report(spark, args.incidents, _scope(spark, args), args.output, **_layout(args))
 
 
@@ -113,6 +118,29 @@ def _publish(spark: SparkSession, args: Args) -> DataFrame:
     return manifest.orderBy("report_month", "table_name")
 
 
+def _publish_dashboard(spark: SparkSession, args: Args) -> DataFrame:
+    """Write each month's tables as CSV under their display headers, and list their columns."""
+    inputs = read_incidents(spark, args.incidents), _scope(spark, args)
+    columns = publish_dashboard(*inputs, args.output, args.months, args.resume)
+    return columns.orderBy("report_month", "table_name", "column_no")
+
+
+def _publish_as_saved(spark: SparkSession, args: Args) -> DataFrame:
+    """Publish the missing months with the lookups of their time; --plants holds saved copies."""
+    copies = read_checked(spark, args.plants, PLANT_SNAPSHOTS)
+    scope = Scope(copies, _agents(spark, args), _taxonomy(spark, args))
+    incidents = read_incidents(spark, args.incidents)
+    manifest = publish_as_saved(incidents, scope, args.output, **_layout(args))
+    return manifest.orderBy("report_month", "table_name")
+
+
+def _restate(spark: SparkSession, args: Args) -> DataFrame:
+    """Bring the months published in --output in line with a corrected lookup, and log changes."""
+    inputs = read_incidents(spark, args.incidents), _scope(spark, args)
+    changes = restate_months(*inputs, args.output)
+    return changes.orderBy("restatement", "report_month", "plant", ascending=[False, True, True])
+
+
 def _scorecard(spark: SparkSession, args: Args) -> DataFrame:
     """Add months to the stored cumulative scorecard."""
     store = ScorecardStore(spark, args.output)
@@ -146,6 +174,15 @@ def _load_workbooks(spark: SparkSession, args: Args) -> DataFrame:
     return loaded["workbooks"].groupBy("status").count()
 
 
+def _merge_deliveries(spark: SparkSession, args: Args) -> DataFrame:
+    """Merge CSV and .xlsx files into a table of current work items, applying corrections."""
+    if not args.csv and not args.workbooks:
+        raise ValueError("name the deliveries with --csv, --workbooks or both")
+    store = DeliveryStore(spark, args.output)
+    store.load_paths(args.csv, args.workbooks, args.month)
+    return store.deliveries().groupBy("source_kind", "status").count()
+
+
 def _stream(spark: SparkSession, args: Args) -> DataFrame:
     if "plants" in args:
         job: StreamJob = args.job(spark, args.output, _scope(spark, args))
@@ -231,6 +268,10 @@ def _incidents_option(parser: Parser) -> None:
     parser.add_argument("--incidents", required=True, help="the path of the incidents")
 
 
+def _extracts_option(parser: Parser) -> None:
+    parser.add_argument("--incidents", required=True, nargs="+", help="files, or folders of them")
+
+
 def _plants_option(parser: Parser) -> None:
     parser.add_argument("--plants", required=True, help="the path of the plant lookup")
 
@@ -256,8 +297,20 @@ def _months_option(parser: Parser) -> None:
     parser.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all in the input")
 
 
-def _delivery_options(parser: Parser) -> None:
+def _resume_option(parser: Parser) -> None:
+    parser.add_argument("--resume", action="store_true", help="skip the months that are complete")
+
+
+def _paths_argument(parser: Parser) -> None:
     parser.add_argument("paths", nargs="+", help="files, or folders of them")
+
+
+def _delivery_options(parser: Parser) -> None:
+    for option in ("--csv", "--workbooks"):
+        parser.add_argument(option, nargs="+", default=[], help="files, or folders of them")
+
+
+def _month_option(parser: Parser) -> None:
     parser.add_argument("--month", metavar="YYYY-MM", help="default: the one in each file's name")
 
 

@@ -1,5 +1,7 @@
 """Follow work items through the monthly extracts in which they appear."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ def version_order(incidents: DataFrame) -> list[str]:
     return [*_RECENCY, *(quoted(name) for name in incidents.columns if name not in _RECENCY)]
 
 
-def current_rows(incidents: DataFrame) -> DataFrame:
-    """The current row of each id, whole. Each task forwards at most one row per id."""
+def current_rows(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The current row of each id ``within`` each group, whole. Tasks forward at most one each."""
     rows = keyed_rows(incidents, ["id"], _RECENCY)
-    return top_rows(rows, ["id"], [F.desc(name) for name in version_order(rows)], 1).drop("place")
+    newest_first = [F.desc(name) for name in version_order(rows)]
+    return top_rows(rows, [*within, "id"], newest_first, 1).drop("place")
 
 
 def current_items(incidents: DataFrame, taxonomy: Taxonomy = TAXONOMY) -> DataFrame:

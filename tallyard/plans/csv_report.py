@@ -1,23 +1,44 @@
 """The performance report straight from delivered CSV extracts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.operators.detail import Scope
-from tallyard.plans.intake import load_csv_extracts
+from tallyard.operators.lookups import only_listed
+from tallyard.plans.intake import store_csv_extracts
 from tallyard.plans.report import export_report, read_manifest, withdraw_manifest
+from tallyard.schema import require_columns
 from tallyard.sources.csv_files import read_csv_files
+from tallyard.sources.deliveries import LOADED, REPLACED, with_status
+from tallyard.storage.tables import write_table
+
+log = logging.getLogger(__name__)
 
 
 def run_csv_report(
     spark: SparkSession, paths: str | list[str], scope: Scope, output: str, **options
 ) -> DataFrame:
-    """Report on all CSV extracts at the paths, and return the manifest.
+    """Run ``report_from_extracts`` on the CSV files at the paths, and return the manifest."""
+    report_from_extracts(*read_csv_files(spark, paths), scope, output, **options)
+    return read_manifest(spark, output)
 
-    Loaded rows and rejected records are kept under ``intake`` in the output folder. The options are
-    those of ``export_report``.
+
+def report_from_extracts(
+    files: DataFrame, records: DataFrame, scope: Scope, output: str, **options
+) -> dict[str, DataFrame]:
+    """Report on the latest delivery under each file name, and return the tables as read back.
+
+    ``intake`` in the output folder keeps the ``deliveries`` with their status, and of those used
+    the rows, the rejected records and the missing headers. The options are ``export_report``'s.
     """
-    files, records = read_csv_files(spark, paths)
-    withdraw_manifest(spark, output)
-    incidents = load_csv_extracts(files, records, f"{output}/intake")["incidents"]
-    export_report(incidents.drop("file_id", "record_no"), scope, output, **options)
-    return read_manifest(spark, output)
+    require_columns(scope.plants, ["plant"], "plants")
+    intake = f"{output}/intake"
+    withdraw_manifest(files.sparkSession, output)
+    deliveries = write_table(with_status(files), f"{intake}/deliveries")
+    if replaced := deliveries.where(F.col("status") == REPLACED).count():
+        log.warning("%d files are replaced by later ones of their name; see %s", replaced, intake)
+    used = deliveries.where(F.col("status") == LOADED)
+    loaded = store_csv_extracts(used, only_listed(records, "file_id", used), intake)
+    return export_report(loaded["incidents"].drop("file_id", "record_no"), scope, output, **options)

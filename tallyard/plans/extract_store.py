@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyard.operators.lookups import flag_listed, only_listed
+from tallyard.operators.lookups import only_listed
 from tallyard.schema import EXTRACT_FILES, EXTRACT_RECORDS, INCIDENTS, SHEET_NAMES, narrowed
 from tallyard.sources.csv_extracts import CsvExtracts
+from tallyard.sources.deliveries import latest_versions, with_status
 from tallyard.storage.batch_table import BatchTable
 from tallyard.storage.scratch import materialize
 
-LOADED = "loaded"
-REPLACED = "replaced"
-
 _LOAD = StructField("load_id", StringType())
 _ROWS = StructType(
     [
@@ -60,10 +58,7 @@ class ExtractStore:
 
     def deliveries(self) -> DataFrame:
         """Every delivery seen so far, with the ``status`` 'loaded' or 'replaced'."""
-        logged = self._log.read()
-        status = F.when(F.col("in_force"), LOADED).otherwise(REPLACED).alias("status")
-        flagged = flag_listed(logged, "file_id", _in_force(logged), "in_force")
-        return flagged.select(*EXTRACT_FILES.names, status)
+        return with_status(self._log.read().select(*EXTRACT_FILES.names))
 
     def compact(self) -> None:
         """Shed the rows of replaced deliveries and stopped loads, by rewriting their folders."""
@@ -75,5 +70,4 @@ class ExtractStore:
 
 
 def _in_force(log: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", *_VERSION)).alias("latest")
-    return log.groupBy("file_name").agg(latest).select(*(f"latest.{name}" for name in _VERSION))
+    return latest_versions(log, _VERSION)

@@ -1,7 +1,7 @@
 """Load delivered CSV extracts and workbooks into typed tables, setting aside what is unusable.
 
 In the stored rows, a delivery's time of arrival stands as ``extracted_at``, so that they can be
-merged into a store of work items. The tables returned leave it out.
+merged into a store of work items. The tables that the loaders return leave it out.
 """
 
 import logging
@@ -28,6 +28,12 @@ log = logging.getLogger(__name__)
 
 def load_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the accepted ``incidents``, the ``quarantine`` and the files' ``missing_headers``."""
+    stored = store_csv_extracts(files, records, output)
+    return stored | {"incidents": stored["incidents"].drop("extracted_at")}
+
+
+def store_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Like ``load_csv_extracts``, but return the tables with every stored column."""
     extracts = CsvExtracts(records)
     dated = files.withColumn("extracted_at", F.col("received_at"))
     with Workspace() as work:
@@ -38,7 +44,7 @@ def load_csv_extracts(files: DataFrame, records: DataFrame, output: str) -> dict
     faults, incomplete = stored["quarantine"].count(), stored["missing_headers"].count()
     if faults or incomplete:
         log.warning("%d faults found, %d files lack headers; see %s", faults, incomplete, output)
-    return stored | {"incidents": stored["incidents"].drop("extracted_at")}
+    return stored
 
 
 def load_incident_workbooks(workbooks: DataFrame, output: str) -> dict[str, DataFrame]:

@@ -54,6 +54,22 @@ class WorkItemStore:
         run_together(self._spark, steps)
         log.info("merged %s", batch)
 
+    def reset(self, ids: DataFrame, versions: DataFrame, batch: str) -> None:
+        """Give the listed ids the current one of their ``versions``, even if it is older.
+
+        An id without any is withdrawn. A batch of a name that was applied before is skipped.
+        """
+
+        def chosen_anew(stored: DataFrame) -> DataFrame:
+            current = current_rows(versions.select(*INCIDENTS.names))
+            return stored.join(ids, "id", "left_anti").unionByName(current)
+
+        self._items.merge(ids, chosen_anew, batch)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a ``reset`` of that name has been applied."""
+        return self._items.has_batch(batch)
+
     def read(self) -> DataFrame:
         """The current row of every id."""
         return self._items.read()

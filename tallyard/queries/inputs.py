@@ -1,10 +1,12 @@
 """The inputs that the queries share."""
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.batches import append_by_name
 from tallyard.operators.cleaning import clean_incidents
 from tallyard.operators.detail import Scope, report_detail
 from tallyard.operators.enrichment import categorize
@@ -52,10 +54,21 @@ class Inputs(DataFolder):
     def month_batches(self, name: str, batches: int) -> dict[str, DataFrame]:
         """The whole named table as runs of consecutive months, oldest first, by their range."""
         table = self.read(name)
-        months = distinct_labels(table, "report_month")
-        cuts = [len(months) * batch // batches for batch in range(batches + 1)]
-        runs = [months[start:end] for start, end in pairwise(cuts) if start < end]
         return {
-            f"{run[0]}..{run[-1]}": table.where(F.col("report_month").between(run[0], run[-1]))
-            for run in runs
+            f"{first}..{last}": table.where(F.col("report_month").between(first, last))
+            for first, last in _runs(distinct_labels(table, "report_month"), batches)
         }
+
+    def arrival_batches(self, names: Sequence[str], batches: int) -> Iterator[list[DataFrame]]:
+        """The whole named tables of deliveries, side by side, in runs of months of arrival."""
+        tables = [self.read(name) for name in names]
+        month = F.trunc(F.col("received_at").cast("date"), "month")
+        arrivals = append_by_name(table.select("received_at") for table in tables)
+        for first, last in _runs(distinct_labels(arrivals, month), batches):
+            yield [table.where(month.between(first, last)) for table in tables]
+
+
+def _runs(labels: list, count: int) -> list[tuple]:
+    """The first and last label of up to ``count`` runs of about equal length."""
+    cuts = [len(labels) * run // count for run in range(count + 1)]
+    return [(labels[start], labels[end - 1]) for start, end in pairwise(cuts) if start < end]

@@ -1,14 +1,30 @@
 """Batch jobs that store their results. Each returns what it finds on reading them back."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import summaries
 from tallyard.operators.detail import Scope
 from tallyard.operators.lookup_versions import with_incident_rows
-from tallyard.plans import exports, monthly_reports, report, workbook_report
+from tallyard.plans import (
+    csv_report,
+    exports,
+    monthly_reports,
+    report,
+    restatement,
+    workbook_report,
+)
+from tallyard.plans.delivery_store import DeliveryStore
 from tallyard.plans.extract_store import ExtractStore
 from tallyard.plans.lookup_store import LookupStore
-from tallyard.plans.report_tables import DISPLAY_HEADERS, INVENTORY, SCORECARD, derived_tables
+from tallyard.plans.report_tables import (
+    DISPLAY_HEADERS,
+    INVENTORY,
+    SCORECARD,
+    agent_overview,
+    derived_tables,
+)
 from tallyard.plans.scorecard_store import ScorecardStore
 from tallyard.plans.work_item_store import WorkItemStore
 from tallyard.queries.inputs import Inputs
@@ -46,10 +62,40 @@ def publish_monthly_reports(
 ) -> DataFrame:
     """Write the seven report tables of every month, and return their manifest."""
     inputs, output = Inputs(spark, data_dir), output or scratch_folder(spark, "monthly-reports")
-    plants = read_plants(spark, inputs.path("plants"))
-    scope = Scope(plants, inputs.read("team_agents"), inputs.taxonomy())
-    incidents = read_incidents(spark, inputs.path("incidents"))
-    return monthly_reports.publish_months(incidents, scope, output)
+    return monthly_reports.publish_months(_incidents(inputs), _scope(inputs), output)
+
+
+def publish_dashboard_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every month's tables as CSV under their display headers, and list their columns."""
+    inputs, output = Inputs(spark, data_dir), output or scratch_folder(spark, "dashboard-reports")
+    return monthly_reports.publish_dashboard(_incidents(inputs), _scope(inputs), output)
+
+
+def report_run_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every month, and return the stage, match, source, category and agent figures."""
+    output = output or scratch_folder(spark, "monthly-reports")
+    publish_monthly_reports(spark, data_dir, output)
+    return monthly_reports.read_monthly_audit(spark, output)
+
+
+def restate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the months with the lookups of their time, restate with today's, and list changes."""
+    inputs, output = Inputs(spark, data_dir), output or scratch_folder(spark, "restated-reports")
+    incidents, today = _incidents(inputs), _scope(inputs)
+    as_saved = replace(today, plants=inputs.read("plant_snapshots"))
+    restatement.publish_as_saved(incidents, as_saved, output)
+    return restatement.restate_months(incidents, today, output).drop("restatement")
+
+
+def report_from_extracts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the report from the latest CSV deliveries, and return what it holds of each agent."""
+    inputs, output = Inputs(spark, data_dir), output or scratch_folder(spark, "report")
+    deliveries = inputs.read("extract_files"), inputs.read("extract_records")
+    return agent_overview(csv_report.report_from_extracts(*deliveries, _scope(inputs), output))
 
 
 def report_from_workbooks(
@@ -130,6 +176,17 @@ def upsert_work_items(spark: SparkSession, data_dir: str, output: str | None = N
     return store.read()
 
 
+def work_items_from_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge CSV and workbook deliveries as they arrived into a table of current work items."""
+    inputs = Inputs(spark, data_dir)
+    store = DeliveryStore(spark, output or scratch_folder(spark, "delivered-items"))
+    for files, workbooks in inputs.arrival_batches(["extract_files", "incident_workbooks"], 3):
+        store.load(files, inputs.read("extract_records"), workbooks)
+    return store.read()
+
+
 def replace_redelivered_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -158,3 +215,12 @@ def lookup_history(spark: SparkSession, data_dir: str, output: str | None = None
     store = LookupStore(spark, output or scratch_folder(spark, "lookup-history"))
     store.merge(inputs.read("plant_snapshots"))
     return with_incident_rows(store.read(), inputs.read("incidents"))
+
+
+def _incidents(inputs: Inputs) -> DataFrame:
+    return read_incidents(inputs.spark, inputs.path("incidents"))
+
+
+def _scope(inputs: Inputs) -> Scope:
+    plants = read_plants(inputs.spark, inputs.path("plants"))
+    return Scope(plants, inputs.read("team_agents"), inputs.taxonomy())

@@ -113,11 +113,16 @@ class CsvExtracts:
             )
         )
 
+    def missing_headers(self, files: DataFrame) -> DataFrame:
+        """The files, each with the expected headers that it lacks as ``missing_headers``."""
+        listed = self._headers_of(files)
+        return listed.withColumn("missing_headers", absent_headers("header")).drop("header")
+
     def incomplete_headers(self, files: DataFrame) -> DataFrame:
         """The files that lack expected columns, with the list of their ``missing_headers``."""
         return (
-            self._headers_of(files)
-            .select("file_id", "file_name", absent_headers("header").alias("missing_headers"))
+            self.missing_headers(files)
+            .select("file_id", "file_name", "missing_headers")
             .where(F.size("missing_headers") > 0)
         )
 

@@ -1,10 +1,16 @@
-"""What a delivered file's path and modification time say about it."""
+"""What a delivered file's path and modification time say about it, and which version counts."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.lookups import flag_listed
 from tallyard.storage.folder import Folder
 
+LOADED = "loaded"
+REPLACED = "replaced"
+
 _MONTH_IN_NAME = r"(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])"
 
 
@@ -36,3 +42,18 @@ def as_deliveries(binary_files: DataFrame, report_month: str | None = None) -> D
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
     )
+
+
+def latest_versions(
+    deliveries: DataFrame, key: Sequence[str] = ("file_id",), within: Sequence[str] = ()
+) -> DataFrame:
+    """The ``key`` of the last delivery received under each file name; the highest on a tie."""
+    latest = F.max(F.struct("received_at", *key)).alias("latest")
+    per_name = deliveries.groupBy(*within, "file_name").agg(latest)
+    return per_name.select(*within, *(f"latest.{name}" for name in key))
+
+
+def with_status(files: DataFrame) -> DataFrame:
+    """Add a ``status``: 'loaded' for the latest version of each file, 'replaced' for the others."""
+    flagged = flag_listed(files, "file_id", latest_versions(files), "status")
+    return flagged.withColumn("status", F.when(F.col("status"), LOADED).otherwise(REPLACED))

@@ -67,6 +67,11 @@ class BatchTable:
             return False
         return any(unquote(name.partition("-")[2]) == batch for name in self._commits.names())
 
+    def last_batch(self) -> str:
+        """The name of the latest update; empty if it had none, or if there is none."""
+        commits = self._commits.names()
+        return unquote(commits[-1].partition("-")[2]) if commits else ""
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the rows belong."""
         return distinct_labels(rows, self._label)

@@ -1,6 +1,7 @@
 """The commands, from files to stored results."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -107,6 +108,34 @@ def test_deliveries_go_straight_to_the_report_and_to_the_store(run, spark, tmp_p
     assert rows(stored, "id") == list(zip(sorted({*ids, 777})))
 
 
+def test_a_corrected_csv_file_replaces_the_earlier_one(run, spark, tmp_path, output):
+    for day, incidents in enumerate([example.INCIDENT_ROWS, example.INCIDENT_ROWS[7:10]], 1):
+        path = tmp_path / f"day{day}" / "2025-08.csv"
+        path.parent.mkdir()
+        with path.open("w", newline="") as file:
+            csv.writer(file).writerows(incident_sheet(incidents))
+        os.utime(path, (day * 86_400,) * 2)
+    scope = "--plants ~/plants.parquet --agents A B C"
+    run(f"report-csv --incidents ~/day2 ~/day1 {scope} --output ~/output")
+    assert_rows(spark.read.parquet(f"{output}/Billing Coordinators"), example.SCORECARD[1:2])
+    assert spark.read.parquet(f"{output}/Resumen").dropna(subset="extracted_at").count() == 3
+    deliveries = spark.read.parquet(f"{output}/intake/deliveries").orderBy("received_at")
+    assert [row.status for row in deliveries.collect()] == ["replaced", "loaded"]
+
+    (tmp_path / "2025-09.xlsx").write_bytes(workbook({"DB": [["ID"], [777]]}))
+    run("merge-deliveries --csv ~/day1 --workbooks ~/2025-09.xlsx --output ~/store")
+    assert "replaced" in run("merge-deliveries --csv ~/day2 --output ~/store")
+    stored = WorkItemStore(spark, f"{tmp_path}/store").read()
+    assert rows(stored, "id") == [(8,), (9,), (10,), (777,)]
+
+
+def test_months_published_before_any_lookup_was_saved_are_restated(run):
+    inputs = "--incidents ~/incidents.parquet --agents B --output ~/output --plants"
+    assert run(f"publish-as-saved {inputs} ~/plant_snapshots.parquet").count("true") == 7
+    assert run(f"restate {inputs} ~/plants.parquet").count("added") == 2
+    assert "Billing_Coordinator" in run(f"publish-dashboard {INPUTS}-csv --agents B")
+
+
 def test_a_job_run_as_a_query_keeps_what_it_wrote(run, spark, tmp_path, output):
     run("query split_by_category --data ~ --output ~/output")
     assert spark.read.parquet(f"{output}/subsets").count() == example.TABLE_SIZES["Resumen"]
