@@ -9,21 +9,23 @@ Weights are whole shares of a period, after which the schedule repeats. Only one
 out; each document then finds its slot by arithmetic. No step needs a Python worker.
 """
 
+from array import array
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
+from heapq import heappop, heappush
 from math import gcd, lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions import bound
 from tallyard.llm.common.offsets import with_offset
 from tallyard.llm.common.rows import carry, restore
 
 # These bound the timetable of one period, which is broadcast. Exceeding them is an error.
 MAX_SOURCES = 5_000
-MAX_PERIOD = 20_000
+MAX_PERIOD_PER_SOURCE = 20_000
 
 # The columns by whose hash each source is shuffled.
 IDENTITY = ("doc_id", "text")
@@ -35,18 +37,19 @@ class Mixture:
 
     A block holds ``block_size`` documents. If ``size`` names a column, such as a token count, it
     holds that much of the column instead, and a document is in the block in which it starts. Null
-    and smaller sizes count as 1.
+    and smaller sizes count as 1. A source listed in ``quotas`` gives only that many blocks.
     """
 
     shares: Mapping[str | None, int]
     slots: int
     block_size: int = 1
     size: str | None = None
+    quotas: Mapping[str | None, int] = field(default_factory=dict)
 
     def __post_init__(self):
         if min(self.shares.values(), default=1) < 1 or self.block_size < 1:
             raise ValueError("shares and the block size must be at least 1")
-        if self.period > MAX_PERIOD:
+        if self.period > MAX_PERIOD_PER_SOURCE * len(self.shares):
             raise ValueError(f"the weights repeat only after {self.period} slots; round them")
 
     @property
@@ -89,19 +92,23 @@ class Mixture:
         size: str | None = None,
         resolution: int = 2_000,
     ) -> "Mixture":
-        """Weights that damp large sources, to ``1 / resolution``, and repeat no document.
+        """The longest mixture with weights that damp large sources that repeats no document.
 
         A source of ``r`` times the mean size weighs ``r ** (1 / temperature)``, but no more than
-        ``r``. A source too small for one slot a period gets one, and leaves it empty once used up.
+        ``r``. Its quota is that weight times the mean size, to the nearest block and at least one.
+
+        The quotas themselves are the shares if they fit a period of ``resolution`` slots per
+        source. Otherwise they are scaled to it and rounded up. That sets only the pace at which a
+        source gives its quota, so which documents are kept never depends on ``resolution``.
         """
         blocks = _blocks_per_source(documents, block_size, size)
         mean = sum(blocks.values()) / max(len(blocks), 1)
         weights = {s: min(n / mean, (n / mean) ** (1 / temperature)) for s, n in blocks.items()}
-        total = sum(weights.values())
-        earned = {source: int(resolution * weight / total) for source, weight in weights.items()}
-        shares = {source: max(share, 1) for source, share in earned.items()}
-        limits = {source: count for source, count in blocks.items() if earned[source]}
-        return cls(shares, _slots_until_dry(shares, limits or blocks), block_size, size)
+        quotas = {source: max(round(mean * weight), 1) for source, weight in weights.items()}
+        total = sum(quotas.values())
+        period = min(total, resolution * len(quotas))
+        shares = {source: -(-quota * period // total) for source, quota in quotas.items()}
+        return cls(shares, _slots_until_served(shares, quotas), block_size, size, quotas)
 
 
 def mix_sources(
@@ -109,9 +116,10 @@ def mix_sources(
 ) -> DataFrame:
     """Add ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mixture``.
 
-    Ordering by ``slot`` gives the interleaved stream. Documents past the mixture's end keep their
-    slot, but are not ``in_mixture``. Those of a source without a share have nulls and are not
-    either. The result does not depend on the partitioning, and a hot source spreads over all tasks.
+    Ordering by ``slot`` gives the interleaved stream. Documents past the mixture's end or their
+    source's quota keep their slot, but are not ``in_mixture``. Those of a source without a share
+    have nulls and are not either. The result does not depend on the partitioning, and a hot source
+    spreads over all tasks.
 
     A null source is a source like any other. Null, empty and long texts, null ids and repeated rows
     are all scheduled. Equal deadlines go to the source listed first. Input columns that have a
@@ -124,7 +132,7 @@ def mix_sources(
         "release": _release(block, share, period),
         "deadline": _deadline(block, share, period),
         "slot": F.col("slot"),
-        "in_mixture": F.coalesce(F.col("slot") < mixture.slots, F.lit(False)),
+        "in_mixture": F.coalesce(_in_mixture(mixture), F.lit(False)),
     }
     return restore(_scheduled(documents, mixture, seed, identity), results)
 
@@ -133,7 +141,7 @@ def interleave(
     documents: DataFrame, mixture: Mixture, seed: int = 0, identity: Sequence[str] = IDENTITY
 ) -> DataFrame:
     """The documents of the mixture in the order of their slots, with just their own columns."""
-    mixed = _scheduled(documents, mixture, seed, identity).where(F.col("slot") < mixture.slots)
+    mixed = _scheduled(documents, mixture, seed, identity).where(_in_mixture(mixture))
     return restore(mixed.orderBy("slot", "before"), {})
 
 
@@ -157,44 +165,37 @@ def _scheduled(
     )
 
 
+def _in_mixture(mixture: Mixture) -> Column:
+    quota = F.col("quota")
+    return (F.col("slot") < mixture.slots) & (quota.isNull() | (F.col("block") < quota))
+
+
 def _timetable(spark: SparkSession, mixture: Mixture) -> DataFrame:
-    """Earliest deadline first over one period: per source's ``queue``, its share and its slots."""
-    period = mixture.period
-    shares = F.lit(list(mixture.shares.values())).cast("array<bigint>")
-    sources = F.lit(list(mixture.shares)).cast("array<string>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, number: Column) -> Column:
-            share = F.get(shares, number)
-            return F.struct(
-                (_release(block, share, period) > slot).alias("unreleased"),
-                _deadline(block, share, period).alias("deadline"),
-                number.alias("number"),
-            )
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner).cast("int"))
-            order = F.array_append(state["order"], winner)
-            return F.struct(served.alias("served"), order.alias("order"))
-
-        return bound(F.array_min(F.transform(state["served"], claim))["number"], serve)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(mixture.shares)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(F.aggregate(slots, start, fill)["order"]).alias("slot", "number"))
-        .groupBy("number")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        .select(
-            F.struct(F.get(sources, "number").alias("source")).alias("queue"),
-            F.get(shares, "number").alias("share"),
-            "slots",
-        )
-    )
+    """Per source's ``queue``: its share, its quota if it has one, and its slots in a period."""
+    sources, shares = list(mixture.shares), list(mixture.shares.values())
+    columns = {
+        "source": pa.array(sources, pa.string()),
+        "share": pa.array(shares, pa.int64()),
+        "quota": pa.array(map(mixture.quotas.get, sources), pa.int64()),
+        "slots": pa.array(_earliest_deadline_first(shares), pa.list_(pa.int32())),
+    }
+    timetable = spark.createDataFrame(pa.table(columns))
+    return timetable.select(F.struct("source").alias("queue"), "share", "quota", "slots")
+
+
+def _earliest_deadline_first(shares: Sequence[int]) -> list[array]:
+    """Each source's slots in one period. Heaps spare each slot a look at all the sources."""
+    period, slots = sum(shares), [array("i") for _ in shares]
+    by_release, by_deadline = [(0, number) for number in range(len(shares))], []
+    for slot in range(period):
+        while by_release and by_release[0][0] <= slot:
+            _, number = heappop(by_release)
+            deadline = -(-(len(slots[number]) + 1) * period // shares[number])
+            heappush(by_deadline, (deadline, number))
+        _, number = heappop(by_deadline)
+        slots[number].append(slot)
+        heappush(by_release, (len(slots[number]) * period // shares[number], number))
+    return slots
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
@@ -229,3 +230,9 @@ def _slots_until_dry(shares: Mapping, blocks: Mapping) -> int:
     """The most slots in which none of the sources in ``blocks`` is asked for more than it has."""
     period = sum(shares.values())
     return min((count * period // shares[source] for source, count in blocks.items()), default=0)
+
+
+def _slots_until_served(shares: Mapping, blocks: Mapping) -> int:
+    """The slots after which every source is sure to have had its number of ``blocks``."""
+    period = sum(shares.values())
+    return max((-(-n * period // shares[source]) for source, n in blocks.items()), default=0)

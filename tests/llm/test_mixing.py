@@ -78,6 +78,37 @@ def test_tempering_damps_the_hot_source_and_survives_a_tiny_one(spark):
     assert kept["a"] >= 497 and kept["b"] >= 497 and kept["tiny"] == 1
 
 
+@pytest.mark.parametrize(
+    "sizes, resolution",
+    [
+        ([100 + 900 * n // 999 for n in range(1_000)], 2_000),
+        ([100] * 2_100 + [1], 2_000),
+        ([100_000] + [10] * 2_100, 2_000),
+        ([3_000, 500, 140, 1], 5),
+    ],
+    ids=["uneven", "even", "one_hot", "coarse"],
+)
+def test_every_source_gives_what_its_tempered_weight_calls_for(spark, sizes, resolution):
+    table = small_table(spark, enumerate(sizes), "source int, n int").selectExpr(
+        "source", "explode(sequence(1, n)) AS doc_id", "'' AS text"
+    )
+    stream = interleave(table, Mixture.tempered(table, resolution=resolution))
+    kept = [count for _, count in sorted(stream.groupBy("source").count().collect())]
+    mean = sum(sizes) / len(sizes)
+    wanted = [min(size, round((size * mean) ** 0.5)) for size in sizes]
+    assert sum(kept) == sum(wanted)
+    assert kept == wanted
+
+
+def test_a_thousand_sources_are_scheduled_at_their_weights_without_gaps(spark):
+    sizes = {f"s{number}": 1 + number % 60 for number in range(1_000)}
+    table = corpus(spark, sizes)
+    mixed = mix_sources(table, Mixture.tempered(table, temperature=1)).orderBy("slot").collect()
+    assert [row.slot for row in mixed if row.in_mixture] == list(range(sum(sizes.values())))
+    assert all(row.weight == sizes[row.source] / len(mixed) for row in mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+
 def test_blocks_may_be_measured_by_a_size_column(spark):
     table = corpus(spark, {"a": 300, "b": 300})
     mixture = Mixture.weighted(table, {"a": 3, "b": 1}, block_size=40, size="n_chars")
