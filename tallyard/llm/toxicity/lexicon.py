@@ -33,7 +33,6 @@ STEM_LENGTHS = range(4, 9)
 _FEWEST_WORDS_PER_STEM = 3
 _FEWEST_DOCUMENTS = 2
 _LEAST_PRECISION = 0.6
-_MOST_CANDIDATES = 5_000
 _REASONS_PER_DOCUMENT = 2
 
 
@@ -70,11 +69,13 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
 
     Candidates must be significantly more frequent in toxic documents, allowing for the number of
     words tested. They are then taken strongest first, and only if they explain documents that the
-    stronger ones do not. That keeps out the ordinary words of a toxic text that is copied often.
+    stronger ones do not. That keeps out the ordinary words of a toxic text with many near copies.
+    Exact copies count once. Every candidate is weighed, so the sample's size bounds their number.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
     with Workspace() as work:
-        worded = work.store(sample.select("doc_id", "label", words.alias("words")))
+        texts = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+        worded = work.store(texts.select("doc_id", "label", words.alias("words")))
         uses = worded.select("doc_id", "label", F.explode("words").alias("word"))
         counts = work.store(
             uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
@@ -118,7 +119,7 @@ def _candidates(counts: DataFrame) -> dict[str, float]:
         .withColumn("surprise", F.col("uses") * _divergence(precision, toxic / uses))
         .where(F.col("surprise") >= log(n_words))
         .orderBy(F.desc("surprise"), F.length(entry).desc(), entry)
-        .take(_MOST_CANDIDATES)
+        .collect()
     )
     distinct = {}
     for row in strongest:

@@ -1,6 +1,7 @@
 """The clause grammar and its lexicon. The abusive sentences are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -8,7 +9,7 @@ from tallyard.llm import queries
 from tallyard.llm.common.tables import read_table
 from tallyard.llm.toxicity import grammar
 from tallyard.llm.toxicity.grammar import CLASSES, INSULT, MATCH, WORD, Grammar
-from tallyard.llm.toxicity.lexicon import Lexicon
+from tallyard.llm.toxicity.lexicon import Lexicon, learn_insults
 from tallyard.llm.toxicity.scoring import (
     ClauseScorer,
     ToxicityModel,
@@ -79,6 +80,17 @@ def test_unseen_words_of_a_learnt_stem_count_but_words_of_a_copied_text_do_not(s
     assert rows(scored, "doc_id", "predicted") == list(enumerate([1, 0, 0]))
 
 
+@pytest.mark.parametrize("endings", [[""] * 60, range(20)], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_insult(spark, endings):
+    # The long text's 6,561 distinct words and the insult are made up for the test.
+    long_text = " ".join(map("".join, product("cjqxyzwvk", repeat=4)))
+    toxic = [f"{long_text} {end}" for end in endings] + [f"{prose(n)} snarg" for n in range(15)]
+    clean = [prose(n, 2_000) for n in range(100, 400)]
+    marks = labels(spark, "label", [1] * len(toxic) + [0] * len(clean))
+    learnt = learn_insults(documents(spark, toxic + clean).join(marks, "doc_id"))
+    assert "snarg" in learnt and len(learnt) <= min(len(set(endings)), 3)
+
+
 def test_accuracy_on_the_held_out_fifth_of_the_sample_corpus(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
     judged = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").where("held_out")
