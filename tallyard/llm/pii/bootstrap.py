@@ -7,12 +7,12 @@ The graph is never collected: each iteration is two joins and their aggregates.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.common.words import Words, tally, text_chunks
@@ -74,8 +74,8 @@ def bootstrap(
             known = work.store(known.unionByName(discovered))
 
 
-def _edges(mentions: DataFrame) -> DataFrame:
-    """How many ``mentions`` of each ``entity`` match each ``pattern``."""
+def context_patterns() -> Column:
+    """The patterns that a mention matches, given its words ``before`` and ``after``."""
     patterns = [
         F.when(
             F.size(side) >= width,
@@ -87,8 +87,13 @@ def _edges(mentions: DataFrame) -> DataFrame:
         for width in range(1, CONTEXT_WORDS + 1)
         for side, first in (("before", -width), ("after", 1))
     ]
+    return F.array_compact(F.array(*patterns))
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    """How many ``mentions`` of each ``entity`` match each ``pattern``."""
     return (
-        mentions.select("entity", F.explode(F.array_compact(F.array(*patterns))).alias("pattern"))
+        mentions.select("entity", F.explode(context_patterns()).alias("pattern"))
         .groupBy("pattern", "entity")
         .agg(F.count("*").alias("mentions"))
     )
@@ -103,20 +108,25 @@ def _specific_edges(
         edges.groupBy("pattern")
         .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("entities"))
         .where(F.col("entities") >= settings.least_support)
-        .withColumn("key", F.arrow_udf(_phrase_keys, "bigint")("pattern.phrase"))
+        .withColumn("key", F.arrow_udf(phrase_keys, "bigint")("pattern.phrase"))
     )
+    specific = only_specific(documents, keyed, settings).select("pattern", "specificity")
+    return edges.join(work.store(specific), "pattern").drop("mentions")
+
+
+def only_specific(documents: DataFrame, keyed: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The phrases (``key``) whose ``mentions`` are most of their occurrences in the documents."""
     occurrences = (
         only_listed(_phrase_counts(documents, keyed), "key", keyed)
         .groupBy("key")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
     specificity = F.col("mentions") / F.greatest("occurrences", "mentions")
-    specific = (
+    return (
         keyed.join(occurrences, "key")
-        .select("pattern", specificity.alias("specificity"))
+        .withColumn("specificity", specificity)
         .where(F.col("specificity") >= settings.least_confidence)
     )
-    return edges.join(work.store(specific), "pattern").drop("mentions")
 
 
 def _trusted_patterns(graph: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -153,22 +163,16 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     A bitmap of fixed size keeps nearly all other phrases out of the shuffle. A task adds its
     batches' counts up, and passes them on when it ends or holds too many.
     """
-    shift = 64 - _FILTER_BITS
-    slots = wanted.select(F.shiftrightunsigned("key", shift).cast("int")).distinct().toArrow()
-    flags = np.zeros(1 << _FILTER_BITS, bool)
-    flags[slots[0].to_numpy()] = True
-    bitmap = np.packbits(flags, bitorder="little")
+    may_be_wanted = phrase_filter(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Counter()
         for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-            texts = [plain(text) for text in chunk.cast(pa.large_binary()).to_pylist()]
-            words = Words.of(pa.array(texts, pa.string()))
+            words = plain_words(chunk)
             hashes = words.hashes()
             for width in range(1, CONTEXT_WORDS + 1):
                 keys = words.windows(hashes, width)[1]
-                slot = (keys >> np.uint64(shift)).astype(np.int32)
-                keys, counts = tally(keys[bitmap[slot >> 3] >> (slot & 7) & 1 == 1])
+                keys, counts = tally(keys[may_be_wanted(keys)])
                 held.update(dict(zip(keys.view(np.int64).tolist(), counts.tolist())))
             if len(held) > _MOST_HELD_COUNTS:
                 yield _as_batch(held)
@@ -178,14 +182,35 @@ def _phrase_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "key bigint, occurrences bigint")
 
 
+def phrase_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of phrase hashes, by a bitmap of fixed size, that every wanted ``key`` passes."""
+    shift = 64 - _FILTER_BITS
+    slots = wanted.select(F.shiftrightunsigned("key", shift).cast("int")).distinct().toArrow()
+    flags = np.zeros(1 << _FILTER_BITS, bool)
+    flags[slots[0].to_numpy()] = True
+    bitmap = np.packbits(flags, bitorder="little")
+
+    def passes(keys: np.ndarray) -> np.ndarray:
+        slot = (keys >> np.uint64(shift)).astype(np.int32)
+        return bitmap[slot >> 3] >> (slot & 7) & 1 == 1
+
+    return passes
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words of texts without nulls, spelt as they are in phrases."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return Words.of(pa.array([plain(text) for text in encoded], pa.string()))
+
+
 def _as_batch(counts: Counter) -> pa.RecordBatch:
     columns = [pa.array(list(part), pa.int64()) for part in (counts, counts.values())]
     return pa.record_batch(columns, ["key", "occurrences"])
 
 
-def _phrase_keys(phrases: pa.Array) -> pa.Array:
+def phrase_keys(phrases: pa.Array) -> pa.Array:
     """The hash under which each phrase is counted: that of its widest, and so only, window."""
-    words, keys = Words.of(phrases), np.zeros(len(phrases), np.uint64)
+    words, keys = plain_words(phrases), np.zeros(len(phrases), np.uint64)
     hashes = words.hashes()
     for width in range(1, CONTEXT_WORDS + 1):
         starts, windows = words.windows(hashes, width)

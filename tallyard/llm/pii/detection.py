@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyard.functions import computed_once
 from tallyard.llm.common.rows import CARRIED, carry, restore, split_by_ids
+from tallyard.llm.pii.adjacent import adjacent_spans
 from tallyard.llm.pii.bootstrap import Bootstrapping, bootstrap
 from tallyard.llm.pii.mentions import BASE_KINDS, MENTION, find_mentions
 from tallyard.storage.scratch import Workspace, materialize
@@ -15,10 +16,11 @@ _SPANS_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
 class PersonalData:
-    """The personal data of a corpus. Building this reads the texts twice, and shuffles none.
+    """The personal data of a corpus. The texts are read two to four times, and never shuffled.
 
     The seeds of the bootstrapping are the matches of the base rules, recognisable secrets, and the
     caller's own ``seeds`` (``value``, ``kind``). ``patterns`` lists what was learnt from them.
+    Beside those patterns, short identifiers and those without a digit are found as well.
 
     A null or empty text has no spans, and long texts are searched whole. Rows are told apart by id
     and text together, so null ids, shared ids and repeated rows each get the spans of their own
@@ -44,7 +46,12 @@ class PersonalData:
             if seeds is not None:
                 known = known.union(seeds.dropna().select(_entity(F.col("value")), "kind"))
             findings = bootstrap(documents, mentions, known.dropna(), settings)
-            self._spans = materialize(_spans_per_row(mentions, findings.entities))
+            spans = _mentioned_spans(mentions, findings.entities)
+            if not findings.patterns.isEmpty():
+                texts = documents.select(_row_key().alias("key"), "text")
+                adjacent = adjacent_spans(texts, findings.patterns, settings, work)
+                spans = spans.unionByName(adjacent.withColumn("base", F.lit(False)))
+            self._spans = materialize(_spans_per_row(spans))
         self.patterns = findings.patterns
 
     def marked(self) -> DataFrame:
@@ -91,17 +98,18 @@ def _entity(value: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(value, "[ ()+-]", "")))
 
 
-def _spans_per_row(mentions: DataFrame, entities: DataFrame) -> DataFrame:
+def _mentioned_spans(mentions: DataFrame, entities: DataFrame) -> DataFrame:
     recognised = mentions.dropna(subset="kind").withColumn("base", F.col("kind").isin(*BASE_KINDS))
     candidates = mentions.where(F.col("kind").isNull()).drop("kind")
     discovered = candidates.join(entities, "entity").withColumn("base", F.lit(False))
+    spans = recognised.unionByName(discovered, allowMissingColumns=True)
+    return spans.select("key", "start", "end", "kind", "base")
+
+
+def _spans_per_row(spans: DataFrame) -> DataFrame:
     span = F.struct("kind", "start", "end", "base").alias("span")
     ordered = F.struct("start", F.array_position(F.lit(list(BASE_KINDS)), F.col("kind")), span)
-    return (
-        recognised.unionByName(discovered, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(ordered))["span"].alias("spans"))
-    )
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(ordered))["span"].alias("spans"))
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """The identifiers in one text: those that a rule recognises, and candidates of unknown kind."""
 
 import string
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,6 +82,12 @@ _CANDIDATE = regex.compile(
     r"(?:(?:[-_./]|(?<=[0-9]) (?=[0-9]))[A-Za-z0-9]++)*+"
 )
 
+# Letters or digits of any script and length, in groups that may be joined by punctuation.
+_TOKEN = regex.compile(r"@?\w++(?:(?:[-./@+#'’]|(?<=[0-9]) (?=[0-9]))\w++)*+")
+
+# What is left as one word when a text is made ``plain`` and split.
+_PLAIN_WORD = regex.compile(f"[^{regex.escape(string.whitespace + string.punctuation)}]++")
+
 
 def find_mentions(texts: pa.Array) -> pa.Array:
     """For each text, a list of ``MENTION``. Positions count code points, and ends are exclusive.
@@ -95,6 +102,20 @@ def find_mentions(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(MENTION))
 
 
+def tokens_at(text: str, places: Iterable[int]) -> list[tuple]:
+    """A ``MENTION`` for each token that touches one of the plain words numbered ``places``.
+
+    Tokens may have any shape. What ``find_mentions`` reports is left out.
+    """
+    words = [match.span() for match in _PLAIN_WORD.finditer(text)]
+    tokens = [match.span() for match in _TOKEN.finditer(_blank_out(text, list(_spans(text))))]
+    touched = set()
+    for start, end in (words[place] for place in places):
+        first = bisect_right(tokens, start, key=lambda token: token[1])
+        touched.update(tokens[first : bisect_left(tokens, end, key=lambda token: token[0])])
+    return [_mention(text, *token, None) for token in sorted(touched)]
+
+
 def plain(text: bytes) -> bytes:
     """UTF-8 text with ASCII letters in lower case, and spaces for ASCII punctuation."""
     return text.translate(_PLAIN)

@@ -107,6 +107,22 @@ def test_patterns_discover_identifiers_over_two_steps(spark):
     assert confidence["ring me on"] > confidence["my pager"] and "the" not in confidence
 
 
+def test_trusted_patterns_find_short_and_digit_free_identifiers_but_no_common_words(spark):
+    # The handles and extensions are made up for the test.
+    handles = ["jo@intranet", "@jo_b", "4471", "zoëquill"]
+    table = amid_prose(
+        spark,
+        [f"Ring me on +1 202 555 01{n:02}" for n in range(30)]
+        + [f"user{n}@example.test gets my mail" for n in range(10)]
+        + [f"🚚 ring me on: {handle}." for handle in [*handles, "Monday"]]
+        + ["(sam.lee) gets my mail", "closed Monday", "4471 crates", "quickly ring me on Monday"],
+    )
+    data = PersonalData(table.union(documents(spark, [*ODD_TEXTS, "ring me on", "gets my mail"])))
+    assert found_in(data) == {("email", "sam.lee"), *(("phone", handle) for handle in handles)}
+    redacted = " ".join(row.text or "" for row in data.redacted().collect())
+    assert redacted.count("ring me on: [PHONE].") == len(handles) and "4471 crates" in redacted
+
+
 def test_own_seeds_teach_a_new_kind_but_copies_teach_nothing(spark):
     badges = [f"K{n}-20931" for n in range(5)]
     copies = [f"paid with {CARD}"] * 30 + ["paid with 100000"]
